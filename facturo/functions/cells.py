@@ -67,7 +67,7 @@ def as_integer_text(c: Column) -> Column:
 
 def strict_date(c: Column, fmt: str, pattern: str) -> Column:
     """``c`` parsed with ``fmt`` only when its text has exactly the shape ``pattern``."""
-    return F.when(F.coalesce(c.rlike(pattern), F.lit(False)), F.try_to_date(c, F.lit(fmt)))
+    return F.when(F.coalesce(c.rlike(pattern), F.lit(False)), F.try_to_date(c, fmt))
 
 
 def day_of(c: Column) -> Column:

@@ -8,16 +8,30 @@ names a particular data location.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.operators import billing, lookups
+from facturo.operators import billing, lookups, outcomes, payloads
 from facturo.operators.admission import AdmissionBook, billing_period
+from facturo.operators.consolidated import ConsolidatedBook
+from facturo.operators.consumption import ConsumptionBook
+from facturo.operators.masters import MasterBook
+from facturo.operators.patients import PatientBook
+from facturo.operators.sheets import data_rows
 from facturo.rules import Rules
 from facturo.session import apply_job_conf
+from facturo.session import run_folder
+from facturo.sinks.tables import merge_new_rows, read_stored, with_audit
 from facturo.sources.tables import Tables
 
 
+# Run parameters of the audited registry append.
+AUDIT_RUN_TS = dt.datetime(2026, 12, 31, 0, 0, 0)
+AUDIT_USER = "sync"
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     apply_job_conf(spark)
     return Tables(spark, data_dir)
@@ -159,3 +173,354 @@ def admission_invoicing(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices of sendable admission uploads cut into request batches of ten."""
     return _admission(spark, data_dir).batches(10)
+
+
+def invoice_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON request of each admission invoice of a sendable upload."""
+    book = _admission(spark, data_dir)
+    to_send = book.resolved.join(book.gate.filter("may_send").select("upload_id"), "upload_id", "left_semi")
+    return payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, book.rules)
+
+
+# -- consolidated (payer) invoices ----------------------------------------------------
+
+def _consolidated(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> ConsolidatedBook:
+    return ConsolidatedBook(_tables(spark, data_dir), rules)
+
+
+def payer_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One invoice per consolidated upload and raw payer nit, with totals and the resolved customer."""
+    return _consolidated(spark, data_dir).invoices.select(
+        "upload_id", "nit", "amount", "quantity_total", "row_count", "repeated_rows", "copay", "regime",
+        "customer", "found")
+
+
+def payer_annex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient annex of each payer invoice, one entry per billable row."""
+    return _consolidated(spark, data_dir).annex.select(
+        "upload_id", "nit", "row_no", "patient_id", "id_type", "site_code", "modality", "item", "quantity",
+        "authorization")
+
+
+def payer_invoice_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single sales line of each payer invoice."""
+    return _consolidated(spark, data_dir).sales_line
+
+
+def consolidated_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed rules and validity of each payer invoice."""
+    return _consolidated(spark, data_dir).validated.select("upload_id", "nit", "failed", "is_valid")
+
+
+def consolidated_upload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consolidated upload: admissions, payer invoices, repeated rows, valid and invalid invoices."""
+    return _consolidated(spark, data_dir).upload_counts
+
+
+def consolidated_invoicing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer invoices with totals, annex size, contract item, validity and upload gate."""
+    return _consolidated(spark, data_dir).invoice_table
+
+
+def consolidated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON request of each payer invoice with its sales line and patient annex."""
+    book = _consolidated(spark, data_dir)
+    periods = billing_period(book.t.uploads, book.rules)
+    return payloads.consolidated_payloads(book.invoices, book.sales_line, book.annex, book.dimensions,
+                                          book.t.uploads, periods, book.rules)
+
+
+def operation_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax operation type of every admission and payer invoice."""
+    t = _tables(spark, data_dir)
+    return AdmissionBook(t).operation_types.unionByName(ConsolidatedBook(t).operation_types)
+
+
+def invoice_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounting dimension tags of every admission and payer invoice."""
+    t = _tables(spark, data_dir)
+    return AdmissionBook(t).dimensions.unionByName(ConsolidatedBook(t).dimensions)
+
+
+# -- patients --------------------------------------------------------------------------
+
+def _patients(spark: SparkSession, data_dir: str) -> PatientBook:
+    return PatientBook(_tables(spark, data_dir))
+
+
+def sheet_data_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows of patient and dispensing sheets: the non-empty rows after each sheet's marker."""
+    t = _tables(spark, data_dir)
+    r = Rules()
+    return (data_rows(t.patient_sheet, r.patient_marker).select(F.lit("patient").alias("sheet"), "upload_id", "row_no")
+            .unionByName(data_rows(t.dispensing_sheet, r.dispensing_marker)
+                         .select(F.lit("dispensing").alias("sheet"), "upload_id", "row_no")))
+
+
+def decoded_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient row's id type, user type, responsible and care type decoded."""
+    return _patients(spark, data_dir).decoded.select(
+        "upload_id", "row_no", "id_type_desc", "user_type_code", "responsible_title", "care_title")
+
+
+def patient_row_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient row classified as rejected, dropped or accepted, with the failed rules."""
+    return _patients(spark, data_dir).classified.select("upload_id", "row_no", "status", "reasons", "error_count")
+
+
+def new_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted patient rows: the first unseen occurrence of a key is created, the rest repeat."""
+    return _patients(spark, data_dir).keyed.select("upload_id", "row_no", "group_code", "dimension", "outcome")
+
+
+def patient_roster_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient data row with its final status, key and error count."""
+    return _patients(spark, data_dir).roster.select("upload_id", "row_no", "status", "group_code", "error_count")
+
+
+def patient_import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient upload: created, repeated, rejected and dropped rows and failed rules."""
+    return _patients(spark, data_dir).import_counts
+
+
+def patient_full_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display name of each registered patient."""
+    return _patients(spark, data_dir).full_names
+
+
+def patient_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP create request of each newly created patient."""
+    return _patients(spark, data_dir).create_requests
+
+
+def pending_patient_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered patients still to send to the ERP."""
+    return _patients(spark, data_dir).pending
+
+
+def dimension_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension code of pending patients: create, resend or none."""
+    return _patients(spark, data_dir).dimension_actions.select("code", "name", "action")
+
+
+def dimension_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ERP request creating or resending each patient dimension that needs it."""
+    return _patients(spark, data_dir).dimension_requests
+
+
+def create_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded create replies of patients and dimensions classified."""
+    t = _tables(spark, data_dir)
+    return outcomes.create_outcomes(t.patient_registry, t.patient_dimensions, Rules())
+
+
+def patient_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending patients and created, repeated and failed patients and dimensions."""
+    t = _tables(spark, data_dir)
+    return outcomes.sync_counts(PatientBook(t).pending,
+                                outcomes.create_outcomes(t.patient_registry, t.patient_dimensions, Rules()))
+
+
+def patient_registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry after the sync: each patient's create outcome, its dimension's and whether it is synced."""
+    t = _tables(spark, data_dir)
+    return outcomes.registry_sync_state(t.patient_registry, t.patient_dimensions, Rules())
+
+
+# -- consumption -----------------------------------------------------------------------
+
+def _consumption(spark: SparkSession, data_dir: str) -> ConsumptionBook:
+    return ConsumptionBook(_tables(spark, data_dir))
+
+
+def dispatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispensing data rows whose status says the drug was dispatched."""
+    return _consumption(spark, data_dir).dispatched.select("upload_id", "row_no")
+
+
+def normalized_dispensing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dispatched row normalized."""
+    return _consumption(spark, data_dir).normalized
+
+
+def dispensing_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dispatched row's site number resolved to the ERP site code."""
+    return _consumption(spark, data_dir).site
+
+
+def journal_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One negative inventory adjustment entry per dispatched row."""
+    return _consumption(spark, data_dir).journal
+
+
+def consumption_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispensing upload: rows read, created, valid and invalid."""
+    return _consumption(spark, data_dir).counts
+
+
+def consumption_dimension_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient tag of valid dispatched rows: create, resend or leave its ERP dimension."""
+    return _consumption(spark, data_dir).dimension_actions
+
+
+def consumption_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispatched rows of consumption uploads with site, patient tag, date, item and quantity."""
+    return _consumption(spark, data_dir).imported
+
+
+# -- master data -----------------------------------------------------------------------
+
+def _masters(spark: SparkSession, data_dir: str) -> MasterBook:
+    return MasterBook(_tables(spark, data_dir))
+
+
+def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of landed ERP feed pages; runs with an error page give none."""
+    return _masters(spark, data_dir).records.select("run_id", "feed", "page_no", "pos", "record_key", "record")
+
+
+def feed_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages reached walking each feed run along its next links."""
+    return _masters(spark, data_dir).chain()
+
+
+def mapped_master_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, item and site feed records on master columns."""
+    return _masters(spark, data_dir).mapped.select("run_id", "page_no", "pos", "master", "code", "name", "alt_code",
+                                                   "item_type")
+
+
+def new_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed customers, items and sites unknown to the local masters."""
+    return _masters(spark, data_dir).new_master_rows
+
+
+def new_feed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed patients whose key the registry lacks."""
+    return _masters(spark, data_dir).new_feed_patients
+
+
+def contract_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract table as the latest contract feed leaves it."""
+    return _masters(spark, data_dir).contract_snapshot()
+
+
+def master_sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: records received, failed runs, rows inserted and unmapped patient id types."""
+    return _masters(spark, data_dir).sync_counts()
+
+
+def master_data_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every master row the sync writes."""
+    return _masters(spark, data_dir).sync_rows()
+
+
+def audited_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New feed patients with creation, modification and owner columns, as the registry append stores them."""
+    rows = _masters(spark, data_dir).new_feed_patients
+    return with_audit(rows, AUDIT_RUN_TS, AUDIT_USER).select("group_code", "creation", "modified", "owner", "modified_by")
+
+
+# -- stored invoices and replies ---------------------------------------------------------
+
+def invoice_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest saved state of each stored invoice."""
+    return outcomes.current_state(_tables(spark, data_dir).invoice_history)
+
+
+def pending_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted invoices still awaiting confirmation."""
+    return outcomes.pending_confirmations(outcomes.current_state(_tables(spark, data_dir).invoice_history))
+
+
+def confirmation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded confirmation replies read into confirmation codes."""
+    return outcomes.confirmation_outcomes(_tables(spark, data_dir).invoice_history)
+
+
+def send_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: invoices the ERP accepted and those it did not."""
+    return outcomes.send_counts(outcomes.current_state(_tables(spark, data_dir).invoice_history))
+
+
+def confirm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice upload: completed invoices confirmed and unconfirmed."""
+    t = _tables(spark, data_dir)
+    return outcomes.confirm_counts(outcomes.current_state(t.invoice_history), t.uploads, Rules())
+
+
+def acknowledgement_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-invoice acknowledgement tokens of each recorded batch reply."""
+    return outcomes.acknowledgement_tokens(_tables(spark, data_dir).invoice_history)
+
+
+def acknowledgement_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch member matched to its acknowledgement token within its batch."""
+    return outcomes.acknowledgement_match(_tables(spark, data_dir).invoice_history)
+
+
+def reconciliation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable admission rows with the confirmation and document codes of their stored invoice."""
+    t = _tables(spark, data_dir)
+    r = Rules()
+    lines = billing.billable_lines(t.billing_sheet, t.uploads, r, keep_cells=True).filter(
+        F.col("flow") == r.flow_admission)
+    return outcomes.reconciliation_rows(lines, outcomes.current_state(t.invoice_history))
+
+
+def invoice_posting_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting and confirmation status of every stored invoice, reconciled with its sheet rows.
+
+    Acknowledgements are matched within their batch, the latest confirmation
+    reply is read, and each invoice carries how many sheet rows it bills.
+    """
+    t = _tables(spark, data_dir)
+    r = Rules()
+    history = t.invoice_history
+    acks = outcomes.acknowledgement_match(history).select(
+        "upload_id", "group_code", "batch_no", "batch_pos", F.col("document_code").alias("ack_document_code"),
+        F.col("is_complete").alias("acknowledged"), "error", "batch_flagged")
+    acks = acks.groupBy("upload_id", "group_code").agg(F.max(F.struct("batch_no", "batch_pos", "ack_document_code",
+                                                                      "acknowledged", "error", "batch_flagged")).alias("a"))
+    confirmations = outcomes.confirmation_outcomes(history).groupBy("upload_id", "group_code").agg(
+        F.max_by(F.struct("confirmed", "document_confirm", "confirm_dian"), "modified").alias("c"))
+    rows = (billing.billable_lines(t.billing_sheet, t.uploads, r).filter(F.col("flow") == r.flow_admission)
+            .groupBy("upload_id", "group_code").agg(F.count(F.lit(1)).alias("sheet_rows")))
+    state = outcomes.current_state(history)
+    return (state.join(acks, ["upload_id", "group_code"], "left").join(confirmations, ["upload_id", "group_code"], "left")
+            .join(rows, ["upload_id", "group_code"], "left")
+            .select("upload_id", "group_code", F.col("a.batch_no").alias("batch_no"), F.col("a.batch_pos").alias("batch_pos"),
+                    F.col("a.acknowledged").alias("acknowledged"), F.col("a.ack_document_code").alias("ack_document_code"),
+                    F.col("a.error").alias("ack_error"), F.col("a.batch_flagged").alias("batch_flagged"),
+                    "document_code", "is_complete", "is_confirm", F.col("c.confirmed").alias("confirmed"),
+                    F.col("c.document_confirm").alias("reply_document_confirm"), F.col("c.confirm_dian").alias("confirm_dian"),
+                    F.coalesce("sheet_rows", F.lit(0)).cast("bigint").alias("sheet_rows")))
+
+
+def batch_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SOAP request bodies: admission invoice batches of sendable uploads, and one per journal entry."""
+    t = _tables(spark, data_dir)
+    book = AdmissionBook(t)
+    to_send = book.resolved.join(book.gate.filter("may_send").select("upload_id"), "upload_id", "left_semi")
+    inv = payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, book.rules)
+    invoice_env = payloads.batch_envelopes(inv, book.batches(), payloads.INVOICE_OPERATION, "group_code") \
+        .select(F.lit("invoice").alias("kind"), "upload_id", F.col("batch_no").cast("bigint").alias("batch_no"),
+                F.col("invoices").cast("int").alias("entries"), "envelope")
+    journal = payloads.journal_payloads(ConsumptionBook(t).journal)
+    journal_env = journal.select(
+        F.lit("journal").alias("kind"), "upload_id", F.col("row_no").alias("batch_no"), F.lit(1).alias("entries"),
+        payloads.soap_envelope(payloads.JOURNAL_OPERATION, F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+        .alias("envelope"))
+    return invoice_env.unionByName(journal_env)
+
+
+def consumption_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored consumption table after merging every dispensing upload into an empty table.
+
+    The merge skips rows whose (upload_id, row_no) is already stored, so
+    importing an upload again never duplicates rows.
+    """
+    book = _consumption(spark, data_dir)
+    path = run_folder(spark, "consumption") + "/table"
+    merge_new_rows(book.stored_rows, path, ["upload_id", "row_no"])
+    return read_stored(spark, path)
