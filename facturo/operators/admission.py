@@ -59,22 +59,36 @@ class AdmissionBook:
         return billing.flag_repeats(rows, self.t.invoice_history)
 
     @cached_property
-    def invoice_rows(self) -> DataFrame:
-        """Non-repeat admission rows with their line-level modality and item lookups."""
-        rows = self.admission_rows.filter(~F.col("is_repeat"))
-        rows = lookups.resolve_modality(rows, self.t.code_lists, F.col("cost_centre"))
+    def line_rows(self) -> DataFrame:
+        """Admission rows (repeats flagged) with their line-level modality and item lookups."""
+        rows = lookups.resolve_modality(self.admission_rows, self.t.code_lists, F.col("cost_centre"))
         return lookups.resolve_item(rows, self.t.erp_items, F.col("procedure"), F.col("service_type"), self.rules)
 
+    @cached_property
+    def invoice_rows(self) -> DataFrame:
+        """Non-repeat admission rows: the rows that become invoice lines."""
+        return self.line_rows.filter(~F.col("is_repeat"))
+
     # -- invoices -------------------------------------------------------------
+    @cached_property
+    def all_groups(self) -> DataFrame:
+        """One row per (upload, admission key), repeats included and flagged.
+
+        Repeat status belongs to the key, so grouping every admission row once
+        serves both the invoices (non-repeat keys) and the per-upload counters
+        (all keys) from a single scan and aggregation of the sheet.
+        """
+        return billing.group_admissions(self.line_rows)
+
     @cached_property
     def groups(self) -> DataFrame:
         """One row per invoice: first line, row count, conflicts and line lookup flags."""
-        return billing.group_admissions(self.invoice_rows)
+        return self.all_groups.filter(~F.col("is_repeat"))
 
     @cached_property
-    def resolved(self) -> DataFrame:
-        """Invoices with customer, contract, site and patient resolved."""
-        g = lookups.resolve_customer(self.groups, self.t.erp_customers, F.col("nit"), F.col("regime"))
+    def resolved_all(self) -> DataFrame:
+        """Every admission key with customer, contract, site and patient resolved."""
+        g = lookups.resolve_customer(self.all_groups, self.t.erp_customers, F.col("nit"), F.col("regime"))
         g = g.withColumnRenamed("found", "customer_found")
         contracts = lookups.active_contracts(self.t.erp_contracts, self.rules).select(
             F.col("id_cliente").alias("_contract_customer"), F.col("name").alias("_contract"))
@@ -94,8 +108,13 @@ class AdmissionBook:
         return g
 
     @cached_property
-    def validated(self) -> DataFrame:
-        """Invoices with their failed rules, validity and contract warning."""
+    def resolved(self) -> DataFrame:
+        """Invoices with customer, contract, site and patient resolved."""
+        return self.resolved_all.filter(~F.col("is_repeat"))
+
+    @cached_property
+    def validated_all(self) -> DataFrame:
+        """Every admission key with its failed rules, validity and contract warning."""
         failed = {
             "customer": F.col("conflict_payer") | ~F.col("customer_found"),
             "site": F.col("conflict_site") | ~F.col("site_found"),
@@ -107,41 +126,40 @@ class AdmissionBook:
             "product": ~F.col("all_item_found"),
         }
         rules_failed = F.filter(F.array(*[F.when(failed[r], F.lit(r)) for r in RULE_ORDER]), lambda x: x.isNotNull())
-        return (self.resolved.withColumn("failed", rules_failed)
+        return (self.resolved_all.withColumn("failed", rules_failed)
                 .withColumn("is_valid", F.size(F.array_remove("failed", "contract")) == 0)
                 .withColumn("has_warning", F.array_contains("failed", "contract")))
 
+    @cached_property
+    def validated(self) -> DataFrame:
+        """Invoices with their failed rules, validity and contract warning."""
+        return self.validated_all.filter(~F.col("is_repeat"))
+
     # -- per-upload -------------------------------------------------------------
     @cached_property
-    def upload_counts(self) -> DataFrame:
-        """Per admission upload with a billable row: admissions, repeats, valid and invalid invoices."""
-        keys = (self.admission_rows.groupBy("upload_id", "group_code")
-                .agg(F.max("is_repeat").alias("is_repeat")))
-        per_upload = keys.groupBy("upload_id").agg(
+    def per_upload(self) -> DataFrame:
+        """Per admission upload with a billable row: keys, repeats, valid and invalid invoices."""
+        inv = ~F.col("is_repeat")
+        return self.validated_all.groupBy("upload_id").agg(
             F.count(F.lit(1)).alias("invoice_total"),
             F.count_if("is_repeat").alias("total_repeat"),
-            F.array_sort(F.collect_list(F.when(F.col("is_repeat"), F.col("group_code")))).alias("repeated_keys"))
-        validity = self.validated.groupBy("upload_id").agg(
-            F.count_if("is_valid").alias("invoice_success"),
-            F.count_if(~F.col("is_valid")).alias("invoice_error"))
-        return (per_upload.join(validity, "upload_id", "left")
-                .select("upload_id", "invoice_total", "total_repeat", "repeated_keys",
-                        F.coalesce("invoice_success", F.lit(0)).alias("invoice_success"),
-                        F.coalesce("invoice_error", F.lit(0)).alias("invoice_error")))
+            F.array_sort(F.collect_list(F.when(F.col("is_repeat"), F.col("group_code")))).alias("repeated_keys"),
+            F.count_if(inv & F.col("is_valid")).alias("invoice_success"),
+            F.count_if(inv & ~F.col("is_valid")).alias("invoice_error"))
+
+    @cached_property
+    def upload_counts(self) -> DataFrame:
+        return self.per_upload
 
     @cached_property
     def gate(self) -> DataFrame:
         """All-or-nothing gate per admission upload: one invalid invoice holds back the upload."""
-        has_rows = self.billable.select("upload_id").distinct().withColumn("has_billable", F.lit(True))
-        invoices = self.validated.groupBy("upload_id").agg(
-            F.count(F.lit(1)).alias("_invoices"), F.min("is_valid").alias("_all_valid"))
-        out = (admission_upload_ids(self.t.uploads, self.rules)
-               .join(has_rows, "upload_id", "left").join(invoices, "upload_id", "left")
-               .withColumn("has_billable", F.coalesce("has_billable", F.lit(False))))
-        may_send = F.col("has_billable") & F.coalesce(F.col("_all_valid"), F.lit(True))
-        return out.select("upload_id", "has_billable", may_send.alias("may_send"),
-                          F.when(may_send, F.coalesce("_invoices", F.lit(0))).otherwise(F.lit(0))
-                          .cast("bigint").alias("invoices_to_send"))
+        out = admission_upload_ids(self.t.uploads, self.rules).join(self.per_upload, "upload_id", "left")
+        has_billable = F.col("invoice_total").isNotNull()
+        may_send = has_billable & (F.coalesce(F.col("invoice_error"), F.lit(0)) == 0)
+        invoices = F.col("invoice_success") + F.col("invoice_error")
+        return out.select("upload_id", has_billable.alias("has_billable"), may_send.alias("may_send"),
+                          F.when(may_send, invoices).otherwise(F.lit(0)).cast("bigint").alias("invoices_to_send"))
 
     @cached_property
     def readiness(self) -> DataFrame:
@@ -229,12 +247,16 @@ class AdmissionBook:
 
     @cached_property
     def invoices(self) -> DataFrame:
-        """The invoice table: resolved masters, validity, line count and the upload gate."""
-        counts = self.lines.groupBy("upload_id", "group_code").agg(F.count(F.lit(1)).alias("line_count"))
+        """The invoice table: resolved masters, validity, line count and the upload gate.
+
+        The line count comes from the grouping itself (one service line per
+        row, plus its extra-session and copay lines), so no line expansion is
+        needed to count lines.
+        """
         gate = self.gate.select("upload_id", F.col("may_send").alias("sendable"))
-        return (self.validated.join(counts, ["upload_id", "group_code"], "left").join(gate, "upload_id", "left")
+        return (self.validated.join(gate, "upload_id", "left")
                 .select("upload_id", "group_code", "customer", "site_code", "patient", "is_valid",
-                        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+                        F.col("line_count").cast("bigint").alias("line_count"),
                         F.coalesce("sendable", F.lit(False)).alias("sendable")))
 
     @cached_property

@@ -117,6 +117,12 @@ def group_admissions(rows: DataFrame) -> DataFrame:
     for flag in ("modality_found", "item_found"):
         if flag in rows.columns:
             aggs.append(F.min(flag).alias(f"all_{flag}"))
+    if "is_repeat" in rows.columns:
+        aggs.append(F.max("is_repeat").alias("is_repeat"))
+    extra = as_whole_number(F.col("extra_sessions"))
+    copay = as_number(F.col("copay"))
+    lines_per_row = 1 + F.when(extra > 0, 1).otherwise(0) + F.when(copay > 0, 1).otherwise(0)
+    aggs.append(F.sum(lines_per_row).alias("line_count"))
     grouped = rows.groupBy("upload_id", "group_code").agg(*aggs)
     out = grouped.select(
         "*",
