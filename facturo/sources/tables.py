@@ -21,13 +21,20 @@ class Tables:
     and Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def _read(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same folder with some tables replaced by given DataFrames (for example a stream's batch)."""
+        return Tables(self.spark, self.data_dir, {**self.overrides, **tables})
+
     @cached_property
     def billing_sheet(self) -> DataFrame:
         return self._read("billing_sheet")

@@ -68,3 +68,11 @@ def rows_of(df) -> list[tuple]:
 
 def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A fresh folder for one test's outputs."""
+    import tempfile
+
+    return tempfile.mkdtemp(prefix="facturo-test-", dir="/tmp")
