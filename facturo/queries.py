@@ -25,6 +25,7 @@ from facturo.session import apply_job_conf
 from facturo.session import run_folder
 from facturo.sinks.tables import merge_new_rows, read_stored, with_audit
 from facturo.sources.tables import Tables
+from facturo.streaming import ingest as streams
 
 
 # Run parameters of the audited registry append.
@@ -524,3 +525,51 @@ def consumption_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "consumption") + "/table"
     merge_new_rows(book.stored_rows, path, ["upload_id", "row_no"])
     return read_stored(spark, path)
+
+
+# -- streams over the stored table files -----------------------------------------------------
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = run_folder(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission invoicing run on the billing sheet file as a file stream, with a checkpoint."""
+    out, checkpoint = _stream_folders(spark, "upload-stream")
+    paths = streams.stream_admission_invoicing(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
+                                               glob="billing_sheet.parquet")
+    return spark.read.parquet(paths["invoices"]).select(
+        "upload_id", "group_code", "customer", "site_code", "patient", "is_valid", "line_count", "sendable")
+
+
+def stream_upload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-upload admission counters maintained while billing sheet files stream in."""
+    out, checkpoint = _stream_folders(spark, "upload-counts-stream")
+    paths = streams.stream_admission_invoicing(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
+                                               glob="billing_sheet.parquet")
+    return spark.read.parquet(paths["upload_counts"]).select(
+        "upload_id", "invoice_total", "total_repeat", "repeated_keys", "invoice_success", "invoice_error")
+
+
+def stream_dispensing_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispensing sheet files merged into the stored consumption table as they arrive, exactly once."""
+    out, checkpoint = _stream_folders(spark, "dispensing-stream")
+    path = streams.stream_dispensing_import(spark, data_dir, _tables(spark, data_dir), out + "/consumption",
+                                            checkpoint, glob="dispensing_sheet.parquet")
+    return read_stored(spark, path)
+
+
+def stream_patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient roster import of patient sheet files as they arrive, keeping created keys across batches."""
+    out, checkpoint = _stream_folders(spark, "patient-stream")
+    paths = streams.stream_patient_roster(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
+                                          glob="patient_sheet.parquet")
+    return spark.read.parquet(paths["roster"]).select("upload_id", "row_no", "status", "group_code", "error_count")
+
+
+def stream_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed page records released as runs complete without errors, from a stream of page files."""
+    out, checkpoint = _stream_folders(spark, "feed-stream")
+    return streams.stream_feed_records(spark, data_dir, out, checkpoint, glob="feed_pages.parquet").select(
+        "run_id", "feed", "page_no", "pos", "record_key", "record")
