@@ -186,3 +186,19 @@ def journal_outcomes(entries: DataFrame, dimensions: DataFrame, replies: DataFra
               .otherwise(F.lit("connection_error")))
     return out.select("consumption_id", "upload_id", "row_no", "dimension_code", status.alias("status"),
                       F.col("response"), F.col("error"))
+
+
+def journal_sync_counts(counts: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per dispensing upload counters after sending: synced, sync errors, connection errors, any error."""
+    sent = classified.groupBy("upload_id").agg(
+        F.count_if(F.col("status") == "synced").alias("_synced"),
+        F.count_if(F.col("status") == "sync_error").alias("_sync_error"),
+        F.count_if(F.col("status") == "connection_error").alias("_connection_error"))
+    out = counts.drop("synced", "sync_error", "connection_error", "had_error").join(sent, "upload_id", "left")
+    z = F.lit(0).cast("bigint")
+    return out.select(
+        *[c for c in counts.columns if c not in ("synced", "sync_error", "connection_error", "had_error")],
+        F.coalesce("_synced", z).cast("bigint").alias("synced"),
+        F.coalesce("_sync_error", z).cast("bigint").alias("sync_error"),
+        F.coalesce("_connection_error", z).cast("bigint").alias("connection_error"),
+        (F.coalesce("_sync_error", z) + F.coalesce("_connection_error", z) > 0).alias("had_error"))

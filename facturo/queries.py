@@ -24,6 +24,7 @@ from facturo.rules import Rules
 from facturo.session import apply_job_conf
 from facturo.session import run_folder
 from facturo.sinks.tables import merge_new_rows, read_stored, with_audit
+from facturo.sinks.workbooks import reconciliation_values, write_report_workbooks
 from facturo.sources.tables import Tables
 from facturo.streaming import ingest as streams
 
@@ -573,3 +574,12 @@ def stream_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "feed-stream")
     return streams.stream_feed_records(spark, data_dir, out, checkpoint, glob="feed_pages.parquet").select(
         "run_id", "feed", "page_no", "pos", "record_key", "record")
+
+
+def reconciliation_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reconciliation workbook per admission upload under the fixed 74-column header.
+
+    Returns the upload, the workbook's path and its row count.
+    """
+    rows = reconciliation_rows(spark, data_dir)
+    return write_report_workbooks(reconciliation_values(rows), run_folder(spark, "reconciliation") + "/workbooks")
