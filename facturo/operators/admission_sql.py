@@ -112,3 +112,100 @@ SELECT upload_id, invoice_date AS posting_date,
   CASE WHEN invoice_start IS NOT NULL AND invoice_end IS NOT NULL THEN invoice_end
        ELSE last_day(invoice_date) END AS period_end
 FROM uploads WHERE flow IN ('admission', 'consolidated')"""
+
+_NUM = "regexp_full_match(COALESCE({x}, ''), '-?[0-9]+(\\.[0-9]+)?')"
+
+
+def _num(x: str) -> str:
+    """A cell read as a number, or NULL when it is not one."""
+    return f"CASE WHEN {_NUM.format(x=x)} THEN CAST({x} AS DOUBLE) END"
+
+
+ADMISSION_CONFLICTS_SQL = f"""WITH {_LINES},
+inv AS (SELECT * FROM adm WHERE NOT is_repeat),
+fields AS (
+  SELECT upload_id, group_code, row_no, 'payer' AS field, nit AS v FROM inv
+  UNION ALL SELECT upload_id, group_code, row_no, 'site', site_title FROM inv
+  UNION ALL SELECT upload_id, group_code, row_no, 'patient', patient_id FROM inv
+  UNION ALL SELECT upload_id, group_code, row_no, 'copay', copay FROM inv
+  UNION ALL SELECT upload_id, group_code, row_no, 'authorization', auth_code FROM inv
+)
+SELECT upload_id, group_code, field, list_sort(list_distinct(list(v))) AS "values",
+       bool_or(v IS NULL) AS has_null, arg_min(v, row_no) AS kept
+FROM fields GROUP BY upload_id, group_code, field
+HAVING count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 1"""
+
+BILLING_ROW_QUARANTINE_SQL = f"""WITH {_LINES}
+SELECT upload_id, row_no, 'quantity' AS reason, quantity AS value FROM lines
+  WHERE COALESCE({_num('quantity')} <= 0, TRUE)
+UNION ALL SELECT upload_id, row_no, 'amount', amount FROM lines WHERE NOT {_NUM.format(x='amount')}
+UNION ALL SELECT upload_id, row_no, 'regime', regime FROM lines WHERE regime IS NULL OR regime = ''
+UNION ALL SELECT upload_id, row_no, 'extra_sessions', cells_extra FROM (
+  SELECT l.upload_id, l.row_no, b.cells[54] AS cells_extra FROM lines l
+  JOIN billing_sheet b ON b.upload_id = l.upload_id AND b.row_no = l.row_no)
+  WHERE cells_extra IS NOT NULL AND cells_extra <> ''
+    AND NOT COALESCE({_num('cells_extra')} >= 0 AND {_num('cells_extra')} = floor({_num('cells_extra')}), FALSE)"""
+
+PURCHASE_ORDER_SQL = f"""WITH {_LINES},
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, group_code ORDER BY row_no) rn
+                          FROM adm WHERE NOT is_repeat) WHERE rn = 1)
+SELECT upload_id, group_code,
+  CASE WHEN starts_with(company_code, 'JF-') OR starts_with(company_code, 'EJC')
+         THEN split_part(substr(company_code, 4), '-', 1)
+       WHEN starts_with(company_code, 'PL1') THEN split_part(substr(company_code, 3), '-', 1)
+       ELSE '' END AS purchase_order
+FROM firsts"""
+
+EXPANDED_INVOICE_LINES_SQL = f"""WITH {_LINES},
+inv AS (SELECT a.*, b.cells[54] AS extra FROM adm a
+        JOIN billing_sheet b ON b.upload_id = a.upload_id AND b.row_no = a.row_no WHERE NOT a.is_repeat),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, group_code ORDER BY row_no) rn
+                          FROM inv) WHERE rn = 1),
+cust AS (
+  SELECT f.upload_id, f.group_code,
+    COALESCE(
+      (SELECT arg_min(c.name, (-epoch_us(c.modified), c.name)) FROM erp_customers c
+        WHERE f.regime IS NOT NULL AND f.regime <> ''
+          AND c.tax_id = split_part(f.nit, '_', 1) || '-' || substr(f.regime, 1, 1)),
+      (SELECT arg_min(c.name, (-epoch_us(c.modified), c.name)) FROM erp_customers c
+        WHERE c.tax_id = split_part(f.nit, '_', 1))) AS customer,
+    {_num('f.amount')} AS header_amount
+  FROM firsts f
+),
+contract AS (
+  SELECT c.upload_id, c.group_code, c.header_amount,
+    EXISTS (SELECT 1 FROM erp_contracts k WHERE k.id_cliente = c.customer
+            AND {_NORM.format(x='k.estado_contrato')} = 'ACTIVO') AS has_contract
+  FROM cust c
+),
+items AS (
+  SELECT i.*,
+    CASE WHEN i.procedure = '399501' THEN
+           CASE WHEN i.service_type = 'HD PAQUETE' THEN 'IG01002'
+                WHEN i.service_type IN ('HD SESSION', 'HD SESION') THEN 'IG01001' ELSE '' END
+         ELSE COALESCE((SELECT arg_min(e.item_code, (-epoch_us(e.modified), e.item_code)) FROM erp_items e
+                        WHERE e.alt_item_code = i.procedure), '') END AS item,
+    COALESCE((SELECT arg_min(m.label, (-epoch_us(m.modified), m.label)) FROM code_lists m
+              WHERE m.list_name = 'modality' AND m.code = i.cost_centre), i.cost_centre) AS modality
+  FROM inv i
+),
+expanded AS (
+  SELECT i.upload_id, i.group_code, i.row_no, 0 AS k, 'service' AS kind, 'Item' AS line_type, i.item,
+    CASE WHEN i.item = 'IG01002' THEN 1.0 ELSE {_num('i.quantity')} END AS quantity,
+    CASE WHEN i.item = 'IG01002' OR c.has_contract THEN 0.0
+         WHEN {_num('i.quantity')} <> 0 THEN c.header_amount / {_num('i.quantity')} END AS unit_price,
+    {_num('i.quantity')} AS original_quantity, CAST(NULL AS DOUBLE) AS line_amount, i.modality
+  FROM items i JOIN contract c USING (upload_id, group_code)
+  UNION ALL
+  SELECT upload_id, group_code, row_no, 1, 'extra', 'Item', 'IG01001', {_num('extra')}, 0.0,
+         {_num('quantity')}, NULL, modality
+  FROM items WHERE {_num('extra')} > 0 AND {_num('extra')} = floor({_num('extra')})
+  UNION ALL
+  SELECT upload_id, group_code, row_no, 2, 'copay', 'G/L Account', '28050501', 1.0, -{_num('copay')},
+         {_num('quantity')}, -{_num('copay')}, modality
+  FROM items WHERE {_num('copay')} > 0
+)
+SELECT upload_id, group_code,
+  CAST(1000 * row_number() OVER (PARTITION BY upload_id, group_code ORDER BY row_no, k) AS INTEGER) AS line_no,
+  row_no, kind, line_type, item, quantity, unit_price, original_quantity, line_amount, modality
+FROM expanded"""

@@ -29,3 +29,17 @@ def test_readiness_laws(spark, odd_dir):
     for r in q.upload_readiness(spark, odd_dir).collect():
         assert r.total == r.repeated + r.valid + r.invalid
         assert r.may_send == (r.invalid == 0)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name,statement", [
+    ("admission_conflicts", sql.ADMISSION_CONFLICTS_SQL),
+    ("billing_row_quarantine", sql.BILLING_ROW_QUARANTINE_SQL),
+    ("purchase_order", sql.PURCHASE_ORDER_SQL),
+    ("expanded_invoice_lines", sql.EXPANDED_INVOICE_LINES_SQL),
+])
+def test_line_level_queries_match_reference_sql(spark, request, folder, name, statement):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of(getattr(q, name)(spark, data_dir))
+    want = normalized(run_duckdb(statement, data_dir))
+    assert got == want
