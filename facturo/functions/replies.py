@@ -9,6 +9,7 @@ replies instead.
 
 from __future__ import annotations
 
+import re
 import sys
 import xml.etree.ElementTree as ET
 
@@ -33,17 +34,37 @@ def _local_name(tag: str) -> str:
     return tag
 
 
-def element_text(document: str | None, name: str) -> str | None:
-    """Text of the first element called ``name`` (any namespace), entities decoded.
+_PREFIXED_TAG = re.compile(r"<(/?)[A-Za-z_][\w.-]*:")
+_PREFIX_DECLARATION = re.compile(r"\sxmlns:[A-Za-z_][\w.-]*=(\"[^\"]*\"|'[^']*')")
 
-    None when the document is missing, not well-formed, or has no such element.
+
+def parse_xml(document: str | None):
+    """The document's root element, reading prefixed names by their local part; None when not well-formed.
+
+    A prefix that was never declared does not make a reply unreadable: on such a
+    failure the prefixes are dropped and the document is parsed again.
     """
     if document is None:
         return None
     try:
-        root = ET.fromstring(document)
+        return ET.fromstring(document)
+    except ET.ParseError as exc:
+        if "unbound prefix" not in str(exc):
+            return None
+    try:
+        return ET.fromstring(_PREFIX_DECLARATION.sub("", _PREFIXED_TAG.sub(r"<\1", document)))
     except ET.ParseError:
         return None
+
+
+def element_text(document: str | None, name: str) -> str | None:
+    """Text of the first element called ``name`` (any namespace), entities decoded.
+
+    None when the document is missing, not well-formed, or has no such element.
+    """
+    root = parse_xml(document)
+    if root is None:
+        return None
     for node in root.iter():
         if isinstance(node.tag, str) and _local_name(node.tag) == name:
             return "".join(node.itertext())
@@ -56,13 +77,7 @@ def _return_value(documents: pd.Series) -> pd.Series:
 
 
 def is_well_formed(document: str | None) -> bool:
-    if document is None:
-        return False
-    try:
-        ET.fromstring(document)
-    except ET.ParseError:
-        return False
-    return True
+    return parse_xml(document) is not None
 
 
 @pandas_udf(BooleanType())
@@ -86,5 +101,11 @@ def json_object_without_error(reply: Column) -> Column:
     return F.coalesce(keys.isNotNull() & ~F.array_contains(keys, "error"), F.lit(False))
 
 
+def json_string_field(reply: Column, field: str) -> Column:
+    """The top-level ``field`` of a JSON reply when it is a JSON string; null otherwise (numbers included)."""
+    value = F.try_variant_get(F.try_parse_json(reply), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def json_error_code(reply: Column) -> Column:
     return F.get_json_object(reply, "$.error.code")

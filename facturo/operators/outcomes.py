@@ -6,7 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.functions.replies import json_error_code, json_object_without_error, soap_return_value, xml_well_formed
+from facturo.functions.replies import (
+    json_error_code,
+    json_object_without_error,
+    json_string_field,
+    soap_return_value,
+    xml_well_formed,
+)
 from facturo.rules import Rules
 
 INVOICE_KEY = ["upload_id", "group_code"]
@@ -83,7 +89,7 @@ def confirmation_outcomes(history: DataFrame) -> DataFrame:
     """Each recorded confirmation reply read into the confirmation and tax-authority codes."""
     replies = (history.filter(F.col("confirm_response").isNotNull())
                .groupBy(*INVOICE_KEY, "modified").agg(F.max("confirm_response").alias("reply")))
-    value = F.get_json_object("reply", "$.value")
+    value = json_string_field(F.col("reply"), "value")
     confirmed = json_object_without_error(F.col("reply")) & F.coalesce(value != "", F.lit(False))
     return replies.select(
         *INVOICE_KEY, "modified", confirmed.alias("confirmed"),
