@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.cells import as_amount, as_number, as_whole_number, text_before
 from facturo.functions.text import operation_type, purchase_order
 from facturo.operators import billing, lookups
+from facturo.operators.sequence import sequence_within
 from facturo.rules import Rules
 from facturo.sources.tables import Tables
 
@@ -202,12 +203,11 @@ class AdmissionBook:
             F.when(copay > 0, line(2, "copay", "G/L Account", F.lit(r.copay_account), F.lit(1.0), -copay, -copay)),
         ), lambda x: x.isNotNull())
         expanded = rows.select("upload_id", "group_code", "row_no", "modality",
-                               qty.alias("original_quantity"), F.explode(generated).alias("l"))
-        w = Window.partitionBy("upload_id", "group_code").orderBy("row_no", "l.kind_no")
-        return expanded.select(
-            "upload_id", "group_code", (F.row_number().over(w) * 1000).cast("int").alias("line_no"), "row_no",
-            "l.kind", "l.line_type", "l.item", "l.quantity", "l.unit_price", "original_quantity",
-            "l.line_amount", "modality")
+                               qty.alias("original_quantity"), F.inline(generated))
+        numbered = sequence_within(expanded, ["upload_id", "group_code"], ["row_no", "kind_no"])
+        return numbered.select(
+            "upload_id", "group_code", ((F.col("seq") + 1) * 1000).cast("int").alias("line_no"), "row_no",
+            "kind", "line_type", "item", "quantity", "unit_price", "original_quantity", "line_amount", "modality")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -269,8 +269,6 @@ class AdmissionBook:
         size = self.rules.invoices_per_request if size is None else size
         if size < 1:
             raise ValueError("batch size must be at least 1")
-        w = Window.partitionBy("upload_id").orderBy("group_code")
-        r = F.row_number().over(w) - 1
-        return (self.sendable_invoices.withColumn("_r", r)
-                .select("upload_id", "group_code", F.floor(F.col("_r") / size).cast("int").alias("batch_no"),
-                        (F.col("_r") % size).cast("int").alias("pos")))
+        ranked = sequence_within(self.sendable_invoices, ["upload_id"], ["group_code"], out="_r")
+        return ranked.select("upload_id", "group_code", F.floor(F.col("_r") / size).cast("int").alias("batch_no"),
+                             (F.col("_r") % size).cast("int").alias("pos"))
