@@ -208,3 +208,23 @@ def journal_sync_counts(counts: DataFrame, classified: DataFrame) -> DataFrame:
         F.coalesce("_sync_error", z).cast("bigint").alias("sync_error"),
         F.coalesce("_connection_error", z).cast("bigint").alias("connection_error"),
         (F.coalesce("_sync_error", z) + F.coalesce("_connection_error", z) > 0).alias("had_error"))
+
+
+def apply_outcomes(table: DataFrame, outcome_log: DataFrame, key: list[str], columns: list[str],
+                   order: str = "modified") -> DataFrame:
+    """Write the latest outcome of each key back onto ``table``; rows without an outcome are unchanged.
+
+    The log is append-only; the latest attempt per key (by ``order``) wins.
+    One aggregation reduces the log, then one left join applies it.
+    """
+    latest = outcome_log.groupBy(*key).agg(
+        F.max_by(F.struct(*[F.col(c).alias(f"_new_{c}") for c in columns]), F.col(order)).alias("_o"))
+    out = table.join(latest, key, "left")
+    for c in columns:
+        out = out.withColumn(c, F.when(F.col("_o").isNotNull(), F.col(f"_o._new_{c}")).otherwise(F.col(c)))
+    return out.drop("_o")
+
+
+def confirmation_requests(pending: DataFrame) -> DataFrame:
+    """The confirmation request body of each pending invoice: its document code under ``no``."""
+    return pending.select("upload_id", "group_code", F.to_json(F.struct(F.col("request_no").alias("no"))).alias("body"))

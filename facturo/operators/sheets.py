@@ -21,3 +21,8 @@ def data_rows(sheet: DataFrame, marker: str) -> DataFrame:
     return (sheet.join(markers, "upload_id")
             .filter((F.col("row_no") > F.col("_marker_row")) & ~is_empty_cell(0))
             .drop("_marker_row"))
+
+
+def project_positional(rows: DataFrame, columns, keep: tuple[str, ...] = ("upload_id", "row_no")) -> DataFrame:
+    """Name sheet cells by position: cell ``i`` becomes column ``columns[i]``; header text is ignored."""
+    return rows.select(*keep, *[cell(i).alias(name) for i, name in enumerate(columns)])

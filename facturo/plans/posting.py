@@ -1,11 +1,20 @@
-"""Posting and reconciliation jobs over the stored-invoice log."""
+"""Posting and confirmation jobs: requests go out in batches, replies come back into an
+append-only outcome log, and the latest outcome per invoice is applied by key."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from facturo.operators import outcomes
-from facturo.sinks.tables import write_snapshot
+from facturo.operators import outcomes, payloads
+from facturo.operators.admission import AdmissionBook
+from facturo.rules import Rules
+from facturo.sinks.deliver import deliver
+from facturo.sinks.tables import replace_partitions, write_snapshot
+from facturo.sources.tables import Tables
 
 
 def snapshot_invoice_state(history: DataFrame, root: str) -> str:
@@ -15,3 +24,63 @@ def snapshot_invoice_state(history: DataFrame, root: str) -> str:
     order, writes the same state.
     """
     return write_snapshot(outcomes.current_state(history), root)
+
+
+def post_invoices(tables: Tables, out_dir: str, transport: Callable[[str], str], parallelism: int,
+                  run_ts: dt.datetime, rules: Rules | None = None, size: int | None = None) -> dict[str, str]:
+    """Send the invoices of sendable admission uploads in batches and log each invoice's acknowledgement.
+
+    1. The outbox holds one SOAP request per batch (replaced per upload on a rerun).
+    2. Delivery sends the outbox ``parallelism`` requests at a time; responses
+       and transport errors are written once.
+    3. Each batch's reply is split into tokens and matched to its own members by
+       position; a batch whose token count is wrong completes none of them.
+    4. The invoice outcome log gets one row per invoice, stamped ``run_ts``.
+    """
+    book = AdmissionBook(tables, rules)
+    r = book.rules
+    root = out_dir.rstrip("/")
+    paths = {n: f"{root}/{n}" for n in ("outbox", "responses", "invoice_log")}
+    to_send = book.resolved.join(book.gate.filter("may_send").select("upload_id"), "upload_id", "left_semi")
+    batches = book.batches(size)
+    envelopes = payloads.batch_envelopes(
+        payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, r),
+        batches, payloads.INVOICE_OPERATION, "group_code")
+    outbox = envelopes.select(F.concat_ws(":", "upload_id", F.col("batch_no").cast("string")).alias("request_id"),
+                              "upload_id", "batch_no", F.col("envelope").alias("body"))
+    replace_partitions(outbox, paths["outbox"], ["upload_id"])
+    stored = tables.spark.read.parquet(paths["outbox"])
+    deliver(stored, transport, parallelism).write.mode("append").parquet(paths["responses"])
+    replies = (tables.spark.read.parquet(paths["responses"])
+               .join(stored.select("request_id", "upload_id", "batch_no"), "request_id")
+               .groupBy("upload_id", "batch_no").agg(F.max_by(F.struct("response", "error"), "sent_at").alias("_r")))
+    members = (batches.join(replies, ["upload_id", "batch_no"], "left")
+               .select("upload_id", "group_code", "batch_no", F.col("pos").alias("batch_pos"),
+                       F.col("_r.response").alias("post_response"), F.col("_r.error").alias("transport_error"),
+                       F.lit(run_ts).cast("timestamp_ntz").alias("modified")))
+    matched = outcomes.acknowledgement_match(members)
+    log = (matched.join(members.select("upload_id", "group_code", "batch_no", "batch_pos", "post_response",
+                                       "transport_error"), ["upload_id", "batch_no", "batch_pos", "group_code"])
+           .select("upload_id", "group_code", "batch_no", "batch_pos", "document_code", "is_complete",
+                   F.coalesce("error", "transport_error").alias("error"), "batch_flagged", "post_response",
+                   F.lit(run_ts).cast("timestamp_ntz").alias("modified")))
+    log.write.mode("append").parquet(paths["invoice_log"])
+    return paths
+
+
+def confirm_invoices(state: DataFrame, out_dir: str, transport: Callable[[str], str], parallelism: int,
+                     run_ts: dt.datetime) -> str:
+    """Request confirmation of every posted, unconfirmed invoice; log the codes read from each reply."""
+    log_path = f"{out_dir.rstrip('/')}/confirmation_log"
+    pending = outcomes.pending_confirmations(state)
+    requests = outcomes.confirmation_requests(pending).select(
+        F.concat_ws(":", "upload_id", "group_code").alias("request_id"), "upload_id", "group_code", "body")
+    sent = deliver(requests, transport, parallelism)
+    replies = (requests.select("request_id", "upload_id", "group_code").join(sent, "request_id")
+               .select("upload_id", "group_code", F.lit(run_ts).cast("timestamp_ntz").alias("modified"),
+                       F.col("response").alias("confirm_response"), "error"))
+    read = outcomes.confirmation_outcomes(replies.filter(F.col("confirm_response").isNotNull()))
+    (replies.join(read, ["upload_id", "group_code", "modified"], "left")
+     .withColumn("confirmed", F.coalesce("confirmed", F.lit(False)))
+     .write.mode("append").parquet(log_path))
+    return log_path
