@@ -209,3 +209,84 @@ SELECT upload_id, group_code,
   CAST(1000 * row_number() OVER (PARTITION BY upload_id, group_code ORDER BY row_no, k) AS INTEGER) AS line_no,
   row_no, kind, line_type, item, quantity, unit_price, original_quantity, line_amount, modality
 FROM expanded"""
+
+# Invoices with every lookup resolved, restated once and shared by the per-invoice statements.
+_RESOLVED = f"""{_LINES},
+inv AS (SELECT * FROM adm WHERE NOT is_repeat),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY upload_id, group_code ORDER BY row_no) rn
+                          FROM inv) WHERE rn = 1),
+cust AS (
+  SELECT f.*,
+    (SELECT arg_min(c.name, (-epoch_us(c.modified), c.name)) FROM erp_customers c
+      WHERE f.regime IS NOT NULL AND f.regime <> ''
+        AND c.tax_id = split_part(f.nit, '_', 1) || '-' || substr(f.regime, 1, 1)) AS c1,
+    (SELECT arg_min(c.name, (-epoch_us(c.modified), c.name)) FROM erp_customers c
+      WHERE c.tax_id = split_part(f.nit, '_', 1)) AS c2
+  FROM firsts f
+),
+resolved AS (
+  SELECT c.upload_id, c.group_code, c.nit, c.regime, c.copay, c.amount, c.company_code, c.admission_id,
+    COALESCE(c1, c2, split_part(nit, '_', 1)) AS customer, (c1 IS NOT NULL OR c2 IS NOT NULL) AS customer_found,
+    (SELECT arg_min(k.name, (-epoch_us(k.modified), k.name)) FROM erp_contracts k
+      WHERE (c1 IS NOT NULL OR c2 IS NOT NULL) AND k.id_cliente = COALESCE(c1, c2)
+        AND {_NORM.format(x='k.estado_contrato')} = 'ACTIVO') AS contract,
+    (SELECT arg_min(s.code, (-epoch_us(s.modified), s.code)) FROM code_lists s
+      WHERE s.list_name = 'site' AND {_NORM.format(x='s.label')} = {_NORM.format(x='c.site_title')}) AS site,
+    c.site_title,
+    EXISTS (SELECT 1 FROM patient_registry p WHERE p.numero_identificacion = c.patient_id) AS patient_found,
+    c.patient_id, c.id_type
+  FROM cust c
+)"""
+
+INVOICE_CUSTOMER_SQL = f"WITH {_RESOLVED} SELECT upload_id, group_code, customer, customer_found AS found FROM resolved"
+
+INVOICE_CONTRACT_SQL = f"""WITH {_RESOLVED}
+SELECT upload_id, group_code, COALESCE(contract, '') AS contract, contract IS NOT NULL AS has_contract FROM resolved"""
+
+INVOICE_SITE_SQL = f"""WITH {_RESOLVED}
+SELECT upload_id, group_code, COALESCE(site, site_title) AS site_code, site IS NOT NULL AS found FROM resolved"""
+
+INVOICE_PATIENT_SQL = f"""WITH {_RESOLVED}
+SELECT upload_id, group_code,
+  CASE WHEN patient_found THEN COALESCE(id_type, '') || patient_id ELSE patient_id END AS patient,
+  patient_found AS found
+FROM resolved"""
+
+LINE_MODALITY_SQL = f"""WITH {_LINES}
+SELECT a.upload_id, a.row_no,
+  COALESCE((SELECT arg_min(m.label, (-epoch_us(m.modified), m.label)) FROM code_lists m
+            WHERE m.list_name = 'modality' AND m.code = a.cost_centre), a.cost_centre) AS modality,
+  EXISTS (SELECT 1 FROM code_lists m WHERE m.list_name = 'modality' AND m.code = a.cost_centre) AS found
+FROM adm a WHERE NOT a.is_repeat"""
+
+LINE_ITEM_SQL = f"""WITH {_LINES},
+matched AS (
+  SELECT a.upload_id, a.row_no, a.procedure, a.service_type,
+    (SELECT arg_min(e.item_code, (-epoch_us(e.modified), e.item_code)) FROM erp_items e
+      WHERE e.alt_item_code = a.procedure) AS hit
+  FROM adm a WHERE NOT a.is_repeat
+)
+SELECT upload_id, row_no,
+  CASE WHEN procedure = '399501' THEN
+         CASE WHEN service_type = 'HD PAQUETE' THEN 'IG01002'
+              WHEN service_type IN ('HD SESSION', 'HD SESION') THEN 'IG01001' ELSE '' END
+       ELSE COALESCE(hit, '') END AS item,
+  CASE WHEN procedure = '399501' AND service_type = 'HD PAQUETE' THEN 'C40111' ELSE procedure END AS alt_code,
+  COALESCE(procedure = '399501' AND service_type = 'HD PAQUETE', FALSE) AS is_package,
+  CASE WHEN procedure = '399501' THEN COALESCE(service_type IN ('HD PAQUETE', 'HD SESSION', 'HD SESION'), FALSE)
+       ELSE hit IS NOT NULL END AS found
+FROM matched"""
+
+INVOICE_HEADERS_SQL = f"""WITH {_RESOLVED},
+period AS ({BILLING_PERIOD_SQL})
+SELECT r.upload_id, r.group_code, 'Invoice' AS document_type, 'Estándar' AS invoice_class, p.posting_date,
+  p.period_start, p.period_end,
+  CASE WHEN {_NUM.format(x='r.amount')} THEN CAST(r.amount AS DECIMAL(18,2)) END AS value,
+  r.company_code, r.admission_id, r.customer, r.customer AS tax_number,
+  COALESCE(r.site, r.site_title) AS responsibility_center, 'FAC VENT' AS billing_point, '0' AS contact,
+  CASE WHEN COALESCE({_num('r.copay')}, 0) <> 0 THEN 'SS-CUFE' ELSE 'SS-SinAporte' END AS operation_type,
+  CASE WHEN starts_with(r.company_code, 'JF-') OR starts_with(r.company_code, 'EJC')
+         THEN split_part(substr(r.company_code, 4), '-', 1)
+       WHEN starts_with(r.company_code, 'PL1') THEN split_part(substr(r.company_code, 3), '-', 1)
+       ELSE '' END AS purchase_order
+FROM resolved r LEFT JOIN period p ON p.upload_id = r.upload_id"""

@@ -43,3 +43,20 @@ def test_line_level_queries_match_reference_sql(spark, request, folder, name, st
     got = rows_of(getattr(q, name)(spark, data_dir))
     want = normalized(run_duckdb(statement, data_dir))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name,statement", [
+    ("invoice_customer", sql.INVOICE_CUSTOMER_SQL),
+    ("invoice_contract", sql.INVOICE_CONTRACT_SQL),
+    ("invoice_site", sql.INVOICE_SITE_SQL),
+    ("invoice_patient", sql.INVOICE_PATIENT_SQL),
+    ("line_modality", sql.LINE_MODALITY_SQL),
+    ("line_item", sql.LINE_ITEM_SQL),
+    ("invoice_headers", sql.INVOICE_HEADERS_SQL),
+])
+def test_invoice_lookups_match_reference_sql(spark, request, folder, name, statement):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of(getattr(q, name)(spark, data_dir))
+    want = normalized(run_duckdb(statement, data_dir))
+    assert got == want
