@@ -15,14 +15,25 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
 
 
+def cell_sql(i: int, cells: str = "cells") -> str:
+    return f"get({cells}, {i})"
+
+
 def cell(i: int, cells: str = "cells") -> Column:
     """Cell ``i`` (zero-based) of a sheet row; null past the row's end."""
-    return F.get(F.col(cells), i)
+    return F.expr(cell_sql(i, cells))
 
 
 def kind(i: int, kinds: str = "kinds") -> Column:
     """The kind character of cell ``i``: ``s`` text, ``n`` number, ``d`` date, ``-`` empty."""
-    return F.substring(F.col(kinds), i + 1, 1)
+    return F.expr(f"substring({kinds}, {i + 1}, 1)")
+
+
+def empty_cell_sql(i: int) -> str:
+    """SQL text of :func:`is_empty_cell`, so several cell tests fold into one expression."""
+    c = cell_sql(i)
+    return (f"({c} IS NULL OR {c} = '' OR "
+            f"coalesce(substring(kinds, {i + 1}, 1) = 'n' AND try_cast({c} AS DOUBLE) = 0, false))")
 
 
 def is_empty_value(value: Column, value_kind: Column) -> Column:
@@ -32,7 +43,8 @@ def is_empty_value(value: Column, value_kind: Column) -> Column:
 
 
 def is_empty_cell(i: int) -> Column:
-    return is_empty_value(cell(i), kind(i))
+    """Cell ``i`` is null, ``''`` or a number cell equal to 0."""
+    return F.expr(empty_cell_sql(i))
 
 
 def is_number(c: Column) -> Column:

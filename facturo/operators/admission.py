@@ -90,23 +90,22 @@ class AdmissionBook:
     def resolved_all(self) -> DataFrame:
         """Every admission key with customer, contract, site and patient resolved."""
         g = lookups.resolve_customer(self.all_groups, self.t.erp_customers, F.col("nit"), F.col("regime"))
-        g = g.withColumnRenamed("found", "customer_found")
         contracts = lookups.active_contracts(self.t.erp_contracts, self.rules).select(
             F.col("id_cliente").alias("_contract_customer"), F.col("name").alias("_contract"))
-        g = (g.withColumn("_contract_customer", F.when(F.col("customer_found"), F.col("customer")))
-              .join(contracts, "_contract_customer", "left")
-              .withColumn("contract", F.coalesce("_contract", F.lit("")))
-              .withColumn("has_contract", F.col("_contract").isNotNull())
-              .drop("_contract_customer", "_contract"))
+        g = (g.withColumnRenamed("found", "customer_found")
+              .withColumn("_contract_customer", F.when(F.col("customer_found"), F.col("customer")))
+              .join(contracts, "_contract_customer", "left"))
         g = lookups.resolve_site(g, self.t.code_lists, F.col("site_title"))
         known = lookups.registered_numbers(self.t.patient_registry)
-        g = (g.join(known, g["patient_id"] == known["_patient_number"], "left")
-              .withColumn("patient_found", F.coalesce("_patient_known", F.lit(False)))
-              .withColumn("patient", F.when(F.col("patient_found"),
-                                            F.concat(F.coalesce("id_type", F.lit("")), F.col("patient_id")))
-                                     .otherwise(F.col("patient_id")))
-              .drop("_patient_number", "_patient_known"))
-        return g
+        g = g.join(known, g["patient_id"] == known["_patient_number"], "left")
+        found = F.coalesce("_patient_known", F.lit(False))
+        return g.select(
+            *[c for c in g.columns if c not in ("_contract_customer", "_contract", "_patient_number", "_patient_known")],
+            F.coalesce("_contract", F.lit("")).alias("contract"),
+            F.col("_contract").isNotNull().alias("has_contract"),
+            found.alias("patient_found"),
+            F.when(found, F.concat(F.coalesce("id_type", F.lit("")), F.col("patient_id")))
+             .otherwise(F.col("patient_id")).alias("patient"))
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -127,9 +126,10 @@ class AdmissionBook:
             "product": ~F.col("all_item_found"),
         }
         rules_failed = F.filter(F.array(*[F.when(failed[r], F.lit(r)) for r in RULE_ORDER]), lambda x: x.isNotNull())
-        return (self.resolved_all.withColumn("failed", rules_failed)
-                .withColumn("is_valid", F.size(F.array_remove("failed", "contract")) == 0)
-                .withColumn("has_warning", F.array_contains("failed", "contract")))
+        with_failed = self.resolved_all.withColumn("failed", rules_failed)
+        return with_failed.withColumns({
+            "is_valid": F.size(F.array_remove("failed", "contract")) == 0,
+            "has_warning": F.array_contains("failed", "contract")})
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from facturo.functions.cells import (
     as_number,
     as_whole_number,
-    cell,
+    cell_sql,
+    empty_cell_sql,
     is_blank,
-    is_empty_cell,
     is_number,
     text_before,
 )
@@ -42,16 +42,12 @@ BILLING_FIELDS = {
 
 def is_billable():
     """Provider, patient, admission, payer and procedure cells all non-empty."""
-    cond = None
-    for i in Billing.REQUIRED:
-        c = ~is_empty_cell(i)
-        cond = c if cond is None else cond & c
-    return cond
+    return F.expr(" AND ".join(f"NOT {empty_cell_sql(i)}" for i in Billing.REQUIRED))
 
 
 def group_code():
     """Admission key: site title, '-', admission id, as raw text; a null title reads 'None'."""
-    return F.concat(F.coalesce(cell(Billing.SITE_TITLE), F.lit("None")), F.lit("-"), cell(Billing.ADMISSION_ID))
+    return F.expr(f"concat(coalesce({cell_sql(Billing.SITE_TITLE)}, 'None'), '-', {cell_sql(Billing.ADMISSION_ID)})")
 
 
 def invoice_uploads(uploads: DataFrame, rules: Rules) -> DataFrame:
@@ -65,13 +61,14 @@ def billable_lines(billing_sheet: DataFrame, uploads: DataFrame, rules: Rules, k
     the wide ``cells`` array (free-text notes included) never enters a shuffle
     unless ``keep_cells`` asks for it.
     """
-    cols = [F.col("upload_id"), F.col("row_no"), F.col("flow"), group_code().alias("group_code")]
-    cols += [cell(i).alias(name) for name, i in BILLING_FIELDS.items()]
+    cols = ["upload_id", "row_no", "flow", f"concat(coalesce({cell_sql(Billing.SITE_TITLE)}, 'None'), '-', "
+            f"{cell_sql(Billing.ADMISSION_ID)}) AS group_code"]
+    cols += [f"{cell_sql(i)} AS {name}" for name, i in BILLING_FIELDS.items()]
     if keep_cells:
-        cols.append(F.col("cells"))
+        cols.append("cells")
     return (billing_sheet.join(invoice_uploads(uploads, rules), "upload_id")
             .filter(is_billable())
-            .select(*cols))
+            .selectExpr(*cols))
 
 
 def uploads_without_billable(billing_sheet: DataFrame, uploads: DataFrame, rules: Rules) -> DataFrame:
@@ -90,7 +87,9 @@ def confirmed_keys(history: DataFrame) -> DataFrame:
 def flag_repeats(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Adds ``is_repeat``: the admission was already billed and confirmed.  Rows are never removed."""
     keys = confirmed_keys(history).withColumn("is_repeat", F.lit(True))
-    return lines.join(keys, "group_code", "left").withColumn("is_repeat", F.coalesce("is_repeat", F.lit(False)))
+    joined = lines.join(keys, "group_code", "left")
+    return joined.select(*[c for c in joined.columns if c != "is_repeat"],
+                         F.coalesce("is_repeat", F.lit(False)).alias("is_repeat"))
 
 
 CONFLICT_FIELDS = (("payer", "nit"), ("site", "site_title"), ("patient", "patient_id"),
@@ -124,16 +123,15 @@ def group_admissions(rows: DataFrame) -> DataFrame:
     lines_per_row = 1 + F.when(extra > 0, 1).otherwise(0) + F.when(copay > 0, 1).otherwise(0)
     aggs.append(F.sum(lines_per_row).alias("line_count"))
     grouped = rows.groupBy("upload_id", "group_code").agg(*aggs)
-    out = grouped.select(
+    conflict_flags = [
+        ((F.size(f"_values_{field}") + F.when(F.col(f"_null_{field}"), 1).otherwise(0)) > 1).alias(f"conflict_{field}")
+        for field, _ in CONFLICT_FIELDS]
+    return grouped.select(
         "*",
         F.col("_first.row_no").alias("first_row_no"),
         *[F.col(f"_first.{c}").alias(c) for c in FIRST_ROW_FIELDS],
+        *conflict_flags,
     )
-    for field, _ in CONFLICT_FIELDS:
-        out = out.withColumn(
-            f"conflict_{field}",
-            (F.size(f"_values_{field}") + F.when(F.col(f"_null_{field}"), 1).otherwise(0)) > 1)
-    return out
 
 
 def conflicts(groups: DataFrame) -> DataFrame:

@@ -47,13 +47,15 @@ def resolve_customer(df: DataFrame, customers: DataFrame, nit: Column, regime: C
     plain = by_tax.select(F.col("tax_id").alias("_tax_base"), F.col("name").alias("_cust_base"))
     base = text_before(nit, "_")
     has_regime = regime.isNotNull() & (regime != "")
-    out = (df.withColumn("_tax_base", base)
-             .withColumn("_tax_specific", F.when(has_regime, F.concat(base, F.lit("-"), F.substring(regime, 1, 1))))
+    out = (df.withColumns({
+                "_tax_base": base,
+                "_tax_specific": F.when(has_regime, F.concat(base, F.lit("-"), F.substring(regime, 1, 1)))})
              .join(specific, "_tax_specific", "left")
              .join(plain, "_tax_base", "left"))
-    return (out.withColumn("customer", F.coalesce("_cust_specific", "_cust_base", "_tax_base"))
-               .withColumn("found", F.col("_cust_specific").isNotNull() | F.col("_cust_base").isNotNull())
-               .drop("_tax_base", "_tax_specific", "_cust_specific", "_cust_base"))
+    return out.select(
+        *[c for c in out.columns if c not in ("_tax_base", "_tax_specific", "_cust_specific", "_cust_base")],
+        F.coalesce("_cust_specific", "_cust_base", "_tax_base").alias("customer"),
+        (F.col("_cust_specific").isNotNull() | F.col("_cust_base").isNotNull()).alias("found"))
 
 
 def active_contracts(contracts: DataFrame, rules: Rules) -> DataFrame:
@@ -81,9 +83,9 @@ def resolve_site(df: DataFrame, code_lists: DataFrame, title: Column, out: str =
                  found: str = "site_found") -> DataFrame:
     """Adds the ERP site code of a site title (lenient match); a miss keeps the raw title."""
     joined = df.withColumn("_site_key", match_key(title)).join(sites_by_title(code_lists), "_site_key", "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_site_code"), title))
-                  .withColumn(found, F.col("_site_code").isNotNull())
-                  .drop("_site_key", "_site_code"))
+    return joined.select(*[c for c in joined.columns if c not in ("_site_key", "_site_code")],
+                         F.coalesce(F.col("_site_code"), title).alias(out),
+                         F.col("_site_code").isNotNull().alias(found))
 
 
 def sites_by_number(code_lists: DataFrame) -> DataFrame:
@@ -106,9 +108,9 @@ def resolve_modality(df: DataFrame, code_lists: DataFrame, cost_centre: Column,
                      found: str = "modality_found") -> DataFrame:
     """Adds the ERP modality of a cost centre; a miss keeps the raw cost centre."""
     joined = df.withColumn("_modality_key", cost_centre).join(modalities(code_lists), "_modality_key", "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_modality_code"), cost_centre))
-                  .withColumn(found, F.col("_modality_code").isNotNull())
-                  .drop("_modality_key", "_modality_code"))
+    return joined.select(*[c for c in joined.columns if c not in ("_modality_key", "_modality_code")],
+                         F.coalesce(F.col("_modality_code"), cost_centre).alias(out),
+                         F.col("_modality_code").isNotNull().alias(found))
 
 
 def items_by_alt_code(items: DataFrame) -> DataFrame:
@@ -134,11 +136,12 @@ def resolve_item(df: DataFrame, items: DataFrame, procedure: Column, service_typ
              .when(is_session, F.lit(rules.session_item))
              .when(is_pkg_code, F.lit(""))
              .otherwise(F.coalesce(F.col("_item_code"), F.lit(""))))
-    return (joined.withColumn(prefix, item)
-                  .withColumn("alt_code", F.when(is_package, F.lit(rules.package_alt_code)).otherwise(procedure))
-                  .withColumn("is_package", is_package)
-                  .withColumn(f"{prefix}_found", is_package | is_session | (~is_pkg_code & F.col("_item_code").isNotNull()))
-                  .drop("_item_key", "_item_code"))
+    return joined.select(
+        *[c for c in joined.columns if c not in ("_item_key", "_item_code")],
+        item.alias(prefix),
+        F.when(is_package, F.lit(rules.package_alt_code)).otherwise(procedure).alias("alt_code"),
+        is_package.alias("is_package"),
+        (is_package | is_session | (~is_pkg_code & F.col("_item_code").isNotNull())).alias(f"{prefix}_found"))
 
 
 def registered_numbers(registry: DataFrame) -> DataFrame:
