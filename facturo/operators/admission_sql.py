@@ -290,3 +290,98 @@ SELECT r.upload_id, r.group_code, 'Invoice' AS document_type, 'Estándar' AS inv
        WHEN starts_with(r.company_code, 'PL1') THEN split_part(substr(r.company_code, 3), '-', 1)
        ELSE '' END AS purchase_order
 FROM resolved r LEFT JOIN period p ON p.upload_id = r.upload_id"""
+
+# Every admission key (repeats included) with its validation, restated from the rules.
+_VALIDATED = f"""{_RESOLVED},
+keys AS (SELECT upload_id, group_code, bool_or(is_repeat) AS is_repeat FROM adm GROUP BY upload_id, group_code),
+conf AS (
+  SELECT upload_id, group_code,
+    count(DISTINCT nit) + max(CASE WHEN nit IS NULL THEN 1 ELSE 0 END) > 1 AS c_payer,
+    count(DISTINCT site_title) + max(CASE WHEN site_title IS NULL THEN 1 ELSE 0 END) > 1 AS c_site,
+    count(DISTINCT patient_id) + max(CASE WHEN patient_id IS NULL THEN 1 ELSE 0 END) > 1 AS c_patient,
+    count(DISTINCT copay) + max(CASE WHEN copay IS NULL THEN 1 ELSE 0 END) > 1 AS c_copay,
+    count(DISTINCT auth_code) + max(CASE WHEN auth_code IS NULL THEN 1 ELSE 0 END) > 1 AS c_auth,
+    bool_and(EXISTS (SELECT 1 FROM code_lists m WHERE m.list_name = 'modality' AND m.code = r.cost_centre)) AS mod_ok,
+    bool_and(CASE WHEN r.procedure = '399501'
+                  THEN COALESCE(r.service_type IN ('HD PAQUETE', 'HD SESSION', 'HD SESION'), FALSE)
+                  ELSE EXISTS (SELECT 1 FROM erp_items i WHERE i.alt_item_code = r.procedure) END) AS item_ok,
+    sum(1 + CASE WHEN {_num('(SELECT b.cells[54] FROM billing_sheet b WHERE b.upload_id = r.upload_id AND b.row_no = r.row_no)')} > 0
+                  AND {_num('(SELECT b.cells[54] FROM billing_sheet b WHERE b.upload_id = r.upload_id AND b.row_no = r.row_no)')}
+                      = floor({_num('(SELECT b.cells[54] FROM billing_sheet b WHERE b.upload_id = r.upload_id AND b.row_no = r.row_no)')})
+                  THEN 1 ELSE 0 END
+          + CASE WHEN {_num('r.copay')} > 0 THEN 1 ELSE 0 END)::BIGINT AS line_count
+  FROM inv r GROUP BY upload_id, group_code
+),
+validated AS (
+  SELECT r.*, c.line_count,
+    list_filter([
+      CASE WHEN c.c_payer OR NOT r.customer_found THEN 'customer' END,
+      CASE WHEN c.c_site OR r.site IS NULL THEN 'site' END,
+      CASE WHEN c.c_auth THEN 'authorization' END,
+      CASE WHEN c.c_copay THEN 'copay' END,
+      CASE WHEN c.c_patient OR NOT r.patient_found THEN 'patient' END,
+      CASE WHEN r.contract IS NULL THEN 'contract' END,
+      CASE WHEN NOT c.mod_ok THEN 'modality' END,
+      CASE WHEN NOT c.item_ok THEN 'product' END], lambda x: x IS NOT NULL) AS failed
+  FROM resolved r JOIN conf c USING (upload_id, group_code)
+),
+judged AS (
+  SELECT *, len(list_filter(failed, lambda x: x <> 'contract')) = 0 AS is_valid,
+         list_contains(failed, 'contract') AS has_warning
+  FROM validated
+),
+per_upload AS (
+  SELECT k.upload_id, count(*)::BIGINT AS invoice_total, count(*) FILTER (WHERE k.is_repeat)::BIGINT AS total_repeat,
+    COALESCE(list_sort(list(k.group_code) FILTER (WHERE k.is_repeat)), []) AS repeated_keys,
+    count(*) FILTER (WHERE j.is_valid)::BIGINT AS invoice_success,
+    count(*) FILTER (WHERE NOT j.is_valid)::BIGINT AS invoice_error
+  FROM keys k LEFT JOIN judged j USING (upload_id, group_code) GROUP BY k.upload_id
+),
+gate AS (
+  SELECT u.upload_id, p.upload_id IS NOT NULL AS has_billable,
+    p.upload_id IS NOT NULL AND COALESCE(p.invoice_error, 0) = 0 AS may_send,
+    CASE WHEN p.upload_id IS NOT NULL AND COALESCE(p.invoice_error, 0) = 0
+         THEN p.invoice_success + p.invoice_error ELSE 0 END::BIGINT AS invoices_to_send
+  FROM uploads u LEFT JOIN per_upload p ON p.upload_id = u.upload_id WHERE u.flow = 'admission'
+)"""
+
+ADMISSION_VALIDATION_SQL = f"""WITH {_VALIDATED}
+SELECT upload_id, group_code, failed, is_valid, has_warning FROM judged"""
+
+UPLOAD_INVOICE_COUNTS_SQL = f"""WITH {_VALIDATED}
+SELECT upload_id, invoice_total, total_repeat, repeated_keys, invoice_success, invoice_error FROM per_upload"""
+
+SENDABLE_UPLOADS_SQL = f"WITH {_VALIDATED} SELECT upload_id, has_billable, may_send, invoices_to_send FROM gate"
+
+ADMISSION_INVOICING_SQL = f"""WITH {_VALIDATED}
+SELECT j.upload_id, j.group_code, j.customer, COALESCE(j.site, j.site_title) AS site_code,
+  CASE WHEN j.patient_found THEN COALESCE(j.id_type, '') || j.patient_id ELSE j.patient_id END AS patient,
+  j.is_valid, j.line_count, COALESCE(g.may_send, FALSE) AS sendable
+FROM judged j LEFT JOIN gate g USING (upload_id)"""
+
+INVOICE_BATCHES_SQL = f"""WITH {_VALIDATED},
+ranked AS (
+  SELECT j.upload_id, j.group_code, row_number() OVER (PARTITION BY j.upload_id ORDER BY j.group_code) - 1 AS r
+  FROM judged j JOIN gate g ON g.upload_id = j.upload_id AND g.may_send
+)
+SELECT upload_id, group_code, CAST(r // 10 AS INTEGER) AS batch_no, CAST(r % 10 AS INTEGER) AS pos FROM ranked"""
+
+UNKNOWN_PAYERS_SQL = f"""WITH {_LINES},
+pairs AS (
+  SELECT DISTINCT split_part(l.nit, '_', 1) AS tax_id, b.cells[44] AS customer_name
+  FROM lines l JOIN billing_sheet b ON b.upload_id = l.upload_id AND b.row_no = l.row_no
+  WHERE l.nit NOT IN ('NULL', '#N/A', '0', 'NIT') AND b.cells[44] IS NOT NULL AND b.cells[44] <> 'NULL'
+)
+SELECT tax_id || '_' || customer_name AS name, tax_id, customer_name FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM erp_customers c WHERE c.tax_id = p.tax_id)"""
+
+UNKNOWN_PROCEDURES_SQL = f"""WITH {_LINES},
+pairs AS (
+  SELECT DISTINCT split_part(l.procedure, '_', 1) AS code, b.cells[53] AS item_name
+  FROM lines l JOIN billing_sheet b ON b.upload_id = l.upload_id AND b.row_no = l.row_no
+  WHERE l.procedure NOT IN ('NULL', '#N/A', '0', 'NIT') AND b.cells[53] IS NOT NULL
+    AND b.cells[53] NOT IN ('NULL', '0')
+)
+SELECT code || '_' || item_name AS item_code, code, item_name, 'Servicios' AS item_group, 'Nos' AS stock_uom
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM erp_items i WHERE i.item_code = p.code OR i.item_code = p.code || '_' || p.item_name)"""

@@ -60,3 +60,20 @@ def test_invoice_lookups_match_reference_sql(spark, request, folder, name, state
     got = rows_of(getattr(q, name)(spark, data_dir))
     want = normalized(run_duckdb(statement, data_dir))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name,statement", [
+    ("admission_validation", sql.ADMISSION_VALIDATION_SQL),
+    ("upload_invoice_counts", sql.UPLOAD_INVOICE_COUNTS_SQL),
+    ("sendable_uploads", sql.SENDABLE_UPLOADS_SQL),
+    ("admission_invoicing", sql.ADMISSION_INVOICING_SQL),
+    ("invoice_batches", sql.INVOICE_BATCHES_SQL),
+    ("unknown_payers", sql.UNKNOWN_PAYERS_SQL),
+    ("unknown_procedures", sql.UNKNOWN_PROCEDURES_SQL),
+])
+def test_invoice_results_match_reference_sql(spark, request, folder, name, statement):
+    data_dir = request.getfixturevalue(folder)
+    got = rows_of(getattr(q, name)(spark, data_dir))
+    want = normalized(run_duckdb(statement, data_dir))
+    assert got == want
