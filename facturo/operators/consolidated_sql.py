@@ -17,7 +17,7 @@ confirmed AS (
   SELECT DISTINCT group_code FROM invoice_history WHERE document_confirm IS NOT NULL AND document_confirm <> ''
 )"""
 
-PAYER_INVOICES_SQL = f"""WITH {_ROWS},
+_PAYER_CTES = f"""
 grouped AS (
   SELECT r.upload_id, r.nit,
     CAST(sum(CAST({_num('r.amount')} AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS amount,
@@ -35,12 +35,17 @@ picked AS (
     (SELECT arg_min(c.name, (-epoch_us(c.modified), c.name)) FROM erp_customers c
       WHERE c.tax_id = split_part(g.nit, '_', 1)) AS c2
   FROM grouped g
-)
+),
+inv AS (
 SELECT upload_id, nit, amount, quantity_total, row_count, repeated_rows, copay, regime,
        COALESCE(c1, c2, split_part(nit, '_', 1)) AS customer, (c1 IS NOT NULL OR c2 IS NOT NULL) AS found
-FROM picked"""
+FROM picked
+)"""
+
+
+PAYER_INVOICES_SQL = f"WITH {_ROWS}, {_PAYER_CTES} SELECT * FROM inv"
 
-PAYER_ANNEX_SQL = f"""WITH {_ROWS}
+_ANNEX_SELECT = f"""
 SELECT r.upload_id, r.nit, r.row_no, r.patient_id, r.id_type,
   COALESCE((SELECT arg_min(s.code, (-epoch_us(s.modified), s.code)) FROM code_lists s
             WHERE s.list_name = 'site' AND {_NORM.format(x='s.label')} = {_NORM.format(x='r.site_title')}),
@@ -54,3 +59,59 @@ SELECT r.upload_id, r.nit, r.row_no, r.patient_id, r.id_type,
                       WHERE e.alt_item_code = r.procedure), '') END AS item,
   CAST(trunc({_num('r.quantity')}) AS BIGINT) AS quantity, '' AS "authorization"
 FROM rows r"""
+
+PAYER_ANNEX_SQL = f"WITH {_ROWS} {_ANNEX_SELECT}"
+
+_INVOICES = f"""{_ROWS},
+{_PAYER_CTES},
+annex AS ({_ANNEX_SELECT}),
+line AS (
+  SELECT i.upload_id, i.nit, i.amount, i.found, i.customer,
+    (SELECT arg_min(k.name, (-epoch_us(k.modified), k.name)) FROM erp_contracts k
+      WHERE i.found AND k.id_cliente = i.customer) AS contract
+  FROM inv i
+),
+line_item AS (
+  SELECT l.*, l.contract IS NOT NULL AS has_contract,
+    CASE WHEN l.contract IS NOT NULL
+         THEN COALESCE((SELECT k.item_code FROM erp_contracts k WHERE k.name = l.contract), '') END AS item_code
+  FROM line l
+),
+flags AS (
+  SELECT a.upload_id, a.nit, count(*)::BIGINT AS annex_rows,
+    bool_and(EXISTS (SELECT 1 FROM code_lists s WHERE s.list_name = 'site'
+                     AND translate(upper(rtrim(s.label, ' ')), 'ÁÉÍÓÚÜÑ', 'AEIOUUN')
+                       = translate(upper(rtrim(r.site_title, ' ')), 'ÁÉÍÓÚÜÑ', 'AEIOUUN'))) AS sites_ok,
+    bool_and(EXISTS (SELECT 1 FROM code_lists m WHERE m.list_name = 'modality' AND m.code = r.cost_centre)) AS mods_ok,
+    bool_and(a.item <> '') AS items_ok
+  FROM annex a JOIN rows r ON r.upload_id = a.upload_id AND r.row_no = a.row_no GROUP BY a.upload_id, a.nit
+),
+validated AS (
+  SELECT i.*, li.has_contract, li.item_code, f.annex_rows,
+    list_filter([CASE WHEN NOT i.found THEN 'customer' END, CASE WHEN NOT li.has_contract THEN 'contract' END,
+                 CASE WHEN NOT f.sites_ok THEN 'site' END, CASE WHEN NOT f.mods_ok THEN 'modality' END,
+                 CASE WHEN NOT f.items_ok THEN 'product' END], lambda x: x IS NOT NULL) AS failed
+  FROM inv i JOIN line_item li USING (upload_id, nit) JOIN flags f USING (upload_id, nit)
+),
+gate AS (SELECT upload_id, bool_and(len(failed) = 0) AS sendable FROM validated GROUP BY upload_id)"""
+
+PAYER_INVOICE_LINE_SQL = f"""WITH {_INVOICES}
+SELECT upload_id, nit, 1000 AS line_no, 'Item' AS line_type, 1 AS quantity, 'UND' AS unit, amount AS unit_price,
+       item_code, has_contract
+FROM line_item"""
+
+CONSOLIDATED_VALIDATION_SQL = f"""WITH {_INVOICES}
+SELECT upload_id, nit, failed, len(failed) = 0 AS is_valid FROM validated"""
+
+CONSOLIDATED_UPLOAD_COUNTS_SQL = f"""WITH {_INVOICES}
+SELECT v.upload_id, (SELECT count(DISTINCT r.group_code) FROM rows r WHERE r.upload_id = v.upload_id)::BIGINT
+         AS invoice_total,
+  count(*)::BIGINT AS document_count, sum(v.repeated_rows)::BIGINT AS repeated_rows,
+  count(*) FILTER (WHERE len(v.failed) = 0)::BIGINT AS invoice_success,
+  count(*) FILTER (WHERE len(v.failed) > 0)::BIGINT AS invoice_error
+FROM validated v GROUP BY v.upload_id"""
+
+CONSOLIDATED_INVOICING_SQL = f"""WITH {_INVOICES}
+SELECT v.upload_id, v.nit, v.customer, v.amount, v.quantity_total, v.row_count, v.repeated_rows, v.annex_rows,
+       v.item_code, len(v.failed) = 0 AS is_valid, g.sendable
+FROM validated v JOIN gate g USING (upload_id)"""
