@@ -81,3 +81,23 @@ def test_merge_new_rows_skips_stored_keys(spark, scratch):
     assert merge_new_rows(rows, f"{scratch}/m", ["upload_id", "row_no"]) == 2
     assert merge_new_rows(rows, f"{scratch}/m", ["upload_id", "row_no"]) == 0
     assert spark.read.parquet(f"{scratch}/m").count() == 2
+
+
+def test_report_workbooks_split_at_sheet_size(spark, scratch):
+    from facturo.sinks.workbooks import write_report_workbooks
+    from facturo.sources.workbooks import decode_workbook
+
+    # Made-up report: upload "a" has 7 rows (row numbers with gaps), upload "b" has 2.
+    rows = [("a", n, [f"a{n}", str(n)]) for n in (3, 4, 6, 9, 10, 11, 15)] + [("b", n, [f"b{n}", None]) for n in (2, 5)]
+    report = spark.createDataFrame(rows, "upload_id string, row_no long, values array<string>")
+    written = sorted((r.upload_id, r.path.rsplit("/", 1)[-1], r.rows) for r in
+                     write_report_workbooks(report, f"{scratch}/reports", header=("code", "n"),
+                                            rows_per_sheet=3).collect())
+    assert written == [("a", "a-1.xlsx", 3), ("a", "a-2.xlsx", 3), ("a", "a-3.xlsx", 1), ("b", "b.xlsx", 2)]
+    back = []
+    for name in ("a-1", "a-2", "a-3", "b"):
+        with open(f"{scratch}/reports/{name}.xlsx", "rb") as f:
+            decoded = decode_workbook(f.read())
+        assert decoded[0][1] == ["code", "n"]
+        back += [cells[0] for _, cells, _ in decoded[1:]]
+    assert back == [v[0] for _, _, v in rows]
