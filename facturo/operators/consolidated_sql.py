@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from facturo.operators.admission_sql import _BILLABLE, _NORM, _cell, _num
+from facturo.operators.admission_sql import (
+    _BILLABLE, _NORM, ADMISSION_GROUPS_SQL, INVOICE_CUSTOMER_SQL, INVOICE_PATIENT_SQL, INVOICE_SITE_SQL, _cell, _num,
+)
 
 _ROWS = f"""
 rows AS (
@@ -115,3 +117,44 @@ CONSOLIDATED_INVOICING_SQL = f"""WITH {_INVOICES}
 SELECT v.upload_id, v.nit, v.customer, v.amount, v.quantity_total, v.row_count, v.repeated_rows, v.annex_rows,
        v.item_code, len(v.failed) = 0 AS is_valid, g.sendable
 FROM validated v JOIN gate g USING (upload_id)"""
+
+
+def _operation(copay: str) -> str:
+    return f"CASE WHEN COALESCE({_num(copay)}, 0) <> 0 THEN 'SS-CUFE' ELSE 'SS-SinAporte' END"
+
+
+# Tax operation type of admission invoices (first row's copay) and payer invoices.
+OPERATION_TYPE_SQL = f"""WITH adm_inv AS ({ADMISSION_GROUPS_SQL}),
+pay_inv AS ({PAYER_INVOICES_SQL})
+SELECT 'admission' AS flow, upload_id, group_code AS invoice_key, {_operation('copay')} AS operation_type
+FROM adm_inv
+UNION ALL
+SELECT 'consolidated', upload_id, nit, {_operation('copay')} || ' multiusuario' FROM pay_inv"""
+
+# Dimension tags in the ERP's order: admission invoices, then payer invoices.
+INVOICE_DIMENSIONS_SQL = f"""WITH adm_inv AS ({INVOICE_CUSTOMER_SQL}),
+adm_site AS ({INVOICE_SITE_SQL}),
+adm_patient AS ({INVOICE_PATIENT_SQL}),
+pay_inv AS ({PAYER_INVOICES_SQL}),
+modality AS (
+  SELECT code, arg_min(label, (-epoch_us(modified), label)) AS label
+  FROM code_lists WHERE list_name = 'modality' GROUP BY code
+),
+adm AS (
+  SELECT a.upload_id, a.group_code AS invoice_key, split_part(a.customer, '-', 1) AS tercero, s.site_code,
+         p.patient
+  FROM adm_inv a JOIN adm_site s USING (upload_id, group_code) JOIN adm_patient p USING (upload_id, group_code)
+),
+pay AS (
+  SELECT i.upload_id, i.nit AS invoice_key, split_part(i.customer, '-', 1) AS tercero, u.headquarter,
+         m.label AS modality
+  FROM pay_inv i JOIN uploads u ON u.upload_id = i.upload_id LEFT JOIN modality m ON m.code = u.modality
+)
+SELECT 'admission' AS flow, upload_id, invoice_key, 1 AS pos, 'TERCERO' AS code, tercero AS value FROM adm
+UNION ALL SELECT 'admission', upload_id, invoice_key, 2, 'SEDE', site_code FROM adm
+UNION ALL SELECT 'admission', upload_id, invoice_key, 3, 'PACIENTE', patient FROM adm
+UNION ALL SELECT 'admission', upload_id, invoice_key, 4, 'LIBRO', 'NCIF' FROM adm
+UNION ALL SELECT 'consolidated', upload_id, invoice_key, 1, 'TERCERO', tercero FROM pay
+UNION ALL SELECT 'consolidated', upload_id, invoice_key, 2, 'LIBRO', 'NCIF' FROM pay
+UNION ALL SELECT 'consolidated', upload_id, invoice_key, 3, 'SEDE', headquarter FROM pay
+UNION ALL SELECT 'consolidated', upload_id, invoice_key, 4, 'MODALIDAD', modality FROM pay"""

@@ -56,3 +56,16 @@ per_code AS (
 SELECT c.code, c.name,
   CASE WHEN d.code IS NULL THEN 'create' WHEN NOT COALESCE(d.is_sync, FALSE) THEN 'resend' ELSE 'none' END AS action
 FROM per_code c LEFT JOIN patient_dimensions d ON d.code = c.code"""
+
+# Dispatched rows with text cells defaulted to '', the quantity as a number and the order day.
+_TEXT_CELLS = (
+    (0, "est_adm"), (1, "id_unico"), (2, "ingreso"), (3, "tipo_identificacion"), (4, "identificacion"),
+    (5, "nombre"), (6, "responsable_eps"), (8, "codigo_medicamento"), (9, "descripcion_medicamento"),
+    (10, "justificacion"), (11, "posologia"), (13, "codigo_unidad"), (14, "descripcion_unidad"),
+    (15, "codigo_estado"), (16, "descripcion_estado"), (17, "codigo_ubicacion"), (18, "descripcion_ubicacion"),
+)
+NORMALIZED_DISPENSING_SQL = f"""WITH {_DISPATCHED}
+SELECT upload_id, row_no,
+  {", ".join(f"COALESCE(cells[{i + 1}], '') AS {name}" for i, name in _TEXT_CELLS)},
+  {_QTY} AS cantidad, {_DATE} AS posting_date
+FROM dispatched"""
