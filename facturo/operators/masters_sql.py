@@ -79,3 +79,47 @@ SELECT group_code, dimension, id_code AS tipo_identificacion,
   json_extract_string(rec, '$.primerNombre') AS primer_nombre, json_extract_string(rec, '$.primerApellido') AS primer_apellido,
   substr(tu, 1, 1) AS tipo_usuario, tu AS nombre_usuario, 'Import' AS origin, TRUE AS is_sync
 FROM latest l WHERE NOT EXISTS (SELECT 1 FROM patient_registry p WHERE p.group_code = l.group_code)"""
+
+_CONTRACT_FIELDS = """
+  json_extract_string(rec, '$.idCliente') AS id_cliente, json_extract_string(rec, '$.idContrato') AS id_contrato,
+  json_extract_string(rec, '$.estadoContrato') AS estado_contrato,
+  json_extract_string(rec, '$.estadoAprobacionContrato') AS estado_aprobacion,
+  json_extract_string(rec, '$.idContratoPadre') AS id_contrato_padre,
+  json_extract_string(rec, '$.numContactoCliente') AS num_contacto_cliente,
+  json_extract_string(rec, '$.tipoRegimen') AS tipo_regimen,
+  CAST(try_strptime(json_extract_string(rec, '$.fechaInicioContrato'), '%Y-%m-%d') AS DATE) AS fecha_inicio,
+  CAST(try_strptime(json_extract_string(rec, '$.fechaFinContrato'), '%Y-%m-%d') AS DATE) AS fecha_fin,
+  json_extract_string(rec, '$.terminosPago') AS terminos_pago,
+  CASE WHEN json_type(rec, '$.descuentoFinanciero') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(rec, '$.descuentoFinanciero') AS DOUBLE) END AS descuento_financiero,
+  json_extract_string(rec, '$.idTipoContrato') AS id_tipo_contrato,
+  json_extract_string(rec, '$.tipoCliente') AS tipo_cliente,
+  json_extract_string(rec, '$.puntoFacturacion') AS punto_facturacion,
+  json_extract_string(rec, '$.comDescCondicionado') AS com_desc_condicionado"""
+
+# The latest non-failed contracts run replaces the table; an empty feed keeps the table as it is.
+CONTRACT_SNAPSHOT_SQL = f"""WITH {_PAGES},
+source AS (
+  SELECT arg_max(p.run_id, (p.fetched_at, p.run_id)) AS run_id
+  FROM pages p JOIN runs r ON r.run_id = p.run_id AND NOT r.failed
+  WHERE p.feed = 'contracts' AND p.page_no = 0
+),
+crecs AS (
+  SELECT json_extract_string(rec, '$.idCliente') || ':' || json_extract_string(rec, '$.idContrato') AS name,
+         page_no, pos, rec
+  FROM recs WHERE feed = 'contracts' AND run_id = (SELECT run_id FROM source)
+),
+firsts AS (SELECT name, arg_min(rec, (page_no, pos)) AS rec FROM crecs GROUP BY name),
+local_items AS (
+  SELECT name, arg_min(item_code, (-epoch_us(modified), item_code)) AS item_code FROM erp_contracts GROUP BY name
+),
+feed AS (
+  SELECT f.name, {_CONTRACT_FIELDS}, l.item_code
+  FROM firsts f LEFT JOIN local_items l ON l.name = f.name
+)
+SELECT * FROM feed
+UNION ALL
+SELECT name, id_cliente, id_contrato, estado_contrato, estado_aprobacion, id_contrato_padre, num_contacto_cliente,
+  tipo_regimen, fecha_inicio, fecha_fin, terminos_pago, descuento_financiero, id_tipo_contrato, tipo_cliente,
+  punto_facturacion, com_desc_condicionado, item_code
+FROM erp_contracts WHERE NOT EXISTS (SELECT 1 FROM feed)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from facturo.operators.admission_sql import _BILLABLE, _cell
+
 _STATE = """
 rows AS (SELECT DISTINCT * FROM invoice_history),
 ranked AS (
@@ -52,3 +54,13 @@ SELECT upload_id, group_code, modified, COALESCE(ok, FALSE) AS confirmed,
   CASE WHEN ok AND contains(json_extract_string(j, '$.value'), ';')
        THEN split_part(json_extract_string(j, '$.value'), ';', 2) END AS confirm_dian
 FROM judged"""
+
+# Billable admission rows joined to their upload's stored invoice state.
+RECONCILIATION_ROWS_SQL = f"""WITH {_STATE},
+sheet_rows AS (
+  SELECT b.upload_id, b.row_no, COALESCE({_cell(2)}, 'None') || '-' || {_cell(14)} AS group_code, b.cells
+  FROM billing_sheet b JOIN uploads u ON b.upload_id = u.upload_id
+  WHERE u.flow = 'admission' AND {_BILLABLE}
+)
+SELECT r.upload_id, r.row_no, r.group_code, s.document_confirm, s.document_code, r.cells
+FROM sheet_rows r JOIN state s ON s.upload_id = r.upload_id AND s.group_code = r.group_code"""
