@@ -69,3 +69,9 @@ SELECT upload_id, row_no,
   {", ".join(f"COALESCE(cells[{i + 1}], '') AS {name}" for i, name in _TEXT_CELLS)},
   {_QTY} AS cantidad, {_DATE} AS posting_date
 FROM dispatched"""
+
+CONSUMPTION_IMPORT_SQL = f"""WITH {_DISPATCHED}
+SELECT upload_id, row_no, site_code, COALESCE(cells[4], '') || COALESCE(cells[5], '') AS dimension_code,
+  COALESCE(cells[9], '') AS item_no, {_DATE} AS posting_date, CAST(trunc({_QTY}) AS BIGINT) AS quantity,
+  site_code <> '' AS is_valid
+FROM sited WHERE upload_id IN (SELECT upload_id FROM uploads WHERE flow = 'consumption')"""

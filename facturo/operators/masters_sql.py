@@ -123,3 +123,35 @@ SELECT name, id_cliente, id_contrato, estado_contrato, estado_aprobacion, id_con
   tipo_regimen, fecha_inicio, fecha_fin, terminos_pago, descuento_financiero, id_tipo_contrato, tipo_cliente,
   punto_facturacion, com_desc_condicionado, item_code
 FROM erp_contracts WHERE NOT EXISTS (SELECT 1 FROM feed)"""
+
+# Every master row the sync writes: new customers, items, sites and patients, and the contract snapshot.
+MASTER_DATA_SYNC_SQL = f"""WITH new_rows AS ({NEW_MASTER_ROWS_SQL}),
+new_patients AS ({NEW_FEED_PATIENTS_SQL}),
+snapshot AS ({CONTRACT_SNAPSHOT_SQL})
+SELECT master, code AS key, name FROM new_rows
+UNION ALL SELECT 'patient', group_code, primer_nombre FROM new_patients
+UNION ALL SELECT 'contract', name, estado_contrato FROM snapshot"""
+
+MASTER_SYNC_COUNTS_SQL = f"""WITH {_PAGES},
+feeds AS (SELECT DISTINCT feed FROM feed_pages),
+received AS (SELECT feed, count(*) AS n FROM recs GROUP BY feed),
+failed AS (
+  SELECT p.feed, count(DISTINCT p.run_id) AS n FROM pages p JOIN runs r ON r.run_id = p.run_id AND r.failed
+  GROUP BY p.feed
+),
+written AS ({MASTER_DATA_SYNC_SQL}),
+inserted AS (
+  SELECT CASE master WHEN 'customer' THEN 'customers' WHEN 'item' THEN 'items' WHEN 'site' THEN 'sites'
+                     WHEN 'patient' THEN 'patients' WHEN 'contract' THEN 'contracts' END AS feed, count(*) AS n
+  FROM written GROUP BY 1
+),
+id_types AS (SELECT label FROM code_lists WHERE list_name = 'id_type'),
+unmapped AS (
+  SELECT 'patients' AS feed, list_sort(list(DISTINCT t)) AS types
+  FROM (SELECT json_extract_string(rec, '$.tipoIdentificacion') AS t FROM recs WHERE feed = 'patients')
+  WHERE t IS NOT NULL AND t NOT IN (SELECT label FROM id_types WHERE label IS NOT NULL)
+)
+SELECT f.feed, COALESCE(r.n, 0)::BIGINT AS received, COALESCE(x.n, 0)::BIGINT AS failed_runs,
+  COALESCE(i.n, 0)::BIGINT AS inserted, COALESCE(u.types, []::VARCHAR[]) AS unmapped_id_types
+FROM feeds f LEFT JOIN received r ON r.feed = f.feed LEFT JOIN failed x ON x.feed = f.feed
+  LEFT JOIN inserted i ON i.feed = f.feed LEFT JOIN unmapped u ON u.feed = f.feed"""

@@ -145,3 +145,22 @@ SELECT source, key,
   (keys IS NOT NULL AND (NOT list_contains(keys, 'error')
      OR json_extract_string(TRY_CAST(reply AS JSON), '$.error.code') = 'Internal_EntityWithSameKeyExists')) AS synced
 FROM parsed"""
+
+PATIENT_SYNC_COUNTS_SQL = f"""WITH pending AS ({PENDING_PATIENT_SYNC_SQL}),
+outcomes AS ({CREATE_OUTCOMES_SQL})
+SELECT (SELECT count(*) FROM pending)::BIGINT AS pending,
+  count(*) FILTER (WHERE source = 'patient' AND outcome = 'Created')::BIGINT AS patients_created,
+  count(*) FILTER (WHERE source = 'patient' AND outcome = 'Repeated')::BIGINT AS patients_repeated,
+  count(*) FILTER (WHERE source = 'patient' AND outcome = 'Error')::BIGINT AS patients_error,
+  count(*) FILTER (WHERE source = 'dimension' AND outcome = 'Created')::BIGINT AS dimensions_created,
+  count(*) FILTER (WHERE source = 'dimension' AND outcome = 'Repeated')::BIGINT AS dimensions_repeated,
+  count(*) FILTER (WHERE source = 'dimension' AND outcome = 'Error')::BIGINT AS dimensions_error
+FROM outcomes"""
+
+# Create requests: the registry's full name for new codes, the stored name for resent ones.
+DIMENSION_CREATE_REQUESTS_SQL = f"""WITH acts AS ({DIMENSION_ACTIONS_SQL})
+SELECT a.code AS Code, 'PACIENTE' AS Dimension_Code,
+  CASE WHEN a.action = 'create' THEN a.name ELSE d.nombre END AS Name,
+  'Standard' AS Dimension_Value_Type, FALSE AS Blocked
+FROM acts a LEFT JOIN patient_dimensions d ON d.code = a.code
+WHERE a.action IN ('create', 'resend')"""
