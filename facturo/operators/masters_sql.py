@@ -155,3 +155,32 @@ SELECT f.feed, COALESCE(r.n, 0)::BIGINT AS received, COALESCE(x.n, 0)::BIGINT AS
   COALESCE(i.n, 0)::BIGINT AS inserted, COALESCE(u.types, []::VARCHAR[]) AS unmapped_id_types
 FROM feeds f LEFT JOIN received r ON r.feed = f.feed LEFT JOIN failed x ON x.feed = f.feed
   LEFT JOIN inserted i ON i.feed = f.feed LEFT JOIN unmapped u ON u.feed = f.feed"""
+
+FEED_PAGE_CHAIN_SQL = """WITH RECURSIVE
+pages AS (SELECT DISTINCT ON (run_id, page_no) * FROM feed_pages ORDER BY run_id, page_no),
+base AS (
+  SELECT run_id, page_no, url,
+         CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+              THEN json_extract_string(TRY_CAST(body AS JSON), '$."@odata.nextLink"') END AS next_link
+  FROM pages
+),
+targets AS (SELECT run_id, url, min(page_no) AS next_page FROM base GROUP BY run_id, url),
+links AS (
+  SELECT b.run_id, b.page_no, b.next_link, t.next_page
+  FROM base b LEFT JOIN targets t ON t.run_id = b.run_id AND t.url = b.next_link
+),
+walk(run_id, page_no, hop, path) AS (
+  SELECT run_id, page_no, 0, [page_no] FROM links WHERE page_no = 0
+  UNION ALL
+  SELECT w.run_id, l.next_page, w.hop + 1, list_append(w.path, l.next_page)
+  FROM walk w JOIN links l ON l.run_id = w.run_id AND l.page_no = w.page_no
+  WHERE l.next_page IS NOT NULL AND NOT list_contains(w.path, l.next_page)
+),
+ends AS (
+  SELECT w.run_id, w.page_no, w.hop, l.next_link,
+         l.next_page IS NULL OR list_contains(w.path, l.next_page) AS stops
+  FROM walk w JOIN links l ON l.run_id = w.run_id AND l.page_no = w.page_no
+)
+SELECT run_id, page_no, CAST(hop AS INTEGER) AS hop, stops AS is_last,
+       stops AND next_link IS NOT NULL AS broken
+FROM ends"""
