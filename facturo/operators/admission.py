@@ -18,6 +18,7 @@ from facturo.functions.text import operation_type, purchase_order
 from facturo.operators import billing, lookups
 from facturo.operators.sequence import sequence_within
 from facturo.rules import Rules
+from facturo.session import checkpoint_root
 from facturo.sources.tables import Tables
 
 # Order of the validation rules in an invoice's message list.
@@ -77,9 +78,16 @@ class AdmissionBook:
 
         Repeat status belongs to the key, so grouping every admission row once
         serves both the invoices (non-repeat keys) and the per-upload counters
-        (all keys) from a single scan and aggregation of the sheet.
+        (all keys) from a single scan and aggregation of the sheet.  Validation,
+        the gate, headers, dimensions and payloads each keep different columns
+        of this grouping, which stops Spark from sharing one exchange among
+        them; the grouping (one row per invoice, far smaller than the sheet) is
+        therefore written once as a checkpoint and read by every branch, instead
+        of every branch scanning and grouping the sheet again.
         """
-        return billing.group_admissions(self.line_rows)
+        grouped = billing.group_admissions(self.line_rows)
+        checkpoint_root(grouped.sparkSession)
+        return grouped.checkpoint()
 
     @cached_property
     def groups(self) -> DataFrame:
