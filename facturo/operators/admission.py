@@ -24,6 +24,9 @@ from facturo.sources.tables import Tables
 # Order of the validation rules in an invoice's message list.
 RULE_ORDER = ("customer", "site", "authorization", "copay", "patient", "contract", "modality", "product")
 
+# Sheet rows per numbering bucket of invoice lines (each row gives at most three lines).
+LINE_BUCKET_ROWS = 4096
+
 # Line kinds in the order a sheet row expands into them.
 LINE_KINDS = ("service", "extra", "copay")
 
@@ -212,7 +215,8 @@ class AdmissionBook:
         ), lambda x: x.isNotNull())
         expanded = rows.select("upload_id", "group_code", "row_no", "modality",
                                qty.alias("original_quantity"), F.inline(generated))
-        numbered = sequence_within(expanded, ["upload_id", "group_code"], ["row_no", "kind_no"])
+        numbered = sequence_within(expanded, ["upload_id", "group_code"], ["row_no", "kind_no"],
+                                   bucket_rows=LINE_BUCKET_ROWS)
         return numbered.select(
             "upload_id", "group_code", ((F.col("seq") + 1) * 1000).cast("int").alias("line_no"), "row_no",
             "kind", "line_type", "item", "quantity", "unit_price", "original_quantity", "line_amount", "modality")

@@ -18,6 +18,20 @@ def test_hot_group_numbered_like_row_number(spark):
     assert got == {(r.grp, r.key): r.seq for r in want.collect()}
 
 
+def test_bucketed_numbering_matches_row_number(spark):
+    # Made-up rows: a hot group over many buckets, a null and negative leading
+    # values, and several rows sharing a leading value (told apart by kind).
+    rows = [("hot", n, k) for n in range(2000) for k in range(n % 3 + 1)]
+    rows += [(f"g{n % 5}", n * 37 - 400, 0) for n in range(120)]
+    rows += [("nulls", None, 1), ("nulls", None, 0), ("nulls", -3, 0), ("nulls", 9, 2), (None, 4, 0), (None, 2, 0)]
+    df = spark.createDataFrame(rows, "grp string, row_no int, kind int")
+    got = {(r.grp, r.row_no, r.kind): r.seq
+           for r in sequence_within(df, ["grp"], ["row_no", "kind"], bucket_rows=7).collect()}
+    want = df.withColumn("seq", F.row_number().over(Window.partitionBy("grp").orderBy("row_no", "kind")) - 1)
+    assert got == {(r.grp, r.row_no, r.kind): r.seq for r in want.collect()}
+    assert len(got) == len(rows)
+
+
 def test_batches_are_consecutive_and_full(spark, small_dir):
     batches = q.invoice_batches(spark, small_dir).collect()
     per_upload = {}
