@@ -33,6 +33,9 @@ from facturo.streaming import ingest as streams
 AUDIT_RUN_TS = dt.datetime(2026, 12, 31, 0, 0, 0)
 AUDIT_USER = "sync"
 
+# Sheet row numbers per numbering bucket when report rows are numbered per upload.
+ROW_BUCKET = 4096
+
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     apply_job_conf(spark)
@@ -582,4 +585,5 @@ def reconciliation_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the upload, the workbook's path and its row count.
     """
     rows = reconciliation_rows(spark, data_dir)
-    return write_report_workbooks(reconciliation_values(rows), run_folder(spark, "reconciliation") + "/workbooks")
+    return write_report_workbooks(reconciliation_values(rows), run_folder(spark, "reconciliation") + "/workbooks",
+                                  bucket_rows=ROW_BUCKET)

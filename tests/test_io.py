@@ -101,3 +101,33 @@ def test_report_workbooks_split_at_sheet_size(spark, scratch):
         assert decoded[0][1] == ["code", "n"]
         back += [cells[0] for _, cells, _ in decoded[1:]]
     assert back == [v[0] for _, _, v in rows]
+
+
+def test_report_workbooks_numbered_by_row_buckets(spark, scratch):
+    from facturo.sinks.workbooks import write_report_workbooks
+    from facturo.sources.workbooks import decode_workbook
+
+    # Made-up report: row numbers spread over several buckets of 4, with gaps.
+    rows = [("a", n, [f"a{n}"]) for n in (1, 2, 7, 8, 9, 13, 30, 31)]
+    report = spark.createDataFrame(rows, "upload_id string, row_no long, values array<string>")
+    written = sorted((r.path.rsplit("/", 1)[-1], r.rows) for r in
+                     write_report_workbooks(report, f"{scratch}/bucketed", header=("code",),
+                                            rows_per_sheet=3, bucket_rows=4).collect())
+    assert written == [("a-1.xlsx", 3), ("a-2.xlsx", 3), ("a-3.xlsx", 2)]
+    back = []
+    for name in ("a-1", "a-2", "a-3"):
+        with open(f"{scratch}/bucketed/{name}.xlsx", "rb") as f:
+            back += [cells[0] for _, cells, _ in decode_workbook(f.read())[1:]]
+    assert back == [v[0] for _, _, v in rows]
+
+
+def test_reconciliation_workbooks_hold_every_report_row(spark, small_dir):
+    from facturo import queries as q
+
+    counts = q.reconciliation_rows(spark, small_dir).groupBy("upload_id").count()
+    per_upload = {r.upload_id: r["count"] for r in counts.collect()}
+    written = q.reconciliation_workbooks(spark, small_dir).collect()
+    got = {}
+    for r in written:
+        got[r.upload_id] = got.get(r.upload_id, 0) + r.rows
+    assert got == per_upload
