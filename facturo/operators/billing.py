@@ -104,14 +104,16 @@ def group_admissions(rows: DataFrame) -> DataFrame:
 
     A single aggregation with partial (map-side) combining: the first line is
     the minimum of a struct led by ``row_no``; each checked field keeps its
-    distinct values and whether a null occurred, so conflicts need no second
-    pass over the rows.  Line-level lookup results (``modality_found``,
+    least and greatest value and whether a null occurred, which tells a
+    conflict with a fixed-size buffer however many rows an invoice has.
+    Line-level lookup results (``modality_found``,
     ``item_found``) are folded in when present.
     """
     first = F.min(F.struct(F.col("row_no"), *[F.col(c) for c in FIRST_ROW_FIELDS])).alias("_first")
     aggs = [first, F.count(F.lit(1)).alias("line_rows")]
     for field, column in CONFLICT_FIELDS:
-        aggs.append(F.collect_set(column).alias(f"_values_{field}"))
+        aggs.append(F.min(column).alias(f"_least_{field}"))
+        aggs.append(F.max(column).alias(f"_greatest_{field}"))
         aggs.append(F.max(F.col(column).isNull()).alias(f"_null_{field}"))
     for flag in ("modality_found", "item_found"):
         if flag in rows.columns:
@@ -123,30 +125,51 @@ def group_admissions(rows: DataFrame) -> DataFrame:
     lines_per_row = 1 + F.when(extra > 0, 1).otherwise(0) + F.when(copay > 0, 1).otherwise(0)
     aggs.append(F.sum(lines_per_row).alias("line_count"))
     grouped = rows.groupBy("upload_id", "group_code").agg(*aggs)
+    # Strings compare by code point, so two distinct values make least and
+    # greatest differ; a null beside any value is a conflict of its own.
     conflict_flags = [
-        ((F.size(f"_values_{field}") + F.when(F.col(f"_null_{field}"), 1).otherwise(0)) > 1).alias(f"conflict_{field}")
+        F.coalesce((F.col(f"_least_{field}") != F.col(f"_greatest_{field}"))
+                   | (F.col(f"_null_{field}") & F.col(f"_least_{field}").isNotNull()),
+                   F.lit(False)).alias(f"conflict_{field}")
         for field, _ in CONFLICT_FIELDS]
+    helpers = [f"_{part}_{field}" for field, _ in CONFLICT_FIELDS for part in ("least", "greatest")]
     return grouped.select(
         "*",
         F.col("_first.row_no").alias("first_row_no"),
         *[F.col(f"_first.{c}").alias(c) for c in FIRST_ROW_FIELDS],
         *conflict_flags,
-    )
+    ).drop(*helpers)
 
 
-def conflicts(groups: DataFrame) -> DataFrame:
-    """One row per (invoice, field) whose rows disagree; null counts as a value of its own."""
+def conflicts(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per (invoice, field) whose rows disagree; null counts as a value of its own.
+
+    ``groups`` come from ``group_admissions`` over ``rows``.  Only the
+    conflicting (invoice, field) pairs are expanded back into their distinct
+    values: the rows are cut to those pairs by a join, deduplicated by a
+    shuffle on (invoice, field, value), and only then gathered per pair.
+    """
     parts = []
     for field, column in CONFLICT_FIELDS:
         parts.append(groups.filter(F.col(f"conflict_{field}")).select(
             "upload_id", "group_code", F.lit(field).alias("field"),
-            F.array_sort(F.col(f"_values_{field}")).alias("values"),
             F.col(f"_null_{field}").alias("has_null"),
             F.col(column).alias("kept")))
-    out = parts[0]
+    flagged = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        flagged = flagged.unionByName(p)
+    cells = F.array(*[F.struct(F.lit(field).alias("field"), F.col(column).alias("value"))
+                      for field, column in CONFLICT_FIELDS])
+    values = (rows.select("upload_id", "group_code", F.inline(cells))
+              .filter(F.col("value").isNotNull())
+              .join(flagged.select("upload_id", "group_code", "field"), ["upload_id", "group_code", "field"], "left_semi")
+              .distinct()
+              .groupBy("upload_id", "group_code", "field")
+              .agg(F.array_sort(F.collect_list("value")).alias("values")))
+    out = flagged.join(values, ["upload_id", "group_code", "field"], "left")
+    return out.select("upload_id", "group_code", "field",
+                      F.coalesce(F.col("values"), F.array().cast("array<string>")).alias("values"),
+                      "has_null", "kept")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def admission_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose rows disagree on payer, site, patient, copay or authorization."""
-    return billing.conflicts(_admission(spark, data_dir).groups)
+    book = _admission(spark, data_dir)
+    return billing.conflicts(book.groups, book.invoice_rows)
 
 
 def billing_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
