@@ -189,3 +189,26 @@ def test_new_patient_twice_and_rejected_row(spark):
     assert keys == {2: ("CC1_C", "created"), 3: ("CC1_C", "repeated")}
     c = book.import_counts.first()
     assert (c.total, c.created, c.repeated, c.total_error, c.rejected, c.dropped) == (2, 1, 1, 2, 1, 0)
+
+
+def test_conflicts_count_null_beside_a_value_but_not_an_all_null_field(spark):
+    from facturo.operators import billing
+    cols = ["upload_id", "group_code", "row_no", "nit", "site_title", "patient_id", "admission_id", "regime",
+            "copay", "amount", "company_code", "id_type", "authorization", "extra_sessions"]
+
+    def row(group, n, nit, auth, site="S1"):
+        return ("U", group, n, nit, site, "P1", "AD1", "R", "0", "10", "C", "CC", auth, "0")
+
+    rows = spark.createDataFrame([
+        row("A", 1, "9", "X"), row("A", 2, None, "X"),           # payer: a value and a null
+        row("B", 3, "9", None), row("B", 4, "9", None),          # authorization null on every row
+        row("C", 5, "9", "X"), row("C", 6, "9", "X"),            # the same values repeated
+        row("D", 7, "b", "X"), row("D", 8, "a", "X"), row("D", 9, "b", "X"),
+    ], "upload_id string, group_code string, row_no long, " + ", ".join(f"{c} string" for c in cols[3:]))
+    groups = billing.group_admissions(rows)
+    flags = {r["group_code"]: (r["conflict_payer"], r["conflict_authorization"])
+             for r in groups.select("group_code", "conflict_payer", "conflict_authorization").collect()}
+    assert flags == {"A": (True, False), "B": (False, False), "C": (False, False), "D": (True, False)}
+    found = {(r["group_code"], r["field"]): (list(r["values"]), r["has_null"], r["kept"])
+             for r in billing.conflicts(groups, rows).collect()}
+    assert found == {("A", "payer"): (["9"], True, "9"), ("D", "payer"): (["a", "b"], False, "b")}
