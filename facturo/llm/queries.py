@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.llm.exact_search import best_scores
 from facturo.llm.language import fit_languages, identify_languages
 from facturo.llm.near_duplicates import near_duplicates
 from facturo.llm.packing import pack_batches
+from facturo.llm.pivot_search import nearest
 from facturo.llm.quality import fit_quality, score_quality, text_statistics
 from facturo.llm.tokens import token_checksums, token_counts, write_tokens
 from facturo.session import run_folder
@@ -62,3 +64,13 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in padded training batches of at most 65,536 tokens."""
     return pack_batches(token_counts(_table(spark, data_dir, "documents"), tokenizer_file()))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth one, found with a permutation index."""
+    return nearest(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("id") % 20 == 0, k=20)
+
+
+def best_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest integer scores among all vectors for every hundredth one."""
+    return best_scores(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("id") % 100 == 0, k=10)
