@@ -11,8 +11,11 @@ from facturo.llm.exact_search import best_scores
 from facturo.llm.language import fit_languages, identify_languages
 from facturo.llm.near_duplicates import near_duplicates
 from facturo.llm.packing import pack_batches
+from facturo.llm.personal_data import KINDS, find_personal_data, written
 from facturo.llm.pivot_search import nearest
 from facturo.llm.quality import fit_quality, score_quality, text_statistics
+from facturo.llm.repeated_lines import repeated_lines, without_lines
+from facturo.llm.subwords import sample_segmentations
 from facturo.llm.tokens import token_checksums, token_counts, write_tokens
 from facturo.session import run_folder
 
@@ -74,3 +77,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 highest integer scores among all vectors for every hundredth one."""
     return best_scores(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("id") % 100 == 0, k=10)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier place already has."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return documents.join(repeated_lines(documents), "doc_id").select(
+        "doc_id", "n_lines", F.size("repeated").cast("long").alias("n_deleted"), without_lines(F.col("text"), F.col("repeated")).alias("text"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of the fixed kinds, and all findings."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("findings", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *(count(kind) for kind in KINDS), F.sha2(written(fixed), 256).alias("base_sha256"),
+                        written(F.col("findings")).alias("spans"))
+
+
+def sampled_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled subword segmentations of every document."""
+    return sample_segmentations(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), k=2)

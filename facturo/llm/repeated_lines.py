@@ -24,36 +24,44 @@ from facturo.session import run_folder
 WORDS = 50
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
-def _line_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each row, a hash of the words of each of its lines and how many they are."""
+def _powers(n: int, of: np.uint64 = _STEP) -> np.ndarray:
+    return np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n, of, np.uint64))))
+
+
+def _windows(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Lines and windows of consecutive slices of a string column.
+
+    Yields the hash of every line's words, the number of lines of each row, and of every
+    window its row, first line (from 0 in the row) and fingerprint.
+    """
     for _, offsets, data in text_slices(column):
-        words, at, before = word_hashes(offsets, data)
+        found, at, _ = word_hashes(offsets, data)
         breaks = np.flatnonzero(data == 10)
-        first_break = np.searchsorted(breaks, offsets)
-        for row, (start, end) in enumerate(zip(before[:-1], before[1:], strict=True)):
-            own = np.searchsorted(at[start:end], breaks[first_break[row]:first_break[row + 1]])
-            limits = np.concatenate(([0], own, [end - start]))
-            count = np.diff(limits)
-            place = np.arange(end - start) - np.repeat(limits[:-1], count)
-            power = np.multiply.accumulate(np.full(int(count.max()) + 1, _STEP, np.uint64))
-            sums = np.append(np.uint64(0), np.cumsum(words[start:end] * power[place]))
-            yield mix64(sums[limits[1:]] - sums[limits[:-1]] + count.astype(np.uint64)), count
-
-
-def _fingerprints(lines: np.ndarray, count: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First line and fingerprint of every window of a document."""
-    total = np.append(0, np.cumsum(count))
-    end = np.searchsorted(total, total[:-1] + words)
-    start = np.flatnonzero((end <= len(lines)) & (count > 0))
-    found = np.zeros(len(start), np.uint64)
-    for k, (a, b) in enumerate(zip(start.tolist(), end[start].tolist(), strict=True)):
-        window = lines[a:b]
-        least = int(window.argmin())
-        around = (window * np.multiply.accumulate(np.full(b - a, _STEP, np.uint64))).sum(dtype=np.uint64)
-        found[k] = (np.atleast_1d(window[least]) + mix64(np.atleast_1d(around + np.uint64(least))))[0]
-    return start, found
+        count = np.diff(np.searchsorted(breaks, offsets)) + 1
+        row = np.repeat(np.arange(len(count)), count)
+        start = np.sort(np.concatenate((offsets[:-1], breaks + 1)))
+        before = np.append(np.searchsorted(at, start), len(found))  # words before each line, and in all
+        size = np.diff(before)
+        sums = np.append(np.uint64(0), np.cumsum(found * _powers(int(size.max()))[np.arange(len(found)) - np.repeat(before[:-1], size)]))
+        lines = mix64(sums[before[1:]] - sums[before[:-1]] + size.astype(np.uint64))
+
+        last = np.cumsum(count)
+        end = np.searchsorted(before, before[:-1] + words)
+        first = np.flatnonzero((end <= last[row]) & (size > 0))
+        end = end[first]
+        sums = np.append(np.uint64(0), np.cumsum(lines * _powers(len(lines))[:-1]))
+        around = (sums[end] - sums[first]) * _powers(len(lines), _BACK)[first]
+        least, place, open_, step = lines[first], np.zeros(len(first), np.uint64), np.flatnonzero(end > first + 1), 1
+        while len(open_):
+            line = lines[first[open_] + step]
+            lower = line < least[open_]
+            least[open_[lower]], place[open_[lower]] = line[lower], step
+            step += 1
+            open_ = open_[end[open_] > first[open_] + step]
+        yield lines, count, row[first], first - (last - count)[row[first]], least + mix64(around + place)
 
 
 def repeated_lines(documents: DataFrame, words: int = WORDS) -> DataFrame:
@@ -71,15 +79,16 @@ def repeated_lines(documents: DataFrame, words: int = WORDS) -> DataFrame:
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, starts, marks = [], [], []
             with np.errstate(over="ignore"):
-                for lines, count in _line_hashes(batch.column(1)):
-                    start, found = _fingerprints(lines, count, words)
-                    hashes.append(lines.view(np.int64))
-                    starts.append(start.astype(np.int32))
-                    marks.append(found.view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(hashes, pa.list_(pa.int64())), pa.array(starts, pa.list_(pa.int32())),
-                                   pa.array(marks, pa.list_(pa.int64()))], ["doc_id", "lines", "starts", "marks"])
+                parts = list(_windows(batch.column(1), words))
+            if parts:
+                rows = np.append(0, np.cumsum([len(p[1]) for p in parts]))
+                lines, count, row, start, marks = (np.concatenate(x) for x in zip(*parts, strict=True))
+                row = row + np.repeat(rows[:-1], [len(p[2]) for p in parts])
+                ends = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32))
+                yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)), pa.array(lines.view(np.int64))),
+                                       pa.ListArray.from_arrays(ends, pa.array(start.astype(np.int32))),
+                                       pa.ListArray.from_arrays(ends, pa.array(marks.view(np.int64)))], ["doc_id", "lines", "starts", "marks"])
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
      .mapInArrow(measure, "doc_id long, lines array<long>, starts array<int>, marks array<long>").write.parquet(f"{folder}/lines"))
