@@ -5,14 +5,16 @@ universe of shingles is therefore hashed into one segment more than the largest
 possible difference for documents of a size band: a pair above the threshold must
 agree on a whole segment.  Documents are indexed by what they hold in each segment.
 
-Some segments say little: those where a document has no shingle, or only shingles
-that many unrelated documents share.  They cost many comparisons, so they aren't
+Some segments say little: those where a document has one shingle or none, besides
+shingles that many unrelated documents share.  They cost many comparisons, so they aren't
 indexed; each segment left out is paid for by indexing one other segment together
 with its one-deletion neighbourhood, where a difference of one is still found.  The
 choice is driven by costs and never loses a pair (see ``_signatures``).
 
-Documents that meet under a signature are gathered around the smallest of them and
-compared exactly, in blocks of bounded size, by products of membership matrices.
+Where few documents meet under a signature, counts of their shingles by cells of the
+universe rule out most pairs that aren't similar.  Larger crowds are gathered around their
+smallest document, and members whose counts fit no other member leave.  What is left is compared exactly, in blocks of bounded size, by products
+of membership matrices.
 """
 
 from __future__ import annotations
@@ -38,6 +40,12 @@ SIGNATURES_PER_BUCKET = 400_000
 #: Shingles and documents of half a block; larger crowds are cut into more blocks.
 SHINGLES_PER_PART = 400_000
 DOCUMENTS_PER_PART = 1_000
+#: Documents under one signature up to which every pair is looked at on its own.
+FEW = 16
+#: Cells of the universe for which each document's shingles are counted.
+CELLS = 64
+#: Documents of a crowd up to which all of them are held against each other by their counts; larger crowds go on whole.
+CROWD = 20_000
 #: Signatures a task gathers before it hands them on.
 GATHERED = 2_000_000
 
@@ -56,7 +64,7 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 def _signatures(shingles: np.ndarray, band: int, segments: int, common: np.ndarray) -> np.ndarray:
     """Hashes that two sets which differ in fewer than ``segments`` shingles have one of in common.
 
-    Let both sets leave out segments (empty or widespread content), and e of these be
+    Let both sets leave out segments (those with little or widespread content), and e of these be
     equal in both.  If no indexed segment is equal, at most e - 1 segments differ by
     two or more.  Each set also indexes one-deletion neighbourhoods from the first
     segment on, until it has covered as many of its indexed segments as it left out,
@@ -72,7 +80,7 @@ def _signatures(shingles: np.ndarray, band: int, segments: int, common: np.ndarr
     content = np.zeros(segments, np.uint64)
     first = np.flatnonzero(np.diff(segment, prepend=-1))
     content[segment[first]] = np.add.reduceat(spread, first)
-    indexed = np.bincount(segment, telling, segments) > 0
+    indexed = np.bincount(segment, telling, segments) > 1
     place = np.arange(segments, dtype=np.uint64) * _LINE + np.uint64(band + 1) * _BAND
     left_out = segments - int(indexed.sum())
     if not left_out:
@@ -87,13 +95,14 @@ def _signatures(shingles: np.ndarray, band: int, segments: int, common: np.ndarr
 
 def _describe(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests = [], []
+        sizes, digests, cells = [], [], []
         for shingles in shingle_sets(batch.column(1), width):
             sizes.append(len(shingles))
             two = (shingles.sum(dtype=np.uint64), mix64(shingles).sum(dtype=np.uint64))
             digests.append(np.array(two, np.uint64).tobytes())
-        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
-                              ["doc_id", "n_shingles", "digest"])
+            cells.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=CELLS).astype(np.int32))
+        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(cells, pa.list_(pa.int32()))],
+                              ["doc_id", "n_shingles", "digest", "cells"])
 
 
 def _post(batches: Iterable[pa.RecordBatch], width: int, percent: int, bands: np.ndarray, common: np.ndarray,
@@ -147,7 +156,8 @@ def _post(batches: Iterable[pa.RecordBatch], width: int, percent: int, bands: np
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """Of one bucket: each document that shares a signature, with the smallest document that has it."""
+    """Of one bucket: pairs of documents that share a signature with few others, and for
+    larger ``crowd``s each document with the smallest one."""
     signatures, documents = [], []
     for s, d, o in zip(*(table.column(c).to_pylist() for c in ("signatures", "documents", "owner")), strict=True):
         signatures.append(np.frombuffer(s, np.uint32))
@@ -155,10 +165,29 @@ def _gather(table: pa.Table) -> pa.Table:
     signature, document = np.concatenate(signatures), np.concatenate(documents)
     order = np.lexsort((document, signature))
     signature, document = signature[order], document[order]
-    first = np.flatnonzero(np.concatenate(([True], signature[1:] != signature[:-1])))
-    hub = np.repeat(document[first], np.diff(np.append(first, len(signature))))
-    pairs = np.unique(np.stack((hub, document))[:, hub != document], axis=1)
-    return pa.table({"hub": pairs[0], "doc_id": pairs[1]})
+    new = np.append(True, (signature[1:] != signature[:-1]) | (document[1:] != document[:-1]))
+    signature, document = signature[new], document[new]
+    first = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+    size = np.diff(np.append(first, len(signature)))
+    crowd, hub = np.repeat(size > FEW, size), np.repeat(document[first], size)
+    pairs = [np.stack((hub, document, np.ones_like(hub)))[:, crowd & (hub != document)]]
+    for step in range(1, min(FEW, len(signature))):
+        met = np.flatnonzero((signature[step:] == signature[:-step]) & ~crowd[step:])
+        pairs.append(np.stack((document[met], document[met + step], np.zeros_like(met))))
+    found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.table({"hub": found[0], "doc_id": found[1], "crowd": found[2]})
+
+
+def _plausible(table: pa.Table, percent: int) -> pa.Table:
+    """The members of a crowd whose counts by cells allow them to be similar to another member."""
+    size, cells = table.column("n_shingles").to_numpy(), table.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, CELLS)
+    keep = np.full(len(size), len(size) > CROWD)
+    rows = max(1, 4_000_000 // (CELLS * len(size)))
+    for low in range(0, 0 if keep.any() else len(size), rows):
+        apart = np.abs(cells[low:low + rows, None] - cells[None]).sum(2)
+        near = apart * (100 + percent) <= (size[low:low + rows, None] + size[None]) * (100 - percent)
+        keep[low:low + rows] = near.sum(1) > 1
+    return table.select(["hub", "doc_id"]).filter(keep)
 
 
 def _compare(key: tuple, table: pa.Table, width: int, percent: int) -> pa.Table:
@@ -258,8 +287,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     spark = documents.sparkSession
     folder = run_folder(spark, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    (documents.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, digest binary")
-     .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set")).select("doc_id", "set.*")
+    (documents.mapInArrow(partial(_describe, width=width), "doc_id long, n_shingles long, digest binary, cells array<int>")
+     .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest", "cells")).alias("set")).select("doc_id", "set.*")
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     total, largest, shingles = sets.agg(F.count("*"), F.max("n_shingles"), F.sum("n_shingles")).first()
@@ -270,12 +299,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     met = (documents.mapInArrow(partial(_post, width=width, percent=percent, bands=bands, common=common, buckets=buckets),
                                 "bucket long, signatures binary, documents binary, owner binary")
-           .groupBy("bucket").applyInArrow(lambda key, table: _gather(table), "hub long, doc_id long").distinct())
-    named = sets.join(same, "digest").select("doc_id", "first", "copies", "n_shingles")
-    around = (met.join(named.select("doc_id", "first"), "doc_id")
-              .join(named.select(F.col("doc_id").alias("hub"), F.col("first").alias("centre")), "hub")
-              .select(F.explode(F.array("first", "centre")).alias("doc_id"), F.col("centre").alias("hub")).distinct())
-    around.join(named.drop("first"), "doc_id").write.parquet(f"{folder}/met")
+           .groupBy("bucket").applyInArrow(lambda key, table: _gather(table), "hub long, doc_id long, crowd long")
+           .groupBy("hub", "doc_id").agg(F.max("crowd").alias("crowd")))
+    met.write.parquet(f"{folder}/pairs")
+    met = spark.read.parquet(f"{folder}/pairs")
+    named = sets.join(same, "digest").select("doc_id", "first", "copies", "n_shingles", "cells")
+    centre = named.select(*(F.col(c).alias(f"hub_{c}") for c in named.columns)).withColumnRenamed("hub_doc_id", "hub")
+    # Two sets differ in at least as many shingles as their counts do.
+    apart = F.aggregate(F.zip_with("cells", "hub_cells", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    near = apart * (100 + percent) <= (F.col("n_shingles") + F.col("hub_n_shingles")) * (100 - percent)
+    pairs = (met.where("crowd = 0").join(named, "doc_id").join(centre, "hub").where(near)
+             .select(F.explode(F.array("first", "hub_first")).alias("doc_id"), F.col("hub_first").alias("hub")))
+    crowds = met.where("crowd = 1").select("hub", "doc_id")
+    crowds = (crowds.union(crowds.select("hub", "hub")).join(named, "doc_id").select("hub", F.col("first").alias("doc_id"), "n_shingles", "cells")
+              .dropDuplicates(["hub", "doc_id"]).groupBy("hub").applyInArrow(lambda key, table: _plausible(table, percent), "hub long, doc_id long"))
+    around = pairs.union(crowds.select("doc_id", "hub")).distinct()
+    around.join(named.drop("first", "cells"), "doc_id").write.parquet(f"{folder}/met")
     met = spark.read.parquet(f"{folder}/met")
 
     parts = F.greatest(F.sum("n_shingles") / SHINGLES_PER_PART, F.count("*") / DOCUMENTS_PER_PART)
@@ -283,7 +322,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     members = (met.join(crowd, "hub").groupBy("doc_id", "copies")
                .agg(F.collect_list(F.struct("hub", "parts", part.alias("part"))).alias("around")))
-    blocks = (members.join(documents, "doc_id")
+    # The members grow with the corpus, so they are never sent to every task.
+    blocks = (members.hint("merge").join(documents, "doc_id")
               .select("doc_id", "copies", "text", F.col("around.hub").alias("hubs"), F.explode("around").alias("at"))
               .select("doc_id", "copies", "text", "hubs", "at.*")
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

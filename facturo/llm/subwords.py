@@ -30,7 +30,7 @@ WORD_LENGTH = 48
 #: Exponent of a piece's frequency; lower values give more varied segmentations.
 SHARPNESS = 1.0
 #: Words whose segmentations a Python worker keeps for later texts.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 800_000
 TEXTS_PER_BATCH = 1_024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)

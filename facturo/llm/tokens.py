@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+import re
 import zlib
 
 import numpy as np
@@ -29,15 +30,22 @@ KEPT_WORDS = 2_000_000
 _DOCUMENTS_PER_BATCH = 4096
 
 
+def _uri(folder: str) -> str:
+    """A folder as a URI with an authority part, which may be empty; Hadoop also writes ``file:/folder``."""
+    return re.sub("^file:/+", "file:///", folder) if re.match("[a-z][a-z0-9+.-]*:/", folder) else Path(folder).absolute().as_uri()
+
+
 class WordEncoder:
     """Encodes texts word by word, asking the tokenizer for each distinct word once.
 
-    This gives the ids of the whole text for tokenizers that drop white space and never
-    join across it.
+    This gives the ids of the whole text for tokenizers that drop white space, never join
+    across it, and split letters from punctuation.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self._forget()
 
     def _forget(self) -> None:
@@ -63,8 +71,10 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
         """(ids, end of each row's ids) for consecutive slices of a string column; null counts as empty."""
         for _, offsets, data in text_slices(column, 1 << 22):
+            raw = data.tobytes()
             with np.errstate(over="ignore"):
-                hashes, starts, before = word_hashes(offsets, data, cased=True)
+                # Case tells special tokens apart from text, and they hold "<|".
+                hashes, starts, before = word_hashes(offsets, data, cased=not self.lowers or b"<|" in raw, stops=True)
             distinct, example, which = np.unique(hashes, return_index=True, return_inverse=True)
             at = np.searchsorted(self.known, distinct)
             new = np.ones(len(distinct), bool)
@@ -77,7 +87,6 @@ class WordEncoder:
                 rows = np.append(offsets, len(data))
                 begin = starts[example[new]]
                 end = np.minimum(limits[example[new] + 1], rows[np.searchsorted(offsets, begin, side="right")])
-                raw = data.tobytes()
                 self._learn(distinct[new], [raw[a:b].decode().rstrip(" \t\n\v\f\r") for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
                 at = np.searchsorted(self.known, distinct)
             count, first = self.count[at][which], self.first[at][which]
@@ -121,12 +130,13 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
     text = Path(tokenizer).read_text(encoding="utf-8")
     kind = "<u2" if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     definition = documents.sparkSession.sparkContext.broadcast(text)
-    store, path = fs.FileSystem.from_uri(folder if "://" in folder else Path(folder).absolute().as_uri())
+    uri = _uri(folder)
+    store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = worker_encoder(definition.value), TaskContext.get()
-        place, _ = fs.FileSystem.from_uri(folder if "://" in folder else Path(folder).absolute().as_uri())
+        place, _ = fs.FileSystem.from_uri(uri)
         shard = f"{path}/{task.partitionId():07d}"
         parts = {end: f"{shard}.{end}.{task.taskAttemptId()}" for end in ("ids", "ends", "docs")}
         files = {end: place.open_output_stream(name) for end, name in parts.items()}
@@ -150,7 +160,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
 
 
 def _read(spark: SparkSession, folder: str, schema: str, value: Callable[[np.ndarray], object], name: str, kind: pa.DataType) -> DataFrame:
-    store_uri = folder if "://" in folder else Path(folder).absolute().as_uri()
+    store_uri = _uri(folder)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = spark.read.parquet(f"{folder}/shards").withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 

@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 21
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_STOPS, _LETTERS = np.zeros(256, bool), np.zeros(256, bool)
+_STOPS[[44, 46]], _LETTERS[65:91], _LETTERS[97:123] = True, True, True
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_CODES[_SPACES] = 0
 _FOLDED_CODES = _BYTE_CODES.copy()
@@ -50,13 +52,20 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         first = last
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray, cased: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and start byte of every word of a slice, and the number of words before each of its rows (and in all)."""
+def word_hashes(offsets: np.ndarray, data: np.ndarray, cased: bool = False, stops: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and start byte of every word of a slice, and the number of words before each of its rows (and in all).
+
+    With ``stops``, a full stop or comma that ends a word after an ASCII letter is a word of its own.
+    """
     in_word = ~_SPACES[data]
     starts = in_word.copy()
     starts[1:] &= ~in_word[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     starts[edges] = in_word[edges]
+    if stops:
+        last = np.append(~in_word[1:], True)
+        last[offsets[1:][offsets[1:] > 0] - 1] = True
+        starts[1:] |= last[1:] & _STOPS[data[1:]] & _LETTERS[data[:-1]]
     at = np.flatnonzero(starts)
     before = np.searchsorted(at, offsets)
     if not len(at):

@@ -68,6 +68,7 @@ def test_all_links_are_found(documents, rows, width, percent):
 def test_widespread_shingles_and_small_blocks_lose_nothing(documents, rows, monkeypatch):
     monkeypatch.setattr(nd, "WIDESPREAD", 2)
     monkeypatch.setattr(nd, "DOCUMENTS_PER_PART", 3)
+    monkeypatch.setattr(nd, "FEW", 2)
     assert result(nd.near_duplicates(documents(rows), 4, 85)) == brute_force(rows, 4, 85)
 
 
