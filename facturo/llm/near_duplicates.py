@@ -5,16 +5,16 @@ universe of shingles is therefore hashed into one segment more than the largest
 possible difference for documents of a size band: a pair above the threshold must
 agree on a whole segment.  Documents are indexed by what they hold in each segment.
 
-Some segments say little: those where a document has one shingle or none, besides
-shingles that many unrelated documents share.  They cost many comparisons, so they aren't
+Some segments say little: those where a document has no shingle besides
+those that many unrelated documents share.  They cost many comparisons, so they aren't
 indexed; each segment left out is paid for by indexing one other segment together
 with its one-deletion neighbourhood, where a difference of one is still found.  The
 choice is driven by costs and never loses a pair (see ``_signatures``).
 
 Where few documents meet under a signature, counts of their shingles by cells of the
 universe rule out most pairs that aren't similar.  Larger crowds are gathered around their
-smallest document, and members whose counts fit no other member leave.  What is left is compared exactly, in blocks of bounded size, by products
-of membership matrices.
+smallest document, and members whose counts fit no other member leave.  What is left is
+compared exactly, in blocks of bounded size, by products of membership matrices.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from facturo.session import run_folder
 #: Documents whose shingles tell which ones are widespread; this steers costs only, never which pairs are found.
 COST_SAMPLE = 4000
 #: A shingle is widespread if this many unrelated documents of the cost sample have it.
-WIDESPREAD = 12
+WIDESPREAD = 3
 #: Signatures that one task sorts at a time.
 SIGNATURES_PER_BUCKET = 400_000
 #: Shingles and documents of half a block; larger crowds are cut into more blocks.
@@ -64,7 +64,7 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
 def _signatures(shingles: np.ndarray, band: int, segments: int, common: np.ndarray) -> np.ndarray:
     """Hashes that two sets which differ in fewer than ``segments`` shingles have one of in common.
 
-    Let both sets leave out segments (those with little or widespread content), and e of these be
+    Let both sets leave out segments (those without telling content), and e of these be
     equal in both.  If no indexed segment is equal, at most e - 1 segments differ by
     two or more.  Each set also indexes one-deletion neighbourhoods from the first
     segment on, until it has covered as many of its indexed segments as it left out,
@@ -76,11 +76,14 @@ def _signatures(shingles: np.ndarray, band: int, segments: int, common: np.ndarr
     spread = mix64(shingles ^ _LINE)
     segment = ((spread >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(segment, kind="stable")
-    segment, spread, telling = segment[order], spread[order], ~np.isin(shingles[order], common)
+    telling = np.ones(len(shingles), bool)
+    if len(common):
+        telling = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    segment, spread, telling = segment[order], spread[order], telling[order]
     content = np.zeros(segments, np.uint64)
     first = np.flatnonzero(np.diff(segment, prepend=-1))
     content[segment[first]] = np.add.reduceat(spread, first)
-    indexed = np.bincount(segment, telling, segments) > 1
+    indexed = np.bincount(segment, telling, segments) > 0
     place = np.arange(segments, dtype=np.uint64) * _LINE + np.uint64(band + 1) * _BAND
     left_out = segments - int(indexed.sum())
     if not left_out:
