@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number cell: optional minus, digits, optionally a dot and digits.  Thousands
-# separators, spaces and words are not numbers.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# separators, spaces, line breaks and words are not numbers.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def cell_sql(i: int, cells: str = "cells") -> str:
@@ -57,8 +57,8 @@ def as_number(c: Column) -> Column:
 
 
 def as_amount(c: Column) -> Column:
-    """The cell read as a decimal(18,2) amount, or null when it is not a number."""
-    return F.when(is_number(c), c.try_cast("decimal(18,2)"))
+    """The cell read as an exact decimal with room for ten decimals, so that sums round once; null when it is not a number."""
+    return F.when(is_number(c), c.try_cast("decimal(30,10)"))
 
 
 def truncated(c: Column) -> Column:
@@ -85,10 +85,10 @@ def strict_date(c: Column, fmt: str, pattern: str) -> Column:
 def day_of(c: Column) -> Column:
     """A calendar day written ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``dd/MM/yyyy``; else null."""
     return F.coalesce(
-        F.when(F.coalesce(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.lit(False)),
+        F.when(F.coalesce(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.lit(False)),
                F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))),
-        strict_date(c, "yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
-        strict_date(c, "dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$"),
+        strict_date(c, "yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}\z"),
+        strict_date(c, "dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}\z"),
     )
 
 

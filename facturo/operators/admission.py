@@ -102,7 +102,7 @@ class AdmissionBook:
         """Every admission key with customer, contract, site and patient resolved."""
         g = lookups.resolve_customer(self.all_groups, self.t.erp_customers, F.col("nit"), F.col("regime"))
         contracts = lookups.active_contracts(self.t.erp_contracts, self.rules).select(
-            F.col("id_cliente").alias("_contract_customer"), F.col("name").alias("_contract"))
+            F.col("id_cliente").alias("_contract_customer"), F.col("name").alias("_contract"), F.col("id_contrato").alias("contract_number"))
         g = (g.withColumnRenamed("found", "customer_found")
               .withColumn("_contract_customer", F.when(F.col("customer_found"), F.col("customer")))
               .join(contracts, "_contract_customer", "left"))
@@ -194,7 +194,7 @@ class AdmissionBook:
                                    as_number(F.col("amount")).alias("_header_amount"))
         rows = self.invoice_rows.join(inv, ["upload_id", "group_code"])
         qty = as_number(F.col("quantity"))
-        is_pkg = F.col("item") == F.lit(r.package_item)
+        is_pkg = F.col("is_package")
         unit_price = (F.when(is_pkg, F.lit(0.0))
                       .when(F.col("has_contract"), F.lit(0.0))
                       .otherwise(F.when(qty != 0, F.col("_header_amount") / qty)))
@@ -228,7 +228,7 @@ class AdmissionBook:
         return (self.resolved.join(period, "upload_id", "left").select(
             "upload_id", "group_code", F.lit(r.document_type).alias("document_type"),
             F.lit(r.invoice_class).alias("invoice_class"), "posting_date", "period_start", "period_end",
-            as_amount(F.col("amount")).alias("value"), "company_code", "admission_id", "customer",
+            as_amount(F.col("amount")).try_cast("decimal(18,2)").alias("value"), "company_code", "admission_id", "customer",
             F.col("customer").alias("tax_number"), F.col("site_code").alias("responsibility_center"),
             F.lit(r.billing_point).alias("billing_point"), F.lit(r.contact).alias("contact"),
             operation_type(F.col("copay"), False, r).alias("operation_type"),

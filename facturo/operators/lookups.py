@@ -61,13 +61,13 @@ def resolve_customer(df: DataFrame, customers: DataFrame, nit: Column, regime: C
 def active_contracts(contracts: DataFrame, rules: Rules) -> DataFrame:
     """One active contract per customer (``id_cliente``): latest modified, then lowest name."""
     active = contracts.filter(match_key(F.col("estado_contrato")) == F.lit(rules.active_contract_status))
-    return first_per_key(active.select("id_cliente", "name", "modified", "item_code"), ["id_cliente"],
+    return first_per_key(active.select("id_cliente", "id_contrato", "name", "modified", "item_code"), ["id_cliente"],
                          [F.col("modified").desc(), F.col("name").asc()])
 
 
 def any_contract(contracts: DataFrame) -> DataFrame:
     """One contract per customer of any status: latest modified, then lowest name."""
-    return first_per_key(contracts.select("id_cliente", "name", "modified", "item_code"), ["id_cliente"],
+    return first_per_key(contracts.select("id_cliente", "id_contrato", "name", "modified", "item_code"), ["id_cliente"],
                          [F.col("modified").desc(), F.col("name").asc()])
 
 

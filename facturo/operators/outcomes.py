@@ -50,7 +50,7 @@ def acknowledgement_match(history: DataFrame, tokens: DataFrame | None = None) -
            .withColumn("batch_flagged", F.coalesce("_tokens", F.lit(0)) != F.col("_members"))
            .join(tokens.withColumnRenamed("pos", "batch_pos"), BATCH_KEY + ["batch_pos"], "left"))
     token = F.when(~F.col("batch_flagged"), F.col("token"))
-    is_code = F.coalesce(token.rlike(r"^[0-9]+$"), F.lit(False))
+    is_code = F.coalesce(token.rlike(r"^[0-9]+\z"), F.lit(False))
     return out.select(
         *BATCH_KEY, "batch_pos", "group_code", token.alias("token"),
         F.when(is_code, token).alias("document_code"), is_code.alias("is_complete"),
@@ -155,7 +155,8 @@ def sync_counts(pending: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def registry_sync_state(registry: DataFrame, dimensions: DataFrame, rules: Rules) -> DataFrame:
     """Patients after a sync: a patient is synced when it was created (or already existed)
-    and its dimension is synced; a failed patient leaves its dimension untouched."""
+    and its dimension is synced, and stays synced once it is stored so; a failed patient
+    leaves its dimension untouched."""
     outcomes = create_outcomes(registry, dimensions, rules)
     pat = outcomes.filter(F.col("source") == "patient").select(F.col("key").alias("group_code"),
                                                                 F.col("outcome").alias("patient_outcome"))
@@ -168,7 +169,7 @@ def registry_sync_state(registry: DataFrame, dimensions: DataFrame, rules: Rules
     dimension_ok = F.coalesce(F.col("dimension_synced"), F.lit(False)) | F.col("dimension_outcome").isin("Created", "Repeated")
     return out.select("group_code", "dimension", "patient_outcome",
                       F.when(patient_ok, F.col("dimension_outcome")).alias("dimension_outcome"),
-                      F.coalesce(patient_ok & dimension_ok, F.lit(False)).alias("is_sync"))
+                      (F.coalesce("is_sync", F.lit(False)) | F.coalesce(patient_ok & dimension_ok, F.lit(False))).alias("is_sync"))
 
 
 def journal_outcomes(entries: DataFrame, dimensions: DataFrame, replies: DataFrame, rules: Rules) -> DataFrame:

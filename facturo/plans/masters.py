@@ -51,16 +51,17 @@ def run_master_sync(tables: Tables, out_dir: str, run_ts: dt.datetime, user: str
     book = MasterBook(known, rules)
     new_rows = book.new_master_rows.cache()
     try:
+        # Counted before anything is appended: appended rows count as known.
+        snapshot = book.contract_snapshot(allow_empty=allow_empty_contracts)
+        paths["contracts"] = write_snapshot(snapshot, paths["contracts"])
+        book.sync_counts(snapshot).withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")) \
+            .write.mode("append").parquet(paths["sync_counts"])
         for master, name in (("customer", "customers"), ("item", "items"), ("site", "sites")):
             rows = new_rows.filter(F.col("master") == master)
             if master == "site":
                 rows = rows.withColumn("list_name", F.lit("site"))
             append_with_audit(rows, paths[name], run_ts, user)
         append_with_audit(book.new_feed_patients, paths["patients"], run_ts, user)
-        snapshot = book.contract_snapshot(allow_empty=allow_empty_contracts)
-        paths["contracts"] = write_snapshot(snapshot, paths["contracts"])
-        book.sync_counts(snapshot).withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")) \
-            .write.mode("append").parquet(paths["sync_counts"])
         book.runs.filter("failed").withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")) \
             .write.mode("append").parquet(paths["failed_runs"])
     finally:

@@ -6,14 +6,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturo.operators import outcomes, payloads
 from facturo.operators.admission import AdmissionBook
 from facturo.rules import Rules
+from facturo.session import run_folder
 from facturo.sinks.deliver import deliver
-from facturo.sinks.tables import replace_partitions, write_snapshot
+from facturo.sinks.tables import read_partitions, replace_partitions, table_exists, write_snapshot
 from facturo.sources.tables import Tables
 
 
@@ -31,7 +32,8 @@ def post_invoices(tables: Tables, out_dir: str, transport: Callable[[str], str],
     """Send the invoices of sendable admission uploads in batches and log each invoice's acknowledgement.
 
     1. The outbox holds one SOAP request per batch (replaced per upload on a rerun).
-    2. Delivery sends the outbox ``parallelism`` requests at a time; responses
+       Invoices that the log already shows as accepted are left out.
+    2. Delivery sends this run's requests ``parallelism`` requests at a time; responses
        and transport errors are written once.
     3. Each batch's reply is split into tokens and matched to its own members by
        position; a batch whose token count is wrong completes none of them.
@@ -42,14 +44,22 @@ def post_invoices(tables: Tables, out_dir: str, transport: Callable[[str], str],
     root = out_dir.rstrip("/")
     paths = {n: f"{root}/{n}" for n in ("outbox", "responses", "invoice_log")}
     to_send = book.resolved.join(book.gate.filter("may_send").select("upload_id"), "upload_id", "left_semi")
+    processed = tables.uploads.select("upload_id")
     batches = book.batches(size)
+    if table_exists(tables.spark, paths["invoice_log"]):
+        accepted = tables.spark.read.parquet(paths["invoice_log"]).filter("is_complete").select("upload_id", "group_code")
+        place = F.row_number().over(Window.partitionBy("upload_id", "batch_no").orderBy("pos")) - 1
+        batches = batches.join(accepted, ["upload_id", "group_code"], "left_anti").withColumn("pos", place)
+    # The log grows at the end of this run, so the batches are fixed before it.
+    batches.write.parquet(members_path := f"{run_folder(tables.spark, 'posting')}/batches")
+    batches = tables.spark.read.parquet(members_path)
     envelopes = payloads.batch_envelopes(
         payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, r),
         batches, payloads.INVOICE_OPERATION, "group_code")
     outbox = envelopes.select(F.concat_ws(":", "upload_id", F.col("batch_no").cast("string")).alias("request_id"),
                               "upload_id", "batch_no", F.col("envelope").alias("body"))
-    replace_partitions(outbox, paths["outbox"], ["upload_id"])
-    stored = tables.spark.read.parquet(paths["outbox"])
+    replace_partitions(outbox, paths["outbox"], ["upload_id"], processed)
+    stored = read_partitions(tables.spark, paths["outbox"]).join(batches.select("upload_id", "batch_no").distinct(), ["upload_id", "batch_no"], "left_semi")
     deliver(stored, transport, parallelism).write.mode("append").parquet(paths["responses"])
     replies = (tables.spark.read.parquet(paths["responses"])
                .join(stored.select("request_id", "upload_id", "batch_no"), "request_id")

@@ -232,8 +232,8 @@ def consolidated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON request of each payer invoice with its sales line and patient annex."""
     book = _consolidated(spark, data_dir)
     periods = billing_period(book.t.uploads, book.rules)
-    return payloads.consolidated_payloads(book.invoices, book.sales_line, book.annex, book.dimensions,
-                                          book.t.uploads, periods, book.rules)
+    return payloads.consolidated_payloads(book.invoices, book.header_fields, book.sales_line, book.annex,
+                                          book.dimensions, periods, book.rules)
 
 
 def operation_type(spark: SparkSession, data_dir: str) -> DataFrame:

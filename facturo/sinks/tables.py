@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from facturo.session import run_folder
 
 
 def with_audit(df: DataFrame, run_ts: dt.datetime, user: str) -> DataFrame:
@@ -31,8 +34,10 @@ def append_with_audit(df: DataFrame, path: str, run_ts: dt.datetime, user: str)
         return 0
     audited = with_audit(df, run_ts, user).cache()
     try:
+        # Counted first: the append refreshes cached rows that were compared with this table.
+        rows = audited.count()
         audited.write.mode("append").parquet(path)
-        return audited.count()
+        return rows
     finally:
         audited.unpersist()
 
@@ -51,16 +56,35 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], processed: DataFrame | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
     This makes a rerun of an upload replace its own earlier output and leave
-    every other upload untouched.
+    every other upload untouched.  ``processed`` lists all uploads of the run: one
+    that has stored rows but no new ones gets a single row marked ``withdrawn`` in
+    their place.  ``read_partitions`` leaves such rows out.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    if processed is not None:
+        if table_exists(spark, path):
+            emptied = f"{run_folder(spark, 'emptied')}/partitions"
+            schema = T.StructType([*df.schema.fields, T.StructField("withdrawn", T.BooleanType())])
+            (spark.read.schema(schema).parquet(path).filter(~F.col("withdrawn")).select(*partition_cols).distinct()
+             .join(processed, partition_cols, "left_semi").join(df.select(*partition_cols).distinct(), partition_cols, "left_anti")
+             .write.parquet(emptied))
+            df = df.withColumn("withdrawn", F.lit(False)).unionByName(
+                spark.read.parquet(emptied).withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
+        else:
+            df = df.withColumn("withdrawn", F.lit(False))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
+def read_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that ``replace_partitions`` wrote for processed uploads."""
+    return spark.read.parquet(path).filter(~F.col("withdrawn")).drop("withdrawn")
+
+
 def merge_new_rows(df: DataFrame, path: str, key: list[str], schema_df: DataFrame | None = None,
                    batch_col: str = "import_batch") -> int:
     """Append the rows of ``df`` whose ``key`` the stored table does not hold yet.

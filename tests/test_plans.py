@@ -12,6 +12,7 @@ from facturo.plans.consolidated import run_consolidated_invoicing
 from facturo.plans.consumption import run_consumption_import
 from facturo.plans.masters import run_master_sync
 from facturo.plans.patients import run_patient_import
+from facturo.sinks.tables import read_partitions
 from facturo.sources.tables import Tables
 
 RUN_TS = dt.datetime(2026, 12, 31)
@@ -66,3 +67,21 @@ def test_master_sync_twice_inserts_nothing(spark, small_dir, scratch):
     assert sizes == again
     counts = spark.read.parquet(paths["sync_counts"]).groupBy("feed").agg(F.min("inserted").alias("m")).collect()
     assert all(r.m == 0 for r in counts if r.feed != "contracts")
+
+
+def test_an_upload_that_becomes_invalid_has_no_request_left(spark, small_dir, scratch):
+    tables = Tables(spark, small_dir)
+    no_customers = tables.replacing(erp_customers=tables.erp_customers.limit(0))
+    paths = run_admission_invoicing(tables, scratch)
+    assert read_partitions(spark, paths["outbox"]).count() > 0
+    run_admission_invoicing(no_customers, scratch)
+    assert read_partitions(spark, paths["outbox"]).count() == 0
+
+
+def test_master_sync_counts_what_a_later_run_adds(spark, small_dir, scratch):
+    tables = Tables(spark, small_dir)
+    run_master_sync(tables.replacing(feed_pages=tables.feed_pages.filter("feed <> 'patients'")), scratch, RUN_TS, "sync")
+    paths = run_master_sync(tables, scratch, RUN_TS + dt.timedelta(days=1), "sync")
+    stored = spark.read.parquet(paths["patients"]).count()
+    counted = spark.read.parquet(paths["sync_counts"]).filter("feed = 'patients'").agg(F.max("inserted")).first()[0]
+    assert stored == counted > 0

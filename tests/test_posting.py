@@ -61,3 +61,16 @@ def test_transport_failure_completes_nothing(spark, small_dir, scratch):
     log = spark.read.parquet(paths["invoice_log"])
     assert log.filter("is_complete").count() == 0
     assert log.filter(F.col("error").startswith("ConnectionError")).count() == log.count()
+
+
+def test_accepted_invoices_are_sent_once(spark, small_dir, scratch):
+    tables = Tables(spark, small_dir)
+    uploads = [r.upload_id for r in q.invoice_batches(spark, small_dir).select("upload_id").distinct().orderBy("upload_id").collect()]
+    first = tables.replacing(uploads=tables.uploads.filter(F.col("upload_id") == uploads[0]))
+    paths = post_invoices(first, scratch, stand_in_erp(), parallelism=2, run_ts=RUN)
+    sent = spark.read.parquet(paths["responses"]).count()
+    post_invoices(tables, scratch, stand_in_erp(), parallelism=2, run_ts=RUN + dt.timedelta(days=1))
+    post_invoices(tables, scratch, stand_in_erp(), parallelism=2, run_ts=RUN + dt.timedelta(days=2))
+    log = spark.read.parquet(paths["invoice_log"])
+    assert 0 < sent <= spark.read.parquet(paths["responses"]).count() == q.invoice_batches(spark, small_dir).select("upload_id", "batch_no").distinct().count()
+    assert log.count() == log.select("upload_id", "group_code").distinct().count() == q.invoice_batches(spark, small_dir).count()
