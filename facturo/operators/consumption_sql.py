@@ -36,7 +36,7 @@ _DATE = ("COALESCE("
 JOURNAL_ENTRIES_SQL = f"""WITH {_DISPATCHED}
 SELECT upload_id, row_no, 'INVENTARIO' AS template, 'INVCNS-' || site_code AS batch, {_DATE} AS posting_date,
   'Negative Adjmt.' AS entry_type, COALESCE(cells[9], '') AS item_no, site_code AS location,
-  'SF' || site_code AS bin, CAST(trunc({_QTY}) AS BIGINT) AS quantity, '900532504' AS dim1, 'NCIF' AS dim2,
+  'SF' || site_code AS bin, CAST(trunc({_QTY}) AS BIGINT) AS quantity, '' AS dim1, 'NCIF' AS dim2,
   site_code AS dim3, COALESCE(cells[4], '') || COALESCE(cells[5], '') AS dim4, '' AS dim5, '' AS lot_no,
   'NACIONAL' AS posting_group
 FROM sited"""

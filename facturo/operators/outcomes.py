@@ -3,7 +3,7 @@ invoices, confirmations, create replies and journal replies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.replies import (
@@ -85,16 +85,20 @@ def pending_confirmations(state: DataFrame) -> DataFrame:
             .select(*INVOICE_KEY, "document_code", F.col("document_code").alias("request_no")))
 
 
+def confirmation_codes(reply: Column) -> list[Column]:
+    """``confirmed``, ``document_confirm`` and ``confirm_dian`` as one confirmation reply states them."""
+    value = json_string_field(reply, "value")
+    confirmed = json_object_without_error(reply) & F.coalesce(value != "", F.lit(False))
+    return [confirmed.alias("confirmed"),
+            F.when(confirmed, F.substring_index(value, ";", 1)).alias("document_confirm"),
+            F.when(confirmed & value.contains(";"), F.get(F.split(value, ";", -1), 1)).alias("confirm_dian")]
+
+
 def confirmation_outcomes(history: DataFrame) -> DataFrame:
     """Each recorded confirmation reply read into the confirmation and tax-authority codes."""
     replies = (history.filter(F.col("confirm_response").isNotNull())
                .groupBy(*INVOICE_KEY, "modified").agg(F.max("confirm_response").alias("reply")))
-    value = json_string_field(F.col("reply"), "value")
-    confirmed = json_object_without_error(F.col("reply")) & F.coalesce(value != "", F.lit(False))
-    return replies.select(
-        *INVOICE_KEY, "modified", confirmed.alias("confirmed"),
-        F.when(confirmed, F.substring_index(value, ";", 1)).alias("document_confirm"),
-        F.when(confirmed & value.contains(";"), F.get(F.split(value, ";", -1), 1)).alias("confirm_dian"))
+    return replies.select(*INVOICE_KEY, "modified", *confirmation_codes(F.col("reply")))
 
 
 def send_counts(state: DataFrame) -> DataFrame:
@@ -173,34 +177,34 @@ def registry_sync_state(registry: DataFrame, dimensions: DataFrame, rules: Rules
 
 
 def journal_outcomes(entries: DataFrame, dimensions: DataFrame, replies: DataFrame, rules: Rules) -> DataFrame:
-    """Each journal entry classified as synced, sync error or connection error.
+    """Each journal entry as synced, sync_error, connection_error or not_sent, from its recorded replies.
 
-    ``entries`` carry ``consumption_id`` and ``dimension_code``; ``replies``
-    carry ``consumption_id``, the raw ``response`` and a transport ``error``.
-    An entry whose patient dimension is not synced is not sent (sync error);
-    a known success reply means synced; any other XML reply is a sync error; a
-    transport failure or a reply that is not XML is a connection error.
+    ``entries`` carry ``upload_id``, ``row_no`` and ``dimension_code``.  An entry is
+    synced once any of its replies says so; otherwise its latest reply decides: a
+    well-formed one is a sync error, anything else a connection error.  An entry without
+    a reply wasn't sent, which is a sync error if its patient dimension failed to sync.
     """
-    synced_dims = dimensions.filter(F.coalesce("is_sync", F.lit(False))).select(
-        F.col("code").alias("dimension_code")).withColumn("_dim_ok", F.lit(True))
-    text = soap_return_value(F.col("response"))
-    well_formed = xml_well_formed(F.col("response"))
-    out = (entries.join(synced_dims, "dimension_code", "left").join(replies, "consumption_id", "left"))
-    status = (F.when(~F.coalesce("_dim_ok", F.lit(False)), F.lit("sync_error"))
-              .when(F.col("error").isNotNull(), F.lit("connection_error"))
-              .when(text.isin(*rules.journal_ok_replies), F.lit("synced"))
-              .when(well_formed, F.lit("sync_error"))
+    status = (F.when(F.col("error").isNotNull(), F.lit("connection_error"))
+              .when(soap_return_value(F.col("response")).isin(*rules.journal_ok_replies), F.lit("synced"))
+              .when(xml_well_formed(F.col("response")), F.lit("sync_error"))
               .otherwise(F.lit("connection_error")))
-    return out.select("consumption_id", "upload_id", "row_no", "dimension_code", status.alias("status"),
-                      F.col("response"), F.col("error"))
+    latest = (replies.select("upload_id", "row_no", "sent_at", "response", "error", status.alias("_status"))
+              .groupBy("upload_id", "row_no")
+              .agg(F.max(F.struct(F.col("_status") == "synced", "sent_at", "_status", "response", "error")).alias("_r")))
+    held = dimensions.filter(~F.coalesce("is_sync", F.lit(False))).select(
+        F.col("code").alias("dimension_code"), F.lit("sync_error").alias("_held")).distinct()
+    return (entries.join(latest, ["upload_id", "row_no"], "left").join(held, "dimension_code", "left")
+            .select("upload_id", "row_no", "dimension_code",
+                    F.coalesce("_r._status", "_held", F.lit("not_sent")).alias("outcome"),
+                    F.col("_r.response").alias("response"), F.col("_r.error").alias("error")))
 
 
 def journal_sync_counts(counts: DataFrame, classified: DataFrame) -> DataFrame:
     """Per dispensing upload counters after sending: synced, sync errors, connection errors, any error."""
     sent = classified.groupBy("upload_id").agg(
-        F.count_if(F.col("status") == "synced").alias("_synced"),
-        F.count_if(F.col("status") == "sync_error").alias("_sync_error"),
-        F.count_if(F.col("status") == "connection_error").alias("_connection_error"))
+        F.count_if(F.col("outcome") == "synced").alias("_synced"),
+        F.count_if(F.col("outcome") == "sync_error").alias("_sync_error"),
+        F.count_if(F.col("outcome") == "connection_error").alias("_connection_error"))
     out = counts.drop("synced", "sync_error", "connection_error", "had_error").join(sent, "upload_id", "left")
     z = F.lit(0).cast("bigint")
     return out.select(

@@ -13,17 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.operators import billing, lookups, outcomes, payloads
+from facturo.operators import billing, lookups, outcomes, payloads, writeback
 from facturo.operators.admission import AdmissionBook, billing_period
 from facturo.operators.consolidated import ConsolidatedBook
-from facturo.operators.consumption import ConsumptionBook
+from facturo.operators.consumption import STORED_COLUMNS, ConsumptionBook
 from facturo.operators.masters import MasterBook
 from facturo.operators.patients import PatientBook
 from facturo.operators.sheets import data_rows
 from facturo.rules import Rules
 from facturo.session import apply_job_conf
 from facturo.session import run_folder
-from facturo.sinks.tables import merge_new_rows, read_stored, with_audit
+from facturo.sinks.tables import merge_new_rows, read_written, with_audit
 from facturo.sinks.workbooks import reconciliation_values, write_report_workbooks
 from facturo.sources.tables import Tables
 from facturo.streaming import ingest as streams
@@ -333,6 +333,37 @@ def patient_registry_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.registry_sync_state(t.patient_registry, t.patient_dimensions, Rules())
 
 
+def invoice_outcome_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored admission invoices with the ERP's recorded acceptances and confirmations merged in."""
+    t = _tables(spark, data_dir)
+    return writeback.merged_invoices(outcomes.current_state(t.invoice_history), t.uploads, t.invoice_post_replies,
+                                     t.invoice_confirm_replies, Rules().flow_admission)
+
+
+def payer_invoice_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer invoice's way through the ERP: held, to send, posted or confirmed, with codes or error."""
+    t = _tables(spark, data_dir)
+    return writeback.payer_posting(ConsolidatedBook(t).invoice_table, t.invoice_post_replies, t.invoice_confirm_replies)
+
+
+def payer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable rows of consolidated uploads with the codes of the payer invoice that bills them."""
+    t = _tables(spark, data_dir)
+    r = Rules()
+    lines = billing.billable_lines(t.billing_sheet, t.uploads, r, keep_cells=True).filter(F.col("flow") == r.flow_consolidated)
+    posted = writeback.posting_answers(t.invoice_post_replies).select(
+        "upload_id", F.col("invoice_key").alias("nit"), F.col("accepted_code").alias("document_code"))
+    return (lines.join(posted, ["upload_id", "nit"], "left")
+            .join(writeback.confirmations(t.invoice_confirm_replies), "document_code", "left")
+            .select("upload_id", "row_no", "nit", F.col("reply_confirm").alias("document_confirm"), "document_code", "cells"))
+
+
+def registry_journal_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient, dimension and journal requests still due, in the order in which they depend on each other."""
+    t = _tables(spark, data_dir)
+    return writeback.due_requests(PatientBook(t).pending, t.patient_registry, t.patient_dimensions, journal_outcomes(spark, data_dir))
+
+
 # -- consumption -----------------------------------------------------------------------
 
 def _consumption(spark: SparkSession, data_dir: str) -> ConsumptionBook:
@@ -369,6 +400,17 @@ def consumption_dimension_actions(spark: SparkSession, data_dir: str) -> DataFra
     return _consumption(spark, data_dir).dimension_actions
 
 
+def journal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journal entry with a known site, and what its recorded replies say of it."""
+    book = _consumption(spark, data_dir)
+    return outcomes.journal_outcomes(book.sited.filter("found"), book.t.patient_dimensions, book.t.journal_replies, book.rules)
+
+
+def consumption_journal_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispensing upload: rows read and valid, and journal entries synced or failed."""
+    return outcomes.journal_sync_counts(consumption_counts(spark, data_dir), journal_outcomes(spark, data_dir))
+
+
 def consumption_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispatched rows of consumption uploads with site, patient tag, date, item and quantity."""
     return _consumption(spark, data_dir).imported
@@ -529,7 +571,7 @@ def consumption_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     book = _consumption(spark, data_dir)
     path = run_folder(spark, "consumption") + "/table"
     merge_new_rows(book.stored_rows, path, ["upload_id", "row_no"])
-    return read_stored(spark, path)
+    return read_written(spark, path, STORED_COLUMNS)
 
 
 # -- streams over the stored table files -----------------------------------------------------
@@ -540,43 +582,42 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def upload_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admission invoicing run on the billing sheet file as a file stream, with a checkpoint."""
+    """Admission invoicing run on the billing sheet's files as a stream, with a checkpoint."""
     out, checkpoint = _stream_folders(spark, "upload-stream")
-    paths = streams.stream_admission_invoicing(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
-                                               glob="billing_sheet.parquet")
-    return spark.read.parquet(paths["invoices"]).select(
-        "upload_id", "group_code", "customer", "site_code", "patient", "is_valid", "line_count", "sendable")
+    paths = streams.stream_admission_invoicing(spark, f"{data_dir}/billing_sheet.parquet", _tables(spark, data_dir), out, checkpoint)
+    return read_written(spark, paths["invoices"], "upload_id string, group_code string, customer string, site_code string, "
+                        "patient string, is_valid boolean, line_count long, sendable boolean")
 
 
 def stream_upload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-upload admission counters maintained while billing sheet files stream in."""
     out, checkpoint = _stream_folders(spark, "upload-counts-stream")
-    paths = streams.stream_admission_invoicing(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
-                                               glob="billing_sheet.parquet")
-    return spark.read.parquet(paths["upload_counts"]).select(
-        "upload_id", "invoice_total", "total_repeat", "repeated_keys", "invoice_success", "invoice_error")
+    paths = streams.stream_admission_invoicing(spark, f"{data_dir}/billing_sheet.parquet", _tables(spark, data_dir), out, checkpoint)
+    return read_written(spark, paths["upload_counts"], "upload_id string, invoice_total long, total_repeat long, "
+                        "repeated_keys array<string>, invoice_success long, invoice_error long")
 
 
 def stream_dispensing_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispensing sheet files merged into the stored consumption table as they arrive, exactly once."""
     out, checkpoint = _stream_folders(spark, "dispensing-stream")
-    path = streams.stream_dispensing_import(spark, data_dir, _tables(spark, data_dir), out + "/consumption",
-                                            checkpoint, glob="dispensing_sheet.parquet")
-    return read_stored(spark, path)
+    path = streams.stream_dispensing_import(spark, f"{data_dir}/dispensing_sheet.parquet", _tables(spark, data_dir),
+                                            out + "/consumption", checkpoint)
+    return read_written(spark, path, STORED_COLUMNS)
 
 
 def stream_patient_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient roster import of patient sheet files as they arrive, keeping created keys across batches."""
     out, checkpoint = _stream_folders(spark, "patient-stream")
-    paths = streams.stream_patient_roster(spark, data_dir, _tables(spark, data_dir), out, checkpoint,
-                                          glob="patient_sheet.parquet")
-    return spark.read.parquet(paths["roster"]).select("upload_id", "row_no", "status", "group_code", "error_count")
+    # The files of one table may share an upload, so they form one batch.
+    paths = streams.stream_patient_roster(spark, f"{data_dir}/patient_sheet.parquet", _tables(spark, data_dir), out, checkpoint,
+                                          max_files_per_trigger=None)
+    return read_written(spark, paths["roster"], "upload_id string, row_no long, status string, group_code string, error_count int")
 
 
 def stream_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed page records released as runs complete without errors, from a stream of page files."""
     out, checkpoint = _stream_folders(spark, "feed-stream")
-    return streams.stream_feed_records(spark, data_dir, out, checkpoint, glob="feed_pages.parquet").select(
+    return streams.stream_feed_records(spark, f"{data_dir}/feed_pages.parquet", out, checkpoint).select(
         "run_id", "feed", "page_no", "pos", "record_key", "record")
 
 

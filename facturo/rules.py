@@ -66,7 +66,7 @@ class Rules:
     active_contract_status: str = "ACTIVO"
 
     # Inventory journal entries of dispensed drugs.
-    company_tax_id: str = "900532504"
+    company_tax_id: str = ""  # of the company that posts the entries; the caller names it
     journal_template: str = "INVENTARIO"
     journal_batch_prefix: str = "INVCNS-"
     journal_bin_prefix: str = "SF"

@@ -109,6 +109,8 @@ def merge_new_rows(df: DataFrame, path: str, key: list[str], schema_df: DataFram
         incoming.unpersist()
 
 
-def read_stored(spark: SparkSession, path: str, batch_col: str = "import_batch") -> DataFrame:
-    """A merged table without its batch partition column."""
-    return spark.read.parquet(path).drop(batch_col)
+def read_written(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The named and typed ``columns`` of a table; no rows if no run has written any yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path).select(*T.StructType.fromDDL(columns).names)

@@ -82,3 +82,15 @@ class Tables:
     @cached_property
     def invoice_history(self) -> DataFrame:
         return self._read("invoice_history")
+
+    @cached_property
+    def invoice_post_replies(self) -> DataFrame:
+        return self._read("invoice_post_replies")
+
+    @cached_property
+    def invoice_confirm_replies(self) -> DataFrame:
+        return self._read("invoice_confirm_replies")
+
+    @cached_property
+    def journal_replies(self) -> DataFrame:
+        return self._read("journal_replies")
