@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturo.llm.components import connected_components
@@ -42,8 +42,10 @@ SHINGLES_PER_PART = 400_000
 DOCUMENTS_PER_PART = 1_000
 #: Documents under one signature up to which every pair is looked at on its own.
 FEW = 16
-#: Cells of the universe for which each document's shingles are counted.
-CELLS = 64
+#: Least number of cells of the universe for which a document's shingles are counted, and shingles per cell of longer documents.
+CELLS, PER_CELL = 64, 8
+#: Counts that are held against those of one document at a time.
+COUNTS = 1 << 20
 #: Documents of a crowd up to which all of them are held against each other by their counts; larger crowds go on whole.
 CROWD = 20_000
 #: Signatures a task gathers before it hands them on.
@@ -103,7 +105,8 @@ def _describe(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             sizes.append(len(shingles))
             two = (shingles.sum(dtype=np.uint64), mix64(shingles).sum(dtype=np.uint64))
             digests.append(np.array(two, np.uint64).tobytes())
-            cells.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=CELLS).astype(np.int32))
+            bits = (max(CELLS, -(-len(shingles) // PER_CELL)) - 1).bit_length()
+            cells.append(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32))
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(cells, pa.list_(pa.int32()))],
                               ["doc_id", "n_shingles", "digest", "cells"])
 
@@ -181,11 +184,21 @@ def _gather(table: pa.Table) -> pa.Table:
     return pa.table({"hub": found[0], "doc_id": found[1], "crowd": found[2]})
 
 
+def _merged(cells: str, other: str) -> Column:
+    """The counts ``cells``, with neighbours added up where ``other`` has fewer cells."""
+    each = (F.size(cells) / F.size(other)).cast("int")
+    sums = F.transform(F.sequence(F.lit(0), F.size(other) - 1),
+                       lambda i: F.aggregate(F.slice(cells, i * each + 1, each), F.lit(0), lambda s, x: s + x))
+    return F.when(F.size(cells) > F.size(other), sums).otherwise(F.col(cells))
+
+
 def _plausible(table: pa.Table, percent: int) -> pa.Table:
     """The members of a crowd whose counts by cells allow them to be similar to another member."""
-    size, cells = table.column("n_shingles").to_numpy(), table.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, CELLS)
+    size, own = table.column("n_shingles").to_numpy(), table.column("cells").to_numpy()
+    width = max(CELLS, min(min(map(len, own)), 1 << (1 + COUNTS // len(own)).bit_length() - 1))
+    cells = np.stack([c.reshape(width, -1).sum(1) for c in own])
     keep = np.full(len(size), len(size) > CROWD)
-    rows = max(1, 4_000_000 // (CELLS * len(size)))
+    rows = max(1, 4_000_000 // (width * len(size)))
     for low in range(0, 0 if keep.any() else len(size), rows):
         apart = np.abs(cells[low:low + rows, None] - cells[None]).sum(2)
         near = apart * (100 + percent) <= (size[low:low + rows, None] + size[None]) * (100 - percent)
@@ -309,7 +322,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     named = sets.join(same, "digest").select("doc_id", "first", "copies", "n_shingles", "cells")
     centre = named.select(*(F.col(c).alias(f"hub_{c}") for c in named.columns)).withColumnRenamed("hub_doc_id", "hub")
     # Two sets differ in at least as many shingles as their counts do.
-    apart = F.aggregate(F.zip_with("cells", "hub_cells", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.zip_with(_merged("cells", "hub_cells"), _merged("hub_cells", "cells"), lambda x, y: F.abs(x - y)),
+                        F.lit(0), lambda s, x: s + x)
     near = apart * (100 + percent) <= (F.col("n_shingles") + F.col("hub_n_shingles")) * (100 - percent)
     pairs = (met.where("crowd = 0").join(named, "doc_id").join(centre, "hub").where(near)
              .select(F.explode(F.array("first", "hub_first")).alias("doc_id"), F.col("hub_first").alias("hub")))

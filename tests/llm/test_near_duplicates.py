@@ -77,3 +77,15 @@ def test_empty_table_repeated_rows_and_clashing_columns(documents):
     text = " ".join(f"w{i}" for i in range(30))
     frame = documents([(1, text), (1, text), (2, text + " more"), (None, text)]).selectExpr("*", "1 as hub", "2 as component_id", "3 as part")
     assert result(nd.near_duplicates(frame, 4, 85)) == {1: (27, 1, 1), 2: (28, 1, 1)}
+
+
+@pytest.mark.parametrize("few", [1, 16])
+def test_long_texts_with_unequal_numbers_of_cells(documents, monkeypatch, few):
+    monkeypatch.setattr(nd, "FEW", few)
+    rng = random.Random(3)
+    texts = []
+    for size in (520, 2046, 4100):
+        base = [f"w{rng.randrange(900)}" for _ in range(size)]
+        texts += [" ".join(base + [f"end{i}" for i in range(more)]) for more in (0, 9, 30, size // 5, size // 3)]
+    rows = list(enumerate(texts))
+    assert result(nd.near_duplicates(documents(rows), 5, 80)) == brute_force(rows, 5, 80)
