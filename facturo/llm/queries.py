@@ -14,7 +14,7 @@ from facturo.llm.packing import pack_batches
 from facturo.llm.personal_data import KINDS, find_personal_data, written
 from facturo.llm.pivot_search import nearest
 from facturo.llm.quality import fit_quality, score_quality, text_statistics
-from facturo.llm.repeated_lines import repeated_lines, without_lines
+from facturo.llm.repeated_lines import repeated_passages, without_passages
 from facturo.llm.subwords import sample_segmentations
 from facturo.llm.tokens import token_checksums, token_counts, write_tokens
 from facturo.session import run_folder
@@ -80,10 +80,15 @@ def best_vector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 50 words or more that an earlier place already has."""
+    """Every document without the passages of 50 words or more that an earlier place already has; n_deleted counts the lines that are gone."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return documents.join(repeated_lines(documents), "doc_id").select(
-        "doc_id", "n_lines", F.size("repeated").cast("long").alias("n_deleted"), without_lines(F.col("text"), F.col("repeated")).alias("text"))
+    clean = documents.join(repeated_passages(documents), "doc_id").withColumn("clean", without_passages(F.col("text"), F.col("repeated")))
+
+    def lines(text: str) -> Column:
+        return F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1))
+
+    left = F.when((F.size("repeated") > 0) & (F.col("clean") == ""), 0).otherwise(lines("clean"))
+    return clean.select("doc_id", lines("text").alias("n_lines"), (lines("text") - left).cast("long").alias("n_deleted"), F.col("clean").alias("text"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

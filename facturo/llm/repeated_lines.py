@@ -1,11 +1,11 @@
-"""Removal of passages that repeat across documents, line by line.
-
-Lines are compared by their words.  From every line on, the shortest run of lines with
-enough words is a window, and the line with the least hash in it is the window's
-fingerprint, taken with its surroundings in the window.  Two passages with enough words in
-common contain a common window, so they elect the same fingerprint.  The first place where
-a fingerprint occurs is its origin; at every later place the match is extended line by
-line both ways, and the whole run is deleted there.
+"""Removal of passages that repeat across documents, wherever they begin and end.
+
+Every run of ``words`` words is a window, and the half-as-long run with the least hash in it
+is the window's anchor.  Equal windows have equal anchors, wherever their lines break.
+Neighbouring windows mostly share their anchor and form a stretch.  Stretches whose anchor
+stands nowhere else are unique.  Of equal stretches all but the first are repeated as a
+whole.  Only where different stretches share an anchor, at the edges of a passage, single
+windows are compared.  So a word is deleted exactly if a window around it stands earlier.
 """
 
 from __future__ import annotations
@@ -25,102 +25,140 @@ WORDS = 50
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+_PLACES = "array<struct<start:int,end:int>>"
 
 
-def _powers(n: int, of: np.uint64 = _STEP) -> np.ndarray:
+def _powers(n: int, of: np.uint64) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(n, of, np.uint64))))
 
 
-def _windows(column: pa.Array, words: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Lines and windows of consecutive slices of a string column.
-
-    Yields the hash of every line's words, the number of lines of each row, and of every
-    window its row, first line (from 0 in the row) and fingerprint.
-    """
-    for _, offsets, data in text_slices(column):
-        found, at, _ = word_hashes(offsets, data)
-        breaks = np.flatnonzero(data == 10)
-        count = np.diff(np.searchsorted(breaks, offsets)) + 1
-        row = np.repeat(np.arange(len(count)), count)
-        start = np.sort(np.concatenate((offsets[:-1], breaks + 1)))
-        before = np.append(np.searchsorted(at, start), len(found))  # words before each line, and in all
-        size = np.diff(before)
-        sums = np.append(np.uint64(0), np.cumsum(found * _powers(int(size.max()))[np.arange(len(found)) - np.repeat(before[:-1], size)]))
-        lines = mix64(sums[before[1:]] - sums[before[:-1]] + size.astype(np.uint64))
-
-        last = np.cumsum(count)
-        end = np.searchsorted(before, before[:-1] + words)
-        first = np.flatnonzero((end <= last[row]) & (size > 0))
-        end = end[first]
-        sums = np.append(np.uint64(0), np.cumsum(lines * _powers(len(lines))[:-1]))
-        around = (sums[end] - sums[first]) * _powers(len(lines), _BACK)[first]
-        least, place, open_, step = lines[first], np.zeros(len(first), np.uint64), np.flatnonzero(end > first + 1), 1
-        while len(open_):
-            line = lines[first[open_] + step]
-            lower = line < least[open_]
-            least[open_[lower]], place[open_[lower]] = line[lower], step
-            step += 1
-            open_ = open_[end[open_] > first[open_] + step]
-        yield lines, count, row[first], first - (last - count)[row[first]], least + mix64(around + place)
-
-
-def repeated_lines(documents: DataFrame, words: int = WORDS) -> DataFrame:
-    """doc_id, n_lines and ``repeated``, the rising numbers (from 0) of the lines to delete, of each document.
-
-    Documents come in order of doc_id.  A run of consecutive lines with at least ``words``
-    words that stands in an earlier document, or earlier in the same one, is repeated; the
-    earliest place of every such run stays.  Lines are equal if their words are, ignoring
-    the case of A-Z and spacing; a blank line inside a run belongs to it.  Null and empty
-    texts are one blank line.  Rows without doc_id are left out, and rows that repeat one
-    are the same document; other columns are ignored.
+class _Words:
+    """The words of a slice of texts: hashes of their runs, and their places in characters."""
+
+    def __init__(self, offsets: np.ndarray, data: np.ndarray) -> None:
+        found, at, self.before = word_hashes(offsets, data)
+        self.sums = np.append(np.uint64(0), np.cumsum(found * _powers(len(found), _STEP)[:-1]))
+        self.back = _powers(len(found), _BACK)
+        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+        self.row = np.repeat(np.arange(len(offsets) - 1), np.diff(self.before))
+        self.start = characters[at] - characters[offsets[self.row]]
+        # A run ends where the next word starts, or with the text.
+        self.end = np.append(self.start[1:], 0)
+        last = self.before[1:][np.diff(self.before) > 0] - 1
+        self.end[last] = (characters[offsets[1:]] - characters[offsets[:-1]])[self.row[last]]
+
+    def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of words from ``first`` up to ``end``."""
+        return mix64((self.sums[end] - self.sums[first]) * self.back[first] + (end - first).astype(np.uint64))
+
+    def stretches(self, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Anchor, first word and end of every stretch of windows."""
+        size = max(1, words // 2)
+        first = np.arange(max(0, len(self.row) - size + 1))
+        least, place, width, wanted = self.runs(first, first + size), first, 1, words - size + 1
+        while width < wanted and len(least):
+            # The leftmost of equal hashes is the anchor.
+            step = min(width, wanted - width)
+            lower = least[step:] < least[:-step]
+            least, place = np.where(lower, least[step:], least[:-step]), np.where(lower, place[step:], place[:-step])
+            width += step
+        inside = np.flatnonzero(self.row[:len(least)] == self.row[words - 1:])
+        place = place[inside]
+        new = np.flatnonzero(np.diff(place, prepend=-1))
+        return least[inside[new]], inside[new], inside[np.append(new[1:], len(inside))[:len(new)] - 1] + words
+
+
+def _batch(doc_ids: pa.Array, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int32)) for c in columns.values()]
+    return pa.record_batch([doc_ids.take(pa.array(row)), *arrays], ["doc_id", *columns])
+
+
+def _later(places: DataFrame, *same: str) -> DataFrame:
+    """doc_id, start and end of the places that aren't the first with their values of ``same``."""
+    first = (places.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.max(F.struct("doc_id", "start")).alias("last"))
+             .where("origin <> last").select(*same, "origin"))
+    return places.join(first, list(same)).where(F.struct("doc_id", "start") != F.col("origin")).select("doc_id", "start", "end")
+
+
+def repeated_passages(documents: DataFrame, words: int = WORDS) -> DataFrame:
+    """doc_id and ``repeated``, the places (start, end) to delete in rising order, of each document.
+
+    Documents come in order of doc_id.  A run of at least ``words`` words that stands in an
+    earlier document, or earlier in the same one, is repeated; its first place stays.  Words
+    are compared without the case of A-Z, and spacing and line breaks don't count.  Places
+    count characters from 0 and reach to the next word.  Rows without doc_id are left out,
+    and rows that repeat one are the same document; other columns are ignored.
     """
     spark = documents.sparkSession
-    folder = run_folder(spark, "lines")
+    folder = run_folder(spark, "passages")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            with np.errstate(over="ignore"):
-                parts = list(_windows(batch.column(1), words))
-            if parts:
-                rows = np.append(0, np.cumsum([len(p[1]) for p in parts]))
-                lines, count, row, start, marks = (np.concatenate(x) for x in zip(*parts, strict=True))
-                row = row + np.repeat(rows[:-1], [len(p[2]) for p in parts])
-                ends = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=batch.num_rows))).astype(np.int32))
-                yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)).astype(np.int32)), pa.array(lines.view(np.int64))),
-                                       pa.ListArray.from_arrays(ends, pa.array(start.astype(np.int32))),
-                                       pa.ListArray.from_arrays(ends, pa.array(marks.view(np.int64)))], ["doc_id", "lines", "starts", "marks"])
-
-    (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-     .mapInArrow(measure, "doc_id long, lines array<long>, starts array<int>, marks array<long>").write.parquet(f"{folder}/lines"))
-    lines = spark.read.parquet(f"{folder}/lines")
-    places = lines.select("doc_id", F.explode(F.arrays_zip("marks", "starts")).alias("at")).select("doc_id", F.col("at.marks").alias("mark"), F.col("at.starts").alias("line"))
-    origins = (places.groupBy("mark").agg(F.min(F.struct("doc_id", "line")).alias("origin"), F.max(F.struct("doc_id", "line")).alias("last"))
-               .where("origin <> last").select("mark", F.col("origin.doc_id").alias("source"), F.col("origin.line").alias("from_line")))
-    matches = (places.join(origins, "mark").where("doc_id <> source or line <> from_line")
-               .groupBy("doc_id", "source", (F.col("line") - F.col("from_line")).alias("shift")).agg(F.collect_set("line").alias("at")))
-
-    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, offsets, data in text_slices(batch.column(1)):
+                with np.errstate(over="ignore"):
+                    own = _Words(offsets, data)
+                    anchor, first, end = own.stretches(words)
+                    yield _batch(batch.column(0), row + own.row[first], anchor=anchor, stretch=own.runs(first, end), start=own.start[first], end=own.end[end - 1])
+
+    texts.mapInArrow(measure, "doc_id long, anchor long, stretch long, start int, end int").write.parquet(f"{folder}/stretches")
+    stretches = spark.read.parquet(f"{folder}/stretches")
+    shared = (stretches.groupBy("anchor").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"),
+                                              (F.min("stretch") != F.max("stretch")).alias("differ"))
+              .where("first <> last").select("anchor", "differ"))
+    stretches.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    edges = (shared.where("differ").groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
+             .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "at.end")).alias("places")))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(2)
+            count, places = np.diff(places.offsets.to_numpy()), places.flatten()
+            owner, start, end = np.repeat(np.arange(len(count)), count), places.field("start").to_numpy(), places.field("end").to_numpy()
+            for row, offsets, data in text_slices(batch.column(1)):
+                with np.errstate(over="ignore"):
+                    own = _Words(offsets, data)
+                    here = slice(*np.searchsorted(owner, [row, row + len(offsets) - 1]))
+                    # Words in order of text and place.
+                    order, text = (own.row << 32) + own.start, (owner[here] - row) << 32
+                    first = np.searchsorted(order, text + start[here])
+                    windows = np.searchsorted(order, text + end[here]) - first - words + 1
+                    first = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                    yield _batch(batch.column(0), row + own.row[first], window=own.runs(first, first + words), start=own.start[first], end=own.end[first + words - 1])
+
+    (texts.join(edges, "doc_id").select("doc_id", "text", "places")
+     .mapInArrow(compare, "doc_id long, window long, start int, end int").write.parquet(f"{folder}/windows"))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = []
-            for own, other, shift, at in zip(*(batch.column(k).to_pylist() for k in range(1, 5)), strict=True):
-                # Line k of the document stands over line k - shift of the source.
-                low, high = max(0, shift), min(len(own), len(other) + shift)
-                same = np.array(own[low:high]) == np.array(other[low - shift:high - shift])
-                differs = np.concatenate(([-1], np.flatnonzero(~same), [len(same)]))
-                run = np.unique(np.searchsorted(differs, np.array(at) - low))
-                runs.append([k + low for r in run.tolist() for k in range(differs[r - 1] + 1, differs[r])])
-            yield pa.record_batch([batch.column(0), pa.array(runs, pa.list_(pa.int32()))], ["doc_id", "run"])
-
-    each = lines.groupBy("doc_id").agg(F.first("lines").alias("lines"))
-    repeated = (matches.join(each.withColumnRenamed("lines", "own"), "doc_id")
-                .join(each.select(F.col("doc_id").alias("source"), F.col("lines").alias("other")), "source")
-                .select("doc_id", "own", "other", "shift", "at").mapInArrow(extend, "doc_id long, run array<int>")
-                .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("repeated")))
-    return each.join(repeated, "doc_id", "left").select(
-        "doc_id", F.size("lines").alias("n_lines"), F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
-
-
-def without_lines(text: Column, numbers: Column) -> Column:
-    """``text`` without the lines that ``numbers`` lists."""
-    kept = F.filter(F.split(text, "\n", -1), lambda _, k: ~F.array_contains(numbers, k))
-    return F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(text)
+            merged = []
+            for places in batch.column(1):
+                own = places.values
+                start, end = own.field("start").to_numpy(), own.field("end").to_numpy()
+                order = np.argsort(start, kind="stable")
+                start, end = start[order], np.maximum.accumulate(end[order])
+                new = np.flatnonzero(np.append(True, start[1:] > end[:-1])[:len(start)])
+                merged.append([{"start": s, "end": e} for s, e in zip(start[new].tolist(), end[np.append(new[1:], len(end))[:len(new)] - 1].tolist(), strict=True)])
+            yield pa.record_batch([batch.column(0), pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))], ["doc_id", "repeated"])
+
+    found = _later(shared, "anchor", "stretch").union(_later(spark.read.parquet(f"{folder}/windows"), "window"))
+    place = F.struct("start", "end").alias("place")
+    every = texts.select("doc_id", F.lit(None).cast("struct<start:int,end:int>").alias("place"))
+    return (found.select("doc_id", place).union(every).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+            .mapInArrow(merge, f"doc_id long, repeated {_PLACES}"))
+
+
+def without_passages(text: Column, places: Column) -> Column:
+    """``text`` without the ``places``; the line break after a passage stays if the passage didn't begin its line."""
+    def kept(before: Column, after: Column) -> Column:
+        gone = F.substring(text, before["start"] + 1, before["end"] - before["start"])
+        space = F.substring(gone, F.length(F.rtrim(gone, F.lit(" \t\n\x0b\f\r"))) + 1, F.length(gone))
+        inside = (before["start"] > 0) & (F.substring(text, before["start"], F.lit(1)) != "\n")
+        return F.concat(F.when(inside & F.contains(space, F.lit("\n")), "\n").otherwise(""),
+                        F.substring(text, before["end"] + 1, after["start"] - before["end"]))
+
+    edge = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end")))
+    following = F.concat(F.slice(places, 2, F.greatest(F.lit(0), F.size(places) - 1)), edge)
+    pieces = F.concat(F.array(F.substring(text, F.lit(1), places[0]["start"])), F.zip_with(places, following, kept))
+    return F.when(F.size(places) > 0, F.array_join(pieces, "")).otherwise(text)
