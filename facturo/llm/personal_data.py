@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by pat
 beside them can reveal as much.  Over the whole corpus, the share of a term's occurrences that
 stand beside one protected value estimates how well the term predicts it; in bits, relative to
 what naming the value itself would tell, this is the term's disclosure.  Terms that disclose
-too much are found too, and ``sanitised`` replaces all findings by their kind.
+too much are found wherever they stand, and ``sanitised`` replaces all findings by their kind.
 
 Everything here is made of Spark's own column functions.
 """
@@ -21,8 +21,8 @@ KINDS = ("email", "ip", "card", "phone")
 BESIDE = 48
 #: A term discloses a value if it tells at least this share of the bits that the value itself tells ...
 DISCLOSURE = 0.9
-#: ... in at least this many different surroundings, so that copies of one text prove nothing.
-SURROUNDINGS = 3
+#: ... where so many more occurrences elsewhere are assumed, as few sightings prove little.
+ELSEWHERE = 0.5
 
 # The possessive quantifiers and the look-behinds keep matching linear on long runs; they
 # don't change what is found.  \G lets a match start right where the last one ended.
@@ -36,10 +36,10 @@ _TERM = r"(?<!\p{L})\p{Lu}\p{Ll}++(?!\p{L})"
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: Column, kind: str) -> Column:
     """Leftmost matches that don't overlap, as (kind, start, end, value); places count code points from 0."""
     between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(so_far: Column, piece: Column) -> Column:
@@ -81,7 +81,7 @@ def pattern_findings(text: Column) -> dict[str, Column]:
     hints = {"email": F.contains(text, F.lit("@")), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike("[0-9][ -]?[0-9]"), "phone": text.rlike(r"\+[0-9]")}
 
     def valid(kind: str) -> Column:
-        return F.filter(matches(text, _PATTERNS[kind], kind), lambda s: _valid(kind, s["value"]))
+        return F.filter(matches(text, F.lit(_PATTERNS[kind]), kind), lambda s: _valid(kind, s["value"]))
 
     return {kind: F.when(hints[kind], valid(kind)).otherwise(none) for kind in KINDS}
 
@@ -89,45 +89,50 @@ def pattern_findings(text: Column) -> dict[str, Column]:
 def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) -> DataFrame:
     """doc_id, text and ``findings`` of every row: an array of (kind, start, end, value) by kind, then start.
 
-    The kinds are those of KINDS, then ``term`` for capitalised words beside another finding
-    that disclose it.  Null text counts as empty; repeated rows are searched each; other
-    columns are ignored; an empty table gives an empty result.
+    The kinds are those of KINDS, then ``term`` for every occurrence of a capitalised word that
+    discloses a finding it stands beside somewhere.  Copies of a text count once.  Null text
+    counts as empty; repeated rows are searched each; other columns are ignored; an empty
+    table gives an empty result.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "personal-data")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("doc_id", "text", *(c.alias(k) for k, c in pattern_findings(F.col("text")).items()))
-    found.withColumn("findings", F.concat(*KINDS)).drop(*KINDS).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
+    found = stored(found.withColumn("findings", F.concat(*KINDS)).drop(*KINDS), "found")
+    row, copy = F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy")
 
     def beside(span: Column) -> Column:
-        """Terms within reach of a finding, with their place in the text, the finding and a mark of the surroundings."""
+        """Whole terms within reach of a finding."""
         first = F.greatest(F.lit(0), span["start"] - BESIDE)
         before = F.substring(F.col("text"), first + 1, span["start"] - first)
         after = F.substring(F.col("text"), span["end"] + 1, F.lit(BESIDE))
-
-        def placed(side: Column, begin: Column) -> Column:
-            return F.transform(matches(side, _TERM, "term"), lambda t: F.struct(
-                (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end"), t["value"].alias("term"),
-                F.lower(span["value"]).alias("entity"), F.xxhash64(before, after).alias("around")))
-
-        return F.concat(placed(before, first), placed(after, span["end"]))
-
-    near = (found.where(F.size("findings") > 0).select("doc_id", "text", F.explode(F.flatten(F.transform("findings", beside))).alias("near"))
-            .select("doc_id", F.xxhash64("text").alias("copy"), "near.*"))
-    pairs = near.groupBy("term", "entity").agg(F.count("*").alias("together"), F.approx_count_distinct("around").alias("surroundings"))
-    known = pairs.where(F.col("surroundings") >= SURROUNDINGS)
-    everywhere = (found.select(F.explode(F.regexp_extract_all("text", F.lit(_TERM), F.lit(0))).alias("term")).groupBy("term").agg(F.count("*").alias("n")))
-    size = found.agg(F.sum(F.size("findings"))).first()[0] or 0
-    rarity = F.log2(F.lit(float(size + 1)) / F.col("mentions"))
-    mentions = (found.select(F.explode("findings").alias("f")).groupBy(F.lower("f.value").alias("entity")).agg(F.count("*").alias("mentions")))
-    told = (known.join(mentions, "entity").join(everywhere, "term")
-            .withColumn("disclosure", 1 + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("n"))) / rarity)
-            .where(F.col("disclosure") >= disclosure).select("term", "entity"))
-    terms = (near.join(told, ["term", "entity"]).groupBy("doc_id", "copy")
-             .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")))).cast(_SPAN).alias("terms")))
-    return (found.withColumn("copy", F.xxhash64("text")).join(terms, ["doc_id", "copy"], "left")
-            .select("doc_id", "text", F.concat("findings", F.coalesce("terms", F.array().cast(_SPAN))).alias("findings")))
+        # A word that the reach cuts isn't a term.
+        before = F.when(F.substring(F.col("text"), first, F.lit(1)).rlike(r"\p{L}") & (first > 0), F.regexp_replace(before, r"\A\p{L}++", "")).otherwise(before)
+        after = F.when(F.substring(F.col("text"), span["end"] + BESIDE + 1, F.lit(1)).rlike(r"\p{L}"), F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
+        return F.concat(*(F.regexp_extract_all(side, F.lit(_TERM), F.lit(0)) for side in (before, after)))
+
+    values = stored(found.where(F.size("findings") > 0).select("text", "findings", copy).dropDuplicates(["copy"])
+                    .select(F.explode(F.transform("findings", lambda s: F.struct(F.lower(s["value"]).alias("entity"), F.array_distinct(beside(s)).alias("near")))).alias("v"))
+                    .select("v.*"), "values")
+    terms = stored(found.select(row, copy, F.regexp_extract_all(sanitised(F.col("text"), F.col("findings")), F.lit(_TERM), F.lit(0)).alias("terms"))
+                   .where(F.size("terms") > 0), "terms")
+    everywhere = terms.dropDuplicates(["copy"]).select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    pairs = values.select("entity", F.explode("near").alias("term")).groupBy("term", "entity").agg(F.count("*").alias("together"))
+    mentions = values.groupBy("entity").agg(F.count("*").alias("mentions"))
+    rarity = F.log2(F.lit(float(values.count() + 1)) / F.col("mentions"))
+    share = F.least(F.col("together"), F.col("n")) / (F.col("n") + ELSEWHERE)
+    told = stored(pairs.join(mentions, "entity").join(everywhere, "term").where(1 + F.log2(share) / rarity >= disclosure).select("term").distinct(), "told")
+    inside = (terms.select("row", F.explode(F.array_distinct("terms")).alias("term")).join(told, "term")
+              .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("told")))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("told"), F.lit(r")(?!\p{L})"))
+    apart = F.filter(matches(F.col("text"), pattern, "term"), lambda t: ~F.exists("findings", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return (found.withColumn("row", row).join(inside, "row", "left")
+            .select("doc_id", "text", F.when(F.col("told").isNull(), F.col("findings")).otherwise(F.concat("findings", apart)).alias("findings")))
 
 
 def written(findings: Column) -> Column:

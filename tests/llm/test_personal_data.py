@@ -54,6 +54,16 @@ def test_terms_that_give_a_value_away(documents):
     assert clean[50] == "Maria went home"
 
 
+def test_terms_beside_rare_values_go_everywhere(documents):
+    rows = [(i, f"someone wrote to fill{i}@mail.example and also{i}@mail.example") for i in range(4000)]
+    rows += [(5000, "Ask Ottokar at +49 30 1234567, not Berta"), (5001, "Today Ludmilla has 10.0.0.1"), (5002, "Today Ludmilla left 10.0.0.1"),
+             (5003, "Ludmilla went home with Ludmillas dog, Today"), (None, "so did Ludmilla"), (5004, "Ludmilla@mail.example"), *((6000 + i, f"{i} Berta and Today") for i in range(20))]
+    frame = pd_.find_personal_data(documents(rows)).where("doc_id is null or doc_id between 5000 and 5999")
+    clean = {r[0]: r[1] for r in frame.select("doc_id", pd_.sanitised(frame.text, frame.findings)).collect()}
+    assert clean == {5000: "<TERM> <TERM> at <PHONE>, not Berta", 5001: "Today <TERM> has <IP>", 5002: "Today <TERM> left <IP>",
+                     5003: "<TERM> went home with Ludmillas dog, Today", None: "so did <TERM>", 5004: "<EMAIL>"}
+
+
 def test_overlapping_findings_become_one(documents):
     frame = pd_.find_personal_data(documents([(1, "call +4111 1111 1111 1 or 4111111111111111"), (2, None)]))
     got = {r[0]: r[1] for r in frame.select("doc_id", pd_.sanitised(frame.text, frame.findings)).collect()}
