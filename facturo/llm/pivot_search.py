@@ -75,7 +75,9 @@ def nearest(vectors: DataFrame, id_column: str, vector_column: str, queries: Col
                     near = np.flatnonzero(early)
                     # The footrule distance is a constant less twice this sum.
                     agreed = np.minimum(posted[near], early[near, None]).sum(0, dtype=np.uint16)
-                    some = np.argpartition(agreed, len(own) - compared)[-compared:] if compared < len(own) else np.arange(len(own))
+                    # All that tie with the last one compared are compared too, so copies of a vector stay together.
+                    cut = len(own) - compared
+                    some = np.flatnonzero(agreed >= np.partition(agreed, cut)[cut]) if cut > 0 else np.arange(len(own))
                     some = some[own[some] != ids[query]]
                     best.add(query, (block[some] * matrix[query]).sum(1), own[some])
             yield from best.batches(ids)

@@ -81,3 +81,12 @@ def test_permutation_index_compares_all_of_a_small_table(spark, rows):
     got = by_query(pivot_search.nearest(frame(spark, small), "vec_id", "embedding", F.col("id") % 20 == 0, 20))
     expected = brute_force(small, 20, 20, float, False)
     assert {q: [i for _, i, _ in b] for q, b in got.items()} == {q: [i for _, i, _ in b] for q, b in expected.items()}
+
+
+def test_permutation_index_keeps_the_first_of_many_copies(spark):
+    draw = np.random.default_rng(4)
+    copied = draw.normal(size=16).tolist()
+    small = [(i, copied if i % 3 == 0 else v.tolist()) for i, v in enumerate(draw.normal(size=(2400, 16)) / 9)]
+    for layout in (small, small[::-1]):
+        got = by_query(pivot_search.nearest(frame(spark, layout).coalesce(1), "vec_id", "embedding", F.col("id") % 600 == 0, 20))
+        assert {q: [i for _, i, _ in b] for q, b in got.items()} == {q: [i for i in range(0, 66, 3) if i != q][:20] for q in range(0, 2400, 600)}
