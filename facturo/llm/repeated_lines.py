@@ -103,10 +103,11 @@ def repeated_passages(documents: DataFrame, words: int = WORDS) -> DataFrame:
 
     texts.mapInArrow(measure, "doc_id long, anchor long, stretch long, start int, end int").write.parquet(f"{folder}/stretches")
     stretches = spark.read.parquet(f"{folder}/stretches")
-    shared = (stretches.groupBy("anchor").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"),
-                                              (F.min("stretch") != F.max("stretch")).alias("differ"))
-              .where("first <> last").select("anchor", "differ"))
-    stretches.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    # Stored, so that the join can split an anchor that many places share.
+    (stretches.groupBy("anchor").agg(((F.min("doc_id") != F.max("doc_id")) | (F.min("start") != F.max("start"))).alias("again"),
+                                     (F.min("stretch") != F.max("stretch")).alias("differ"))
+     .where("again").select("anchor", "differ").write.parquet(f"{folder}/anchors"))
+    stretches.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     edges = (shared.where("differ").groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
              .groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "at.end")).alias("places")))
