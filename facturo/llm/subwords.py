@@ -1,8 +1,9 @@
 """Sampled subword segmentations of texts with a SentencePiece vocabulary, and their decoding.
 
-A text is a chain of words, each with the space before it.  Every word has a few best
-segmentations into pieces; together they form the lattice of the text, in which a path's
-probability is the product of its words' shares.  For each text, distinct paths are drawn
+A text is a chain of words, each with the space before it.  A path's probability is the
+product of its words' shares.  Of each word the few best segmentations into pieces are
+listed, and one more choice stands for all others; where it is drawn, one of them is drawn
+backwards from the forward sums of the word's whole lattice, and becomes a choice of its own.  For each text, distinct paths are drawn
 without replacement by the Gumbel top-k rule: the path with the highest perturbed
 log-probability comes first, then A-star search goes on over regions of the lattice.  A
 region holds the paths that leave an emitted path at one given word; a truncated Gumbel
@@ -13,7 +14,7 @@ likely each path was to be among the emitted ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,9 +25,8 @@ from pyspark.sql import functions as F
 
 from facturo.llm.words import mix64
 
-#: Segmentations of a word in the lattice, and the characters after which a longer word is cut.
+#: Segmentations of a word that are listed; choice number CHOICES stands for all others.
 CHOICES = 4
-WORD_LENGTH = 48
 #: Exponent of a piece's frequency; lower values give more varied segmentations.
 SHARPNESS = 1.0
 #: Words whose segmentations a Python worker keeps for later texts.
@@ -37,7 +37,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
-    """Best segmentations of words.  Pieces weigh as Zipf's law gives for their rank in the vocabulary."""
+    """Segmentations of words.  Pieces weigh as Zipf's law gives for their rank in the vocabulary."""
 
     def __init__(self, model: bytes) -> None:
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -46,11 +46,12 @@ class Lattice:
         rank = np.argsort(np.argsort([-own.get_score(i) for i in ids], kind="stable"))
         self.byte_ids = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, pieces))
-        self.fallback = -2.0 * np.log(len(ids) + 2)
+        self.fallback = float(np.float32(-2.0 * SHARPNESS * np.log(len(ids) + 2)))
         hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32)) for p in pieces], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
-        self.weights = -np.log(rank[order] + 2.0)
+        self.weights = (-SHARPNESS * np.log(rank[order] + 2.0)).astype(np.float32)
+        self.known = dict(zip((pieces[i] for i in order.tolist()), zip(self.ids.tolist(), self.weights.tolist(), strict=True), strict=True))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[hashes >> np.uint64(42)] = True
         self._forget()
@@ -64,7 +65,7 @@ class Lattice:
 
     def _forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.shares = np.zeros((0, CHOICES), np.float32)  # log-probability of each segmentation of a word
+        self.shares = np.zeros((0, CHOICES + 1))  # log-probability of each listed segmentation of a word, and of all others
         self.first = np.zeros((0, CHOICES), np.int64)
         self.size = np.zeros((0, CHOICES), np.int32)
         self.pieces = np.zeros(0, np.int32)
@@ -110,8 +111,9 @@ class Lattice:
             piece[size, row[known], at[known]] = self.ids[place[known]]
         spelt = piece[1] < 0
         weight[1][spelt], piece[1][spelt] = self.fallback, -1 - codes[spelt].astype(np.int32)
-        best = np.full((length + 1, n, CHOICES), -np.inf, np.float32)
+        best = np.full((length + 1, n, CHOICES), -np.inf)
         best[0, :, 0] = 0
+        every, count = np.zeros((length + 1, n)), np.ones((length + 1, n), np.int64)
         back = np.zeros((length + 1, n, CHOICES), np.int32)
         for end in range(1, length + 1):
             sizes = range(1, min(reach, end) + 1)
@@ -119,6 +121,11 @@ class Lattice:
             # Earlier ways win ties.
             back[end] = np.argsort(np.arange(ways.shape[1], dtype=np.float32) * 1e-5 - ways, axis=1)[:, :CHOICES]
             best[end] = np.take_along_axis(ways, back[end], axis=1)
+            steps = np.stack([weight[s, :, end - s] for s in sizes])
+            before = every[end - len(sizes):end][::-1] + steps
+            most = before.max(0)
+            every[end] = most + np.log(np.exp(before - most).sum(0))
+            count[end] = np.minimum((count[end - len(sizes):end][::-1] * np.isfinite(steps)).sum(0), CHOICES + 1)
         # Walk back from the end; a way's number tells its last piece's size and the rank of what comes before.
         at, rank = np.full((n, CHOICES), length), np.tile(np.arange(CHOICES), (n, 1))
         rows, found = np.arange(n)[:, None], []
@@ -147,17 +154,64 @@ class Lattice:
             for place in range(max(map(len, spelt))):
                 long = width[rare] > place
                 pieces[start[rare[long]] + place] = np.array([x[place] if place < len(x) else 0 for x in spelt])[which[long]]
-        total = SHARPNESS * best[length]
-        total = total - total[:, :1]
-        shares = total - np.log(np.where(possible, np.exp(total), 0).sum(1, keepdims=True))
-        return words, np.where(possible, shares, -np.inf).astype(np.float32), sizes, pieces.astype(np.int32)
-
-
-def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+        shares = best[length] - every[length][:, None]
+        others = np.where(count[length] > CHOICES, np.maximum(1 - np.exp(shares).sum(1), 1e-15), 0)
+        with np.errstate(divide="ignore"):
+            return words, np.column_stack((shares, np.log(others))), sizes, pieces.astype(np.int32)
+
+    def draw_other(self, word: str, listed: list[tuple[int, ...]], draw: np.random.Generator) -> tuple[tuple[int, ...], float, float]:
+        """A segmentation that isn't ``listed``, its log-probability, and that of all that are still left then."""
+        edges: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
+        every = [0.0]
+        for end in range(1, len(word) + 1):
+            own = [(at, (found[0],), found[1]) for at in range(max(0, end - self.longest), end) if (found := self.known.get(word[at:end]))]
+            if word[end - 1] not in self.known:
+                own.append((end - 1, tuple(self.byte_ids[b] for b in word[end - 1].encode("utf-8", "surrogatepass")), self.fallback))
+            edges.append(own)
+            every.append(float(np.logaddexp.reduce([every[at] + weight for at, _, weight in own])))
+
+        def leaving(listed: list[tuple[int, ...]]) -> tuple[list[tuple], np.ndarray]:
+            """The steps by which paths from the end leave all listed ones, and the log-probability of going on from each."""
+            # A node: place, log-weight and pieces (linked) so far, and the listed paths that end so, with their pieces left.
+            nodes, left, logs = [(len(word), 0.0, None, [(path, len(path)) for path in listed])], [], []
+            while nodes:
+                end, log, behind, same = nodes.pop()
+                for at, ids, weight in edges[end]:
+                    still = [(path, n - len(ids)) for path, n in same if path[max(0, n - len(ids)):n] == ids]
+                    step = (at, log + weight, (ids, behind), still)
+                    if still:
+                        nodes.append(step)
+                    else:
+                        left.append(step)
+                        logs.append(log + weight + every[at] - every[-1])
+            return left, np.array(logs)
+
+        def pick(logs: np.ndarray) -> int:
+            return int(np.argmax(logs + draw.gumbel(size=len(logs))))
+
+        left, logs = leaving(listed)
+        at, log, behind, _ = left[pick(logs)]
+        while at:
+            start, ids, weight = edges[at][pick(np.array([every[a] + w for a, _, w in edges[at]]))]
+            at, log, behind = start, log + weight, (ids, behind)
+        path: list[int] = []
+        while behind:
+            path += behind[0]
+            behind = behind[1]
+        found = tuple(path)
+        rest = leaving([*listed, found])[1]
+        return found, log - every[-1], float(np.logaddexp.reduce(rest)) if len(rest) else -np.inf
+
+
+def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator,
+                 other: Callable[[int, int], tuple[float, float]] | None = None) -> list[tuple[np.ndarray, float, float]]:
     """Up to ``k`` distinct paths with their log-probability and the log of their chance to be among them.
 
-    ``shares`` has the log-probabilities of the choices of each word in turn.
+    ``shares`` has the log-probabilities of the choices of each word in turn.  With ``other``,
+    the last one stands for many: ``other(word, choice)`` draws one of them, which gets the
+    number ``choice``, and returns its log-probability and that of the rest.
     """
+    many = shares.shape[1] - 1
     words = np.arange(len(shares))
     chance = np.exp(shares.astype(np.float64))
 
@@ -165,10 +219,23 @@ def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator) -> list[
         total = np.cumsum(chance, axis=1)
         return (draw.random(len(chance))[:, None] * total[:, -1:] >= total).sum(1).clip(max=chance.shape[1] - 1)
 
+    def settle(path: np.ndarray) -> np.ndarray:
+        """``path`` with one choice of its own wherever it has the one that stands for many."""
+        nonlocal shares, chance
+        open_ = np.flatnonzero(path == many) if other else ()
+        if len(open_):
+            new = shares.shape[1]
+            shares = np.column_stack((shares, np.full(len(shares), -np.inf)))
+            for word in open_.tolist():
+                shares[word, new], shares[word, many] = other(word, new)
+            chance = np.exp(shares)
+            path = np.where(path == many, new, path)
+        return path
+
     # A region: the paths that follow ``path`` up to word i and avoid ``barred`` choices there.
     emitted: list[tuple[np.ndarray, float]] = []
-    regions: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]] = []
-    path, value, start, barred = choose(chance), -np.log(draw.exponential()), 0, np.zeros(chance.shape[1], bool)
+    regions: list[tuple[np.ndarray, np.ndarray, list[int], int]] = []
+    path, value, start, barred = settle(choose(chance)), -np.log(draw.exponential()), 0, []
     while True:
         logs = shares[words, path].astype(np.float64)
         before = np.append(0, np.cumsum(logs))
@@ -176,8 +243,7 @@ def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator) -> list[
         others = chance.copy()
         others[words, path] = 0
         if len(shares):
-            barred = barred.copy()
-            barred[path[start]] = True
+            barred = [*barred, int(path[start])]
             others[start, barred] = 0
         others[:start] = 0
         with np.errstate(divide="ignore"):
@@ -190,10 +256,10 @@ def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator) -> list[
             return [(p, log, log - value if log - value < -30 else float(np.log(-np.expm1(-np.exp(min(log - value, 9.0)))))) for p, log in emitted]
         start = int(values.argmax())
         values[start] = -np.inf
-        barred = excluded.copy() if start == origin else np.arange(chance.shape[1]) == source[start]
+        barred = excluded if start == origin else [int(source[start])]
         rest = chance[start:].copy()
         rest[0, barred] = 0
-        path = np.concatenate((source[:start], choose(rest)))
+        path = settle(np.concatenate((source[:start], choose(rest))))
 
 
 _LATTICES: dict[int, Lattice] = {}
@@ -223,20 +289,34 @@ def sample_segmentations(documents: DataFrame, model: str, k: int = 2, seed: int
         for batch in (b.slice(at, TEXTS_PER_BATCH) for b in batches for at in range(0, b.num_rows, TEXTS_PER_BATCH)):
             words, ends = [], []
             for text in batch.column(1).to_pylist():
-                for word in (f" {w}" for w in text.split(" ")) if text else ():
-                    words += [word] if len(word) <= WORD_LENGTH else [word[i:i + WORD_LENGTH] for i in range(0, len(word), WORD_LENGTH)]
+                words += (f" {w}" for w in text.split(" ")) if text else ()
                 ends.append(len(words))
             rows = lattice.index(words)
             out, sizes, start = [], [], 0
             pieces = []
             for doc_id, key, end in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), ends, strict=True):
-                own, start = rows[start:end], end
+                own, texts, start = rows[start:end], words[start:end], end
+                drawn: dict[int, dict[int, tuple[int, ...]]] = {}
                 draw = np.random.Generator(np.random.PCG64([key & (2**64 - 1), seed]))
-                for number, (path, log, inclusion) in enumerate(sample_paths(lattice.shares[own], k, draw)):
-                    first, size = lattice.first[own, path], lattice.size[own, path]
+
+                def other(word: int, choice: int, own=own, texts=texts, drawn=drawn, draw=draw) -> tuple[float, float]:
+                    row, found = own[word], drawn.setdefault(word, {})
+                    listed = [tuple(lattice.pieces[a:a + n].tolist()) for a, n in zip(lattice.first[row], lattice.size[row], strict=True) if n]
+                    found[choice], log, rest = lattice.draw_other(texts[word], [*listed, *found.values()], draw)
+                    return log, rest
+
+                for number, (path, log, inclusion) in enumerate(sample_paths(lattice.shares[own], k, draw, other)):
+                    listed = np.minimum(path, CHOICES - 1)
+                    first, size = lattice.first[own, listed], np.where(path < CHOICES, lattice.size[own, listed], 0)
                     stop = np.cumsum(size)
                     total = int(stop[-1]) if len(stop) else 0
-                    pieces.append(lattice.pieces[np.repeat(first - stop + size, size) + np.arange(total)])
+                    ids = lattice.pieces[np.repeat(first - stop + size, size) + np.arange(total)]
+                    extra = np.flatnonzero(path > CHOICES).tolist()
+                    if extra:
+                        parts = np.split(ids, stop[extra])
+                        ids = np.concatenate([x for part, word in zip(parts, extra) for x in (part, np.array(drawn[word][int(path[word])], np.int32))] + parts[-1:])
+                        total = len(ids)
+                    pieces.append(ids)
                     sizes.append(total)
                     out.append((doc_id, number, log, inclusion))
             ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.concatenate(pieces)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -51,3 +52,27 @@ def test_paths_are_drawn_without_replacement():
     everything = subwords.sample_paths(shares, 50, draw)
     assert {tuple(p.tolist()) for p, _, _ in everything} == set(path) and len(everything) == len(path)
     assert all(i == pytest.approx(0) for _, _, i in everything)
+
+
+def test_every_segmentation_can_be_drawn():
+    lattice = subwords.Lattice(Path(MODEL).read_bytes())
+    word = " inform"
+
+    def ways(at):
+        if at == len(word):
+            return [((), 0.0)]
+        return [((lattice.known[word[at:end]][0], *ids), lattice.known[word[at:end]][1] + log)
+                for end in range(at + 1, len(word) + 1) if word[at:end] in lattice.known for ids, log in ways(end)]
+    expected = dict(ways(0))
+    total = np.logaddexp.reduce(list(expected.values()))
+    row, drawn = lattice.index([word])[0], {}
+    listed = [tuple(lattice.pieces[a:a + n].tolist()) for a, n in zip(lattice.first[row], lattice.size[row])]
+    draw = np.random.default_rng(3)
+
+    def other(_, choice):
+        drawn[choice], log, rest = lattice.draw_other(word, [*listed, *drawn.values()], draw)
+        return log, rest
+    found = subwords.sample_paths(lattice.shares[[row]], 10_000, draw, other)
+    got = {(listed[p[0]] if p[0] < subwords.CHOICES else drawn[p[0]]): log for p, log, _ in found}
+    assert len(expected) > subwords.CHOICES and len(found) == len(expected) and got.keys() == expected.keys()
+    assert all(log == pytest.approx(expected[ids] - total, abs=1e-6) for ids, log in got.items())
