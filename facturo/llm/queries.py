@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturo.llm.alignment import align_tokens
 from facturo.llm.exact_search import best_scores
+from facturo.llm.infilling import digest_texts, fill_in_middle, restore_order
 from facturo.llm.language import fit_languages, identify_languages
 from facturo.llm.near_duplicates import near_duplicates
 from facturo.llm.packing import pack_batches
@@ -17,8 +20,12 @@ from facturo.llm.quality import fit_quality, score_quality, text_statistics
 from facturo.llm.repeated_lines import repeated_passages, without_passages
 from facturo.llm.subwords import sample_segmentations
 from facturo.llm.tokens import token_checksums, token_counts, write_tokens
+from facturo.llm.url_rules import judge_urls
 from facturo.session import run_folder
 
+URL_RULES = """SELECT * FROM VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, action)"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -106,3 +113,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled subword segmentations of every document."""
     return sample_segmentations(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), k=2)
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    return digest_texts(restore_order(fill_in_middle(_table(spark, data_dir, "documents"), seed=7)))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how common its token pairs are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+
+    def digest(groups: str) -> str:
+        return hashlib.sha256(groups.encode()).hexdigest()
+
+    aligned = align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"), digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address."""
+    return judge_urls(_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
