@@ -6,8 +6,8 @@ report are coarse cuts: they count characters, so a token that ends inside a cha
 several bytes has no cut of its own.  The decoded bytes of the tokens place those.
 
 Neither tokenizer joins characters across the start of a word, so a text is aligned as a
-row of units (white space and the characters up to the next space), and each task aligns a
-distinct unit once.  Texts are handled in blocks of bounded size.  A block keeps the units
+row of units (what follows one space up to the next), and each task aligns a distinct unit
+once.  New units are encoded together, as one text.  Texts are handled in blocks of bounded size.  A block keeps the units
 of its documents and its distinct token pairs; these are counted over the corpus, and each
 block gets back the counts of its own pairs only.
 """
@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 import os
 from pathlib import Path
 import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,13 @@ from tokenizers import Tokenizer
 from facturo.session import run_folder
 
 #: Texts are handled together until a block holds this many characters; a longer text forms a block of its own.
-BLOCK_CHARACTERS = 1 << 22
+BLOCK_CHARACTERS = 1 << 21
 #: Distinct units that a Python worker keeps for later texts; it starts afresh beyond them.
-KEPT_UNITS = 800_000
-#: New units that are aligned together.
-UNITS_AT_ONCE = 10_000
+KEPT_UNITS = 300_000
+#: New units that are encoded as one text, and such texts in one call.
+UNITS_AT_ONCE, TEXTS_AT_ONCE = 500, 8
 
-# A unit starts at a space after anything but white space; the last character never is a unit.
+# Where spaces follow white space, a unit starts only at a space after something else, and the last character never is a unit.
 _UNIT_STARTS = re.compile(r"(?<=\S)(?= (?!\Z))")
 _DOCUMENT = {name: pa.int64() for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")} | {"groups": pa.string()}
 _BLOCK = _DOCUMENT | dict.fromkeys(("document_ends", "units", "unit_ends", "unit_pairs"), pa.int32()) | dict.fromkeys(("pairs", "pair_counts"), pa.int64())
@@ -52,10 +53,24 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printed} | {chr(256 + place): b for place, b in enumerate(others)}
 
 
+def units_of(text: str) -> list[str]:
+    """The units of a text, each without the space before it."""
+    units = text.split(" ")
+    return [unit[1:] for unit in _UNIT_STARTS.split(f" {text}")] if "" in units else units
+
+
+class _Numbers(dict):
+    """Numbers units from 1 on, as they are asked for."""
+
+    def __missing__(self, unit: str) -> int:
+        number = self[unit] = len(self) + 1
+        return number
+
+
 class Aligner:
-    """Aligns units and keeps what it found; a unit's place in ``sizes``, ``groups`` and ``links`` is its number.
+    """Aligns units and keeps what it found; ``sizes``, ``groups`` and ``links`` go by the units' numbers.
 
-    Number 0 stands for units whose decoded tokens aren't the text.
+    A unit that the decoded tokens don't give back has no tokens.
     """
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes) -> None:
@@ -72,67 +87,82 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.numbers = _Numbers()
         self.groups = [""]
         self.sizes, self.links, self.link_ends = array("i", [0, 0, 0]), array("q"), array("q", [0])
 
-    def learn(self, units: list[str]) -> None:
-        """Align new units: all of them at once, as if they stood in one long text."""
-        left = ((unit.ids, unit.offsets) for unit in self.left.encode_batch(units, add_special_tokens=False))
-        # The model puts the first space there itself.
-        right = ((unit["ids"], unit["offsets"]) for unit in self.right.encode([unit[1:] for unit in units], return_type="offset_mapping", num_threads=1))
-        self.known.update(dict.fromkeys(units, 0))
-        good = []
-        for unit, a, b in zip(units, left, right, strict=True):
-            raw = unit.encode()
-            if all(b"".join(map(side.__getitem__, ids)) == raw for side, (ids, _) in zip(self.bytes, (a, b), strict=True)):
-                self.known[unit] = len(self.groups) + len(good)
-                good.append((len(unit), len(raw), a, b))
-        if good:
-            characters, lengths, *sides = zip(*good, strict=True)
-            self._align(np.array(characters), np.array(lengths), *sides)
-
-    def _cuts(self, side: int, tokens: tuple, characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids and end bytes of one side's tokens, and how many each unit has."""
-        counts = np.array([len(ids) for ids, _ in tokens])
-        ids = np.fromiter(chain.from_iterable(ids for ids, _ in tokens), np.int64, counts.sum())
-        spans = np.fromiter(chain.from_iterable(chain.from_iterable(spans for _, spans in tokens)), np.int64, 2 * counts.sum())
-        coarse = spans[1::2] + side + np.repeat(np.cumsum(lengths) - lengths, counts)
-        return ids, np.where(np.repeat(characters == lengths, counts), coarse, np.cumsum(self.widths[side][ids])), counts
-
-    def _align(self, characters: np.ndarray, lengths: np.ndarray, left: tuple, right: tuple) -> None:
-        a_ids, a_ends, a_counts = self._cuts(0, left, characters, lengths)
-        b_ids, b_ends, b_counts = self._cuts(1, right, characters, lengths)
+    def learn(self) -> None:
+        """Align the units that have numbers only."""
+        new = list(islice(self.numbers, len(self.groups) - 1, None))
+        texts, own = [], []
+        for unit in new:
+            # After a unit that ends with a space, the next one could be cut otherwise.
+            if not own or len(own) == UNITS_AT_ONCE or own[-1][-1:] == " ":
+                texts.append(own := [])
+            own.append(unit)
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            self._encode(texts[first:first + TEXTS_AT_ONCE])
+
+    def _encode(self, texts: list[list[str]]) -> None:
+        joined = [" ".join(units) for units in texts]
+        left = self.left.encode_batch([f" {text}" for text in joined], add_special_tokens=False)
+        for units, text, a in zip(texts, joined, left, strict=True):
+            raw, coarse = f" {text}".encode(), text.isascii()
+            # The model puts the first space there itself.
+            b = self.right.encode(text, return_type="offset_mapping") if coarse else {"ids": self.right.encode(text)}
+            ids = a.ids, b["ids"]
+            if all(b"".join(map(known.__getitem__, own)) == raw for known, own in zip(self.bytes, ids, strict=True)):
+                cuts = (self._coarse_cuts(a.offsets, 0), self._coarse_cuts(b["offsets"], 1)) if coarse else map(self._byte_cuts, self.widths, ids)
+                self._align(np.array([len(unit.encode()) + 1 for unit in units]), *map(np.array, ids), *cuts)
+            elif len(units) > 1:
+                self._encode([[unit] for unit in units])
+            else:
+                self.groups.append("")
+                self.sizes.extend((0, 0, 0))
+                self.link_ends.append(len(self.links))
+
+    @staticmethod
+    def _coarse_cuts(spans: list[tuple[int, int]], added: int) -> np.ndarray:
+        """The byte after each token, from its span, in a text whose characters have one byte each."""
+        return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans))[1::2] + added
+
+    @staticmethod
+    def _byte_cuts(widths: np.ndarray, ids: list[int]) -> np.ndarray:
+        """The byte after each token, from the decoded bytes: a token may end inside a character."""
+        return np.cumsum(widths[ids])
+
+    def _align(self, lengths: np.ndarray, a_ids: np.ndarray, b_ids: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> None:
         unit_ends = np.cumsum(lengths)
         # Between two neighbouring cuts of either side lies one token of each.
-        cuts, both = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
+        ends = np.sort(np.concatenate((a_ends, b_ends)))
+        repeated = np.diff(ends, prepend=-1) == 0
+        cuts, both = ends[~repeated], ends[repeated]
         links = a_ids[np.searchsorted(a_ends, cuts)] << 32 | b_ids[np.searchsorted(b_ends, cuts)]
         self.link_ends.extend((len(self.links) + np.searchsorted(cuts, unit_ends, side="right")).tolist())
         self.links.frombytes(links.tobytes())
-        groups = np.diff(np.searchsorted(both, unit_ends, side="right"), prepend=0)
-        self.sizes.frombytes(np.stack((a_counts, b_counts, groups), 1).astype(np.int32).tobytes())
+        a_last, b_last, last = (np.searchsorted(places, unit_ends, side="right") for places in (a_ends, b_ends, both))
+        self.sizes.frombytes(np.diff(np.stack((a_last, b_last, last), 1), axis=0, prepend=0).astype(np.int32).tobytes())
         # Write the ids group by group, each behind its mark: 1 within a side, 2 before a further group, 3 between the sides.
         a_group, b_group = np.searchsorted(both, a_ends), np.searchsorted(both, b_ends)
         a_marks = np.where(np.diff(a_group, prepend=-1) > 0, 2, 1)
-        a_marks[np.cumsum(a_counts) - a_counts] = 0
+        a_marks[np.append(0, a_last[:-1])] = 0
         b_marks = np.where(np.diff(b_group, prepend=-1) > 0, 3, 1)
         order = np.argsort(np.concatenate((2 * a_group, 2 * b_group + 1)), kind="stable")
         codes = np.concatenate((a_ids, b_ids)) + np.concatenate((a_marks, b_marks)) * (len(self.written) // 4)
-        written = list(map(self.written.__getitem__, codes[order].tolist()))
-        ends = np.cumsum(a_counts + b_counts).tolist()
+        written, ends = list(map(self.written.__getitem__, codes[order].tolist())), (a_last + b_last).tolist()
         self.groups.extend("".join(written[start:end]) for start, end in zip([0, *ends], ends, strict=False))
 
-    def numbers(self, texts: list[str]) -> list[np.ndarray]:
+    def units(self, texts: list[str]) -> list[np.ndarray]:
         """The numbers of each text's units; a text that is empty, or that a tokenizer doesn't give back, has none."""
-        units = [_UNIT_STARTS.split(" " + text) if text else [] for text in texts]
-        new = set().union(*units)
-        if len(self.known) + len(new) > KEPT_UNITS:
+        if len(self.numbers) > KEPT_UNITS:
             self.forget()
-        new = list(new - self.known.keys())
-        for first in range(0, len(new), UNITS_AT_ONCE):
-            self.learn(new[first:first + UNITS_AT_ONCE])
-        found = [np.fromiter(map(self.known.__getitem__, own), np.int32, len(own)) for own in units]
-        return [own if own.all() else own[:0] for own in found]
+        found = []
+        for text in texts:
+            own = units_of(text) if text else []
+            found.append(np.fromiter(map(self.numbers.__getitem__, own), np.int32, len(own)))
+        self.learn()
+        known = np.frombuffer(self.sizes, np.int32)[::3] > 0
+        return [own if known[own].all() else own[:0] for own in found]
 
 
 _ALIGNERS: dict[int, Aligner] = {}
@@ -157,7 +187,7 @@ def _ranges(ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _block(aligner: Aligner, texts: list[str], shown: Callable[[str], str]) -> dict:
     """The columns of one block, but for doc_id."""
-    found = aligner.numbers(texts)
+    found = aligner.units(texts)
     sizes = np.frombuffer(aligner.sizes, np.int32).reshape(-1, 3)
     links, link_ends = np.frombuffer(aligner.links, np.int64), np.frombuffer(aligner.link_ends, np.int64)
     a, b, both = np.array([sizes[own].sum(0, dtype=np.int64) for own in found]).T
@@ -212,12 +242,12 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str, sh
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _worker_aligner(*models.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            sizes = np.cumsum([0, *map(len, texts)])
+            sizes = np.cumsum(np.append(0, pc.fill_null(pc.utf8_length(batch.column(1)), 0)))
             first = 0
-            while first < len(texts):
+            while first < batch.num_rows:
                 last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + BLOCK_CHARACTERS, side="right")) - 1)
-                block = {"doc_id": batch.column(0)[first:last]} | _block(aligner, texts[first:last], shown)
+                texts = [text or "" for text in batch.column(1)[first:last].to_pylist()]
+                block = {"doc_id": batch.column(0)[first:last]} | _block(aligner, texts, shown)
                 lists = [pa.ListArray.from_arrays([0, len(block[name])], pa.array(block[name]).cast(kind)) for name, kind in _BLOCK.items()]
                 yield pa.record_batch([pa.array([number]), *lists], ["block", *_BLOCK])
                 first, number = last, number + 1
