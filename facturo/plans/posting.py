@@ -1,22 +1,31 @@
-"""Posting and confirmation jobs: requests go out in batches, replies come back into an
-append-only outcome log, and the latest outcome per invoice is applied by key."""
+"""Posting and confirming invoices, and storing what the ERP made of them.
+
+Everything lies in one folder: a ledger of requests and replies, and the current state of
+all stored invoices.  Each function can stop at any point and be run again.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
+import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.operators import outcomes, payloads
-from facturo.operators.admission import AdmissionBook
+from facturo import schemas
+from facturo.operators import outcomes, payloads, writeback
+from facturo.operators.admission import AdmissionBook, billing_period
+from facturo.operators.consolidated import ConsolidatedBook
+from facturo.operators.requests import request_states
+from facturo.operators.sequence import sequence_within
 from facturo.rules import Rules
-from facturo.session import run_folder
-from facturo.sinks.deliver import deliver
-from facturo.sinks.tables import read_partitions, replace_partitions, table_exists, write_snapshot
+from facturo.sinks.ledger import RequestLedger
+from facturo.sinks.tables import write_snapshot
+from facturo.sinks.versions import VersionedTable
 from facturo.sources.tables import Tables
 
+Transport = Callable[[str], str]
+
 
 def snapshot_invoice_state(history: DataFrame, root: str) -> str:
     """Write the latest state of every stored invoice as a new snapshot under ``root``.
@@ -27,70 +36,117 @@ def snapshot_invoice_state(history: DataFrame, root: str) -> str:
     return write_snapshot(outcomes.current_state(history), root)
 
 
-def post_invoices(tables: Tables, out_dir: str, transport: Callable[[str], str], parallelism: int,
-                  run_ts: dt.datetime, rules: Rules | None = None, size: int | None = None) -> dict[str, str]:
-    """Send the invoices of sendable admission uploads in batches and log each invoice's acknowledgement.
+def ledger_of(tables: Tables, folder: str) -> RequestLedger:
+    return RequestLedger(tables.spark, f"{folder.rstrip('/')}/ledger")
+
+
+def invoice_state(tables: Tables, folder: str) -> VersionedTable:
+    return VersionedTable(tables.spark, f"{folder.rstrip('/')}/invoice_state")
+
 
-    1. The outbox holds one SOAP request per batch (replaced per upload on a rerun).
-       Invoices that the log already shows as accepted are left out.
-    2. Delivery sends this run's requests ``parallelism`` requests at a time; responses
-       and transport errors are written once.
-    3. Each batch's reply is split into tokens and matched to its own members by
-       position; a batch whose token count is wrong completes none of them.
-    4. The invoice outcome log gets one row per invoice, stamped ``run_ts``.
+def with_outcomes(tables: Tables, folder: str) -> Tables:
+    """The tables with what was posted, confirmed and stored in ``folder`` added.
+
+    Imports that read these tables see the stored invoices: an admission confirmed here
+    counts as a repeat from then on.
     """
+    replies = ledger_of(tables, folder).replies
+    posts = replies.where("kind = 'post'").select(
+        "upload_id", F.col("number").cast("int").alias("batch_no"), F.col("members").alias("invoice_keys"), "sent_at", "response")
+    confirms = replies.where("kind = 'confirm'").select(F.col("key").alias("document_code"), F.col("sent_at").alias("received_at"), "response")
+    journal = replies.where("kind = 'journal'").select("upload_id", F.col("number").alias("row_no"), "sent_at", "response", "error")
+    return tables.replacing(
+        invoice_post_replies=tables.invoice_post_replies.unionByName(posts),
+        invoice_confirm_replies=tables.invoice_confirm_replies.unionByName(confirms),
+        journal_replies=tables.journal_replies.unionByName(journal),
+        invoice_history=tables.invoice_history.unionByName(invoice_state(tables, folder).read(schemas.INVOICE_HISTORY)))
+
+
+def states_of(tables: Tables, rules: Rules) -> DataFrame:
+    """What became of every request that the tables know of."""
+    return request_states(tables.invoice_post_replies, tables.invoice_confirm_replies, tables.journal_replies, rules)
+
+
+def _settled(states: DataFrame, kind: str, checked: DataFrame | None) -> DataFrame:
+    """Keys that mustn't be sent again: accepted ones, and those in doubt unless somebody has checked them."""
+    found = states.where((F.col("kind") == kind) & F.col("state").isin("accepted", "in_doubt"))
+    if checked is not None:
+        found = found.join(checked.select("kind", "key").withColumn("state", F.lit("in_doubt")), ["kind", "key", "state"], "left_anti")
+    return found.select("key")
+
+
+def _sendable(tables: Tables, flow: str, rules: Rules) -> tuple[DataFrame, tuple[str, str]]:
+    """(upload_id, invoice, payload) of every invoice of ``flow`` whose upload may be sent, and their SOAP operation."""
+    if flow == rules.flow_consolidated:
+        book = ConsolidatedBook(tables, rules)
+        found = payloads.consolidated_payloads(book.invoices, book.header_fields, book.sales_line, book.annex, book.dimensions,
+                                               billing_period(tables.uploads, rules), rules)
+        sendable = book.invoice_table.where("sendable").select("upload_id", "nit")
+        return found.join(sendable, ["upload_id", "nit"], "left_semi").withColumnRenamed("nit", "invoice"), payloads.CONSOLIDATED_OPERATION
     book = AdmissionBook(tables, rules)
-    r = book.rules
-    root = out_dir.rstrip("/")
-    paths = {n: f"{root}/{n}" for n in ("outbox", "responses", "invoice_log")}
-    to_send = book.resolved.join(book.gate.filter("may_send").select("upload_id"), "upload_id", "left_semi")
-    processed = tables.uploads.select("upload_id")
-    batches = book.batches(size)
-    if table_exists(tables.spark, paths["invoice_log"]):
-        accepted = tables.spark.read.parquet(paths["invoice_log"]).filter("is_complete").select("upload_id", "group_code")
-        place = F.row_number().over(Window.partitionBy("upload_id", "batch_no").orderBy("pos")) - 1
-        batches = batches.join(accepted, ["upload_id", "group_code"], "left_anti").withColumn("pos", place)
-    # The log grows at the end of this run, so the batches are fixed before it.
-    batches.write.parquet(members_path := f"{run_folder(tables.spark, 'posting')}/batches")
-    batches = tables.spark.read.parquet(members_path)
-    envelopes = payloads.batch_envelopes(
-        payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, r),
-        batches, payloads.INVOICE_OPERATION, "group_code")
-    outbox = envelopes.select(F.concat_ws(":", "upload_id", F.col("batch_no").cast("string")).alias("request_id"),
-                              "upload_id", "batch_no", F.col("envelope").alias("body"))
-    replace_partitions(outbox, paths["outbox"], ["upload_id"], processed)
-    stored = read_partitions(tables.spark, paths["outbox"]).join(batches.select("upload_id", "batch_no").distinct(), ["upload_id", "batch_no"], "left_semi")
-    deliver(stored, transport, parallelism).write.mode("append").parquet(paths["responses"])
-    replies = (tables.spark.read.parquet(paths["responses"])
-               .join(stored.select("request_id", "upload_id", "batch_no"), "request_id")
-               .groupBy("upload_id", "batch_no").agg(F.max_by(F.struct("response", "error"), "sent_at").alias("_r")))
-    members = (batches.join(replies, ["upload_id", "batch_no"], "left")
-               .select("upload_id", "group_code", "batch_no", F.col("pos").alias("batch_pos"),
-                       F.col("_r.response").alias("post_response"), F.col("_r.error").alias("transport_error"),
-                       F.lit(run_ts).cast("timestamp_ntz").alias("modified")))
-    matched = outcomes.acknowledgement_match(members)
-    log = (matched.join(members.select("upload_id", "group_code", "batch_no", "batch_pos", "post_response",
-                                       "transport_error"), ["upload_id", "batch_no", "batch_pos", "group_code"])
-           .select("upload_id", "group_code", "batch_no", "batch_pos", "document_code", "is_complete",
-                   F.coalesce("error", "transport_error").alias("error"), "batch_flagged", "post_response",
-                   F.lit(run_ts).cast("timestamp_ntz").alias("modified")))
-    log.write.mode("append").parquet(paths["invoice_log"])
-    return paths
-
-
-def confirm_invoices(state: DataFrame, out_dir: str, transport: Callable[[str], str], parallelism: int,
-                     run_ts: dt.datetime) -> str:
-    """Request confirmation of every posted, unconfirmed invoice; log the codes read from each reply."""
-    log_path = f"{out_dir.rstrip('/')}/confirmation_log"
-    pending = outcomes.pending_confirmations(state)
-    requests = outcomes.confirmation_requests(pending).select(
-        F.concat_ws(":", "upload_id", "group_code").alias("request_id"), "upload_id", "group_code", "body")
-    sent = deliver(requests, transport, parallelism)
-    replies = (requests.select("request_id", "upload_id", "group_code").join(sent, "request_id")
-               .select("upload_id", "group_code", F.lit(run_ts).cast("timestamp_ntz").alias("modified"),
-                       F.col("response").alias("confirm_response"), "error"))
-    read = outcomes.confirmation_outcomes(replies.filter(F.col("confirm_response").isNotNull()))
-    (replies.join(read, ["upload_id", "group_code", "modified"], "left")
-     .withColumn("confirmed", F.coalesce("confirmed", F.lit(False)))
-     .write.mode("append").parquet(log_path))
-    return log_path
+    to_send = book.resolved.join(book.gate.where("may_send"), "upload_id", "left_semi")
+    found = payloads.invoice_payloads(to_send, book.headers, book.lines, book.dimensions, rules)
+    return found.withColumnRenamed("group_code", "invoice"), payloads.INVOICE_OPERATION
+
+
+def post_invoices(tables: Tables, folder: str, transport: Transport, parallelism: int, flow: str = Rules.flow_admission,
+                  rules: Rules | None = None, size: int | None = None, checked: DataFrame | None = None) -> None:
+    """Post the invoices of ``flow`` (admission or consolidated uploads) that may be sent, in batches of ``size``.
+
+    First, what an earlier run left unsent is sent.  Invoices that the ERP accepted, ever,
+    aren't posted again, nor are those in doubt, unless ``checked`` lists them (kind ``post``,
+    key ``upload:invoice``).  Refused ones are, in new batches: batch numbers count on.
+    """
+    rules = rules or Rules()
+    size = rules.invoices_per_request if size is None else size
+    if size < 1:
+        raise ValueError("batch size must be at least 1")
+    ledger = ledger_of(tables, folder)
+    ledger.resume(transport, parallelism)
+    known = with_outcomes(tables, folder)
+    found, operation = _sendable(known, flow, rules)
+    complete = known.invoice_history.where("is_complete").select(F.concat_ws(":", "upload_id", "group_code").alias("key"))
+    settled = _settled(states_of(known, rules), "post", checked).union(complete).distinct()
+    waiting = found.withColumn("key", F.concat_ws(":", "upload_id", "invoice")).join(settled, "key", "left_anti")
+    next_batch = known.invoice_post_replies.groupBy("upload_id").agg((F.max("batch_no") + 1).alias("_next"))
+    place = F.col("_place")
+    batches = (sequence_within(waiting.select("upload_id", "invoice"), ["upload_id"], ["invoice"], out="_place").join(next_batch, "upload_id", "left")
+               .select("upload_id", "invoice", (F.coalesce("_next", F.lit(0)) + F.floor(place / size)).alias("batch_no"), (place % size).alias("pos")))
+    ledger.send(payloads.batch_envelopes(found, batches, operation, "invoice").select(
+        F.lit("post").alias("kind"), F.concat_ws(":", "upload_id", F.col("batch_no").cast("string")).alias("key"), "upload_id",
+        F.col("batch_no").cast("long").alias("number"), "members", F.col("envelope").alias("body")), transport, parallelism)
+
+
+def confirm_invoices(tables: Tables, folder: str, transport: Transport, parallelism: int, rules: Rules | None = None,
+                     checked: DataFrame | None = None) -> None:
+    """Ask once for the confirmation of every accepted invoice, of either flow, that has none.
+
+    Refused confirmations are asked for again; those in doubt only if ``checked`` lists them
+    (kind ``confirm``, key the document code).
+    """
+    rules = rules or Rules()
+    ledger = ledger_of(tables, folder)
+    ledger.resume(transport, parallelism)
+    known = with_outcomes(tables, folder)
+    stored = outcomes.current_state(known.invoice_history).where("is_complete")
+    accepted = writeback.posting_answers(known.invoice_post_replies).select(F.col("accepted_code").alias("key"))
+    confirmed = stored.where("is_confirm").select(F.col("document_code").alias("key"))
+    waiting = (stored.select(F.col("document_code").alias("key")).union(accepted).where("key is not null").distinct()
+               .join(confirmed.union(_settled(states_of(known, rules), "confirm", checked)), "key", "left_anti"))
+    ledger.send(waiting.select(
+        F.lit("confirm").alias("kind"), "key", F.lit(None).cast("string").alias("upload_id"), F.lit(None).cast("long").alias("number"),
+        F.array("key").alias("members"), F.to_json(F.struct(F.col("key").alias("no"))).alias("body")), transport, parallelism)
+
+
+def store_invoice_state(tables: Tables, folder: str, run_ts: dt.datetime, rules: Rules | None = None) -> str:
+    """Merge all replies into the stored admission invoices, as the new current version of their state.
+
+    Merging the same replies again changes nothing, and no stored invoice is lost.
+    """
+    rules = rules or Rules()
+    known = with_outcomes(tables, folder)
+    merged = writeback.merged_invoices(outcomes.current_state(known.invoice_history), known.uploads, known.invoice_post_replies,
+                                       known.invoice_confirm_replies, rules.flow_admission)
+    empty = tables.spark.createDataFrame([], schemas.INVOICE_HISTORY)
+    rows = empty.unionByName(merged.withColumn("modified", F.lit(run_ts).cast("timestamp_ntz")), allowMissingColumns=True)
+    return invoice_state(tables, folder).replace(rows)
