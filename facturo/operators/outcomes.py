@@ -124,6 +124,12 @@ def reconciliation_rows(lines: DataFrame, state: DataFrame) -> DataFrame:
         "upload_id", "row_no", "group_code", "document_confirm", "document_code", "cells")
 
 
+def create_outcome(reply: Column, rules: Rules) -> Column:
+    """Created, Repeated (the ERP had it already) or Error, as the reply to one create request says."""
+    repeated = F.coalesce(json_error_code(reply) == rules.repeated_entity_code, F.lit(False))
+    return F.when(json_object_without_error(reply), F.lit("Created")).when(repeated, F.lit("Repeated")).otherwise(F.lit("Error"))
+
+
 def create_outcomes(registry: DataFrame, dimensions: DataFrame, rules: Rules) -> DataFrame:
     """Recorded create replies of patients and dimensions classified as Created, Repeated or Error."""
     replies = (registry.filter(F.col("sync_response").isNotNull())
@@ -131,10 +137,7 @@ def create_outcomes(registry: DataFrame, dimensions: DataFrame, rules: Rules) ->
                .unionByName(dimensions.filter(F.col("response").isNotNull())
                             .select(F.lit("dimension").alias("source"), F.col("code").alias("key"),
                                     F.col("response").alias("reply"))))
-    outcome = (F.when(json_object_without_error(F.col("reply")), F.lit("Created"))
-               .when(F.coalesce(json_error_code(F.col("reply")) == rules.repeated_entity_code, F.lit(False)),
-                     F.lit("Repeated"))
-               .otherwise(F.lit("Error")))
+    outcome = create_outcome(F.col("reply"), rules)
     return replies.select("source", "key", outcome.alias("outcome")).withColumn(
         "synced", F.col("outcome").isin("Created", "Repeated"))
 

@@ -6,7 +6,6 @@ all stored invoices.  Each function can stop at any point and be run again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 import datetime as dt
 
 from pyspark.sql import DataFrame
@@ -19,14 +18,11 @@ from facturo.operators.consolidated import ConsolidatedBook
 from facturo.operators.requests import request_states
 from facturo.operators.sequence import sequence_within
 from facturo.rules import Rules
-from facturo.sinks.ledger import RequestLedger
+from facturo.sinks.ledger import RequestLedger, Transport
 from facturo.sinks.tables import write_snapshot
 from facturo.sinks.versions import VersionedTable
 from facturo.sources.tables import Tables
 
-Transport = Callable[[str], str]
-
-
 def snapshot_invoice_state(history: DataFrame, root: str) -> str:
     """Write the latest state of every stored invoice as a new snapshot under ``root``.
 
@@ -67,7 +63,7 @@ def states_of(tables: Tables, rules: Rules) -> DataFrame:
     return request_states(tables.invoice_post_replies, tables.invoice_confirm_replies, tables.journal_replies, rules)
 
 
-def _settled(states: DataFrame, kind: str, checked: DataFrame | None) -> DataFrame:
+def settled_keys(states: DataFrame, kind: str, checked: DataFrame | None) -> DataFrame:
     """Keys that mustn't be sent again: accepted ones, and those in doubt unless somebody has checked them."""
     found = states.where((F.col("kind") == kind) & F.col("state").isin("accepted", "in_doubt"))
     if checked is not None:
@@ -106,7 +102,7 @@ def post_invoices(tables: Tables, folder: str, transport: Transport, parallelism
     known = with_outcomes(tables, folder)
     found, operation = _sendable(known, flow, rules)
     complete = known.invoice_history.where("is_complete").select(F.concat_ws(":", "upload_id", "group_code").alias("key"))
-    settled = _settled(states_of(known, rules), "post", checked).union(complete).distinct()
+    settled = settled_keys(states_of(known, rules), "post", checked).union(complete).distinct()
     waiting = found.withColumn("key", F.concat_ws(":", "upload_id", "invoice")).join(settled, "key", "left_anti")
     next_batch = known.invoice_post_replies.groupBy("upload_id").agg((F.max("batch_no") + 1).alias("_next"))
     place = F.col("_place")
@@ -132,7 +128,7 @@ def confirm_invoices(tables: Tables, folder: str, transport: Transport, parallel
     accepted = writeback.posting_answers(known.invoice_post_replies).select(F.col("accepted_code").alias("key"))
     confirmed = stored.where("is_confirm").select(F.col("document_code").alias("key"))
     waiting = (stored.select(F.col("document_code").alias("key")).union(accepted).where("key is not null").distinct()
-               .join(confirmed.union(_settled(states_of(known, rules), "confirm", checked)), "key", "left_anti"))
+               .join(confirmed.union(settled_keys(states_of(known, rules), "confirm", checked)), "key", "left_anti"))
     ledger.send(waiting.select(
         F.lit("confirm").alias("kind"), "key", F.lit(None).cast("string").alias("upload_id"), F.lit(None).cast("long").alias("number"),
         F.array("key").alias("members"), F.to_json(F.struct(F.col("key").alias("no"))).alias("body")), transport, parallelism)

@@ -19,6 +19,7 @@ from facturo.operators.consolidated import ConsolidatedBook
 from facturo.operators.consumption import STORED_COLUMNS, ConsumptionBook
 from facturo.operators.masters import MasterBook
 from facturo.operators.patients import PatientBook
+from facturo.operators.requests import request_states
 from facturo.operators.sheets import data_rows
 from facturo.rules import Rules
 from facturo.session import apply_job_conf
@@ -358,6 +359,12 @@ def payer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("upload_id", "row_no", "nit", F.col("reply_confirm").alias("document_confirm"), "document_code", "cells"))
 
 
+def request_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice, confirmation and journal request sent to the ERP: accepted, refused or in doubt, over all its attempts."""
+    t = _tables(spark, data_dir)
+    return request_states(t.invoice_post_replies, t.invoice_confirm_replies, t.journal_replies, Rules())
+
+
 def registry_journal_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient, dimension and journal requests still due, in the order in which they depend on each other."""
     t = _tables(spark, data_dir)

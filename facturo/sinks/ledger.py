@@ -44,7 +44,11 @@ def shared_store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def send_noted(request_id: str, body: str, transport: Callable[[str], str], store: fs.FileSystem, notes: str) -> tuple[str, str | None, str | None]:
+#: The caller's way to the ERP: takes a request's kind and body, gives the raw reply.
+Transport = Callable[[str, str], str]
+
+
+def send_noted(request_id: str, kind: str, body: str, transport: Transport, store: fs.FileSystem, notes: str) -> tuple[str, str | None, str | None]:
     """(time, response, error) of one request: as noted earlier, in doubt, or from sending it now."""
     name = hashlib.sha256(request_id.encode()).hexdigest()
     folder = f"{notes}/{name[:2]}"
@@ -60,7 +64,7 @@ def send_noted(request_id: str, body: str, transport: Callable[[str], str], stor
     with store.open_output_stream(begun) as file:
         file.write(now.encode())
     try:
-        reply = now, transport(body), None
+        reply = now, transport(kind, body), None
     except Exception as exc:
         reply = now, None, f"{type(exc).__name__}: {exc}"
     with store.open_output_stream(f"{replied}.part") as file:
@@ -84,7 +88,7 @@ class RequestLedger:
         """Every request that has a reply, with it."""
         return self.requests.join(read_written(self.spark, f"{self.root}/replies", REPLIES).dropDuplicates(["request_id"]), "request_id")
 
-    def resume(self, transport: Callable[[str], str], parallelism: int) -> None:
+    def resume(self, transport: Transport, parallelism: int) -> None:
         """Bring every stored request without a reply to an end, at most ``parallelism`` at a time."""
         if parallelism < 1:
             raise ValueError("parallelism must be at least 1")
@@ -93,17 +97,17 @@ class RequestLedger:
         def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             store, path = shared_store(root)
             for batch in batches:
-                rows = [(request_id, *send_noted(request_id, body, transport, store, f"{path}/notes"))
-                        for request_id, body in zip(batch["request_id"], batch["body"], strict=True)]
+                rows = [(request_id, *send_noted(request_id, kind, body, transport, store, f"{path}/notes"))
+                        for request_id, kind, body in zip(batch["request_id"], batch["kind"], batch["body"], strict=True)]
                 sent = pd.DataFrame(rows, columns=["request_id", "sent_at", "response", "error"])
                 yield sent.assign(sent_at=pd.to_datetime(sent["sent_at"], format="ISO8601"))
 
         answered = read_written(self.spark, f"{root}/replies", REPLIES).select("request_id")
-        waiting = self.requests.select("request_id", "body").join(answered, "request_id", "left_anti")
+        waiting = self.requests.select("request_id", "kind", "body").join(answered, "request_id", "left_anti")
         if not waiting.isEmpty():
             waiting.repartition(parallelism, "request_id").mapInPandas(send, REPLIES).write.mode("append").parquet(f"{root}/replies")
 
-    def send(self, requests: DataFrame, transport: Callable[[str], str], parallelism: int) -> None:
+    def send(self, requests: DataFrame, transport: Transport, parallelism: int) -> None:
         """Store ``requests`` (see REQUESTS), then send them, and what an earlier run left unsent.
 
         A kind and key may be requested again; each time is a request of its own.

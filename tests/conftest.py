@@ -15,7 +15,7 @@ from facturo.session import build_session
 
 TABLE_NAMES = ("billing_sheet", "patient_sheet", "dispensing_sheet", "uploads", "feed_pages", "erp_customers",
                "erp_items", "erp_contracts", "code_lists", "patient_registry", "patient_dimensions",
-               "invoice_history")
+               "invoice_history", "invoice_post_replies", "invoice_confirm_replies", "journal_replies")
 
 
 def data_root() -> Path:

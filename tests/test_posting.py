@@ -25,9 +25,9 @@ RUN = dt.datetime(2027, 1, 1)
 
 def stand_in_erp(calls: str, refuse: str = "", lose: bool = False):
     """Accepts every invoice but those with ``refuse`` in their key, and writes down each call; ``lose`` drops the replies."""
-    def erp(body: str) -> str:
+    def erp(kind: str, body: str) -> str:
         name = uuid.uuid4().hex
-        if body.startswith("{"):
+        if kind == "confirm":
             number = json.loads(body)["no"]
             Path(calls, f"confirm-{name}").write_text(number)
             reply = json.dumps({"value": f"FV{number};CUFE{number}"})
@@ -102,7 +102,7 @@ def test_a_crash_between_reply_and_log_resends_nothing(spark, unanswered, scratc
     store, path = shared_store(ledger.root)
     requests = ledger.requests.orderBy("request_id").collect()
     for r in requests[1:3]:
-        send_noted(r.request_id, r.body, stand_in_erp(calls), store, f"{path}/notes")
+        send_noted(r.request_id, r.kind, r.body, stand_in_erp(calls), store, f"{path}/notes")
     next(iter(sorted(Path(path, "notes").rglob("*.reply")))).rename(Path(scratch, "lost"))
     posting.post_invoices(unanswered, scratch, stand_in_erp(calls), 2, size=2)
     assert set(called(calls, "post").values()) == {1}
