@@ -28,7 +28,8 @@ GRAM_BITS = 15
 #: The model learns from at most about this many texts for each language and in all.
 TEXTS_PER_LANGUAGE = 500
 TEXTS_IN_ALL = 8_000
-LANDMARKS_PER_LANGUAGE = 48
+#: Landmark texts for each language, and at most about this many in all.
+LANDMARKS_PER_LANGUAGE, LANDMARKS_IN_ALL = 48, 800
 RIDGE = 1e-3
 
 # Letters fold to lower case; everything else in ASCII counts as one kind of gap.
@@ -85,17 +86,24 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     rows = sorted((r.lang, bytes(r.grams)) for r in chosen.mapInArrow(packed, "grams binary, lang string").toLocalIterator())
     names = sorted({lang for lang, _ in rows})
-    present = np.unpackbits(np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1), axis=1).astype(np.float32)
-    present /= np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+    packed = np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1)
+
+    def presence(chosen: slice | np.ndarray) -> np.ndarray:
+        present = np.unpackbits(packed[chosen], axis=1).astype(np.float32)
+        return present / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+
     own = np.array([names.index(lang) for lang, _ in rows])
     target = np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
-    marks = np.concatenate([np.random.default_rng(k).permutation(np.flatnonzero(own == k))[:LANDMARKS_PER_LANGUAGE] for k in range(len(names))])
-    near = (present @ present[marks].T).astype(np.float64)
+    each = min(LANDMARKS_PER_LANGUAGE, max(1, LANDMARKS_IN_ALL // len(names)))
+    marks = np.concatenate([np.random.default_rng(k).permutation(np.flatnonzero(own == k))[:each] for k in range(len(names))])
+    landmarks = presence(marks)
+    # Only a few texts are unpacked at a time.
+    near = np.concatenate([presence(slice(k, k + 256)) @ landmarks.T for k in range(0, len(rows), 256)]).astype(np.float64)
     # Each language weighs the same, however many texts it has.
     weight = 1 / np.bincount(own)[own][:, None]
     left = near.T @ (near * weight) + RIDGE * (near[marks] + np.eye(len(marks)))
     solved = np.linalg.solve(left, near.T @ (target * weight))
-    return LanguageModel(tuple(names), present[marks].T @ solved.astype(np.float32))
+    return LanguageModel(tuple(names), landmarks.T @ solved.astype(np.float32))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -269,22 +269,17 @@ def spanning(linked: np.ndarray) -> np.ndarray:
 
 
 def _widespread(documents: DataFrame, total: int, width: int) -> np.ndarray:
-    """Shingles that many unrelated documents of a sample have; copies share their least shingle and count once."""
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that many unrelated documents of a sample have, sorted; copies share their least shingle and count once."""
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column(0), width)]
-            yield pa.record_batch([pa.array(found, pa.binary())], ["shingles"])
+            for own in shingle_sets(batch.column(0), width):
+                if len(own):
+                    yield pa.record_batch([pa.array(own.view(np.int64)), pa.array(np.full(len(own), own[0]).view(np.int64))], ["shingle", "kind"])
 
     every = max(1, total // COST_SAMPLE)
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
-    found = [np.frombuffer(r[0], np.uint64) for r in sample.mapInArrow(sets, "shingles binary").toLocalIterator()]
-    found = [s for s in found if len(s)]
-    if not found:
-        return np.zeros(0, np.uint64)
-    kind = np.repeat([s[0] for s in found], [len(s) for s in found])
-    pairs = np.unique(np.stack((np.concatenate(found), kind)), axis=1)[0]
-    shingle, times = np.unique(pairs, return_counts=True)
-    return shingle[times >= WIDESPREAD]
+    times = sample.mapInArrow(shingles, "shingle long, kind long").distinct().groupBy("shingle").count()
+    return np.sort(np.array([r[0] for r in times.where(F.col("count") >= WIDESPREAD).select("shingle").collect()], np.int64).view(np.uint64))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
