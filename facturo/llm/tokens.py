@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from facturo.llm.words import text_slices, word_hashes
 
 #: Distinct words whose ids a Python worker keeps for later texts; it starts afresh beyond them.
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 _DOCUMENTS_PER_BATCH = 4096
 
 
@@ -70,7 +70,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
         """(ids, end of each row's ids) for consecutive slices of a string column; null counts as empty."""
-        for _, offsets, data in text_slices(column, 1 << 22):
+        for _, offsets, data in text_slices(column, 1 << 20):
             raw = data.tobytes()
             with np.errstate(over="ignore"):
                 # Case tells special tokens apart from text, and they hold "<|".
