@@ -25,6 +25,8 @@ UNKNOWN = "und"
 LONGEST_GRAM = 4
 #: Hash space of the n-grams.
 GRAM_BITS = 15
+#: Texts whose n-gram buckets are held at a time.
+ROWS_AT_ONCE = 256
 #: The model learns from at most about this many texts for each language and in all.
 TEXTS_PER_LANGUAGE = 500
 TEXTS_IN_ALL = 8_000
@@ -49,7 +51,9 @@ class LanguageModel:
 
 def gram_presence(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, presence of every n-gram bucket in each row) for consecutive slices of a string column."""
-    for first, offsets, data in text_slices(column):
+    slices = ((start + first, offsets, data) for start in range(0, len(column), ROWS_AT_ONCE)
+              for first, offsets, data in text_slices(column[start:start + ROWS_AT_ONCE]))
+    for first, offsets, data in slices:
         found = np.zeros((len(offsets) - 1, 1 << GRAM_BITS), bool)
         folded = _FOLD[data]
         grams = np.zeros(len(data), np.uint64)
@@ -98,7 +102,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     marks = np.concatenate([np.random.default_rng(k).permutation(np.flatnonzero(own == k))[:each] for k in range(len(names))])
     landmarks = presence(marks)
     # Only a few texts are unpacked at a time.
-    near = np.concatenate([presence(slice(k, k + 256)) @ landmarks.T for k in range(0, len(rows), 256)]).astype(np.float64)
+    near = np.concatenate([presence(slice(k, k + ROWS_AT_ONCE)) @ landmarks.T for k in range(0, len(rows), ROWS_AT_ONCE)]).astype(np.float64)
     # Each language weighs the same, however many texts it has.
     weight = 1 / np.bincount(own)[own][:, None]
     left = near.T @ (near * weight) + RIDGE * (near[marks] + np.eye(len(marks)))
