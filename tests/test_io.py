@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import re
+import zipfile
 
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from facturo.sinks.deliver import deliver
 from facturo.sinks.tables import append_with_audit, merge_new_rows
 from facturo.sinks.workbooks import write_sheet_workbooks
 from facturo.sources.tables import read_table
-from facturo.sources.workbooks import read_workbooks
+from facturo.sources.workbooks import decode_workbook, read_workbooks
 
 
 def _expected_kind(value, kind):
@@ -131,3 +133,13 @@ def test_reconciliation_workbooks_hold_every_report_row(spark, small_dir):
     for r in written:
         got[r.upload_id] = got.get(r.upload_id, 0) + r.rows
     assert got == per_upload
+
+
+def test_date_cells_keep_their_time():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as z:
+        z.writestr("xl/styles.xml", f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="1"><c r="A1" s="1"><v>45292</v></c>'
+                   '<c r="B1" s="1"><v>45292.604166666664</v></c><c r="C1"><v>45292.5</v></c></row></sheetData></worksheet>')
+    assert decode_workbook(content.getvalue()) == [(1, ["2024-01-01", "2024-01-01 14:30:00", "45292.5"], "ddn")]
