@@ -14,6 +14,9 @@ likely each path was to be among the emitted ones.
 
 from __future__ import annotations
 
+import bisect
+import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -26,11 +29,13 @@ from pyspark.sql import functions as F
 from facturo.llm.words import mix64
 
 #: Segmentations of a word that are listed; choice number CHOICES stands for all others.
-CHOICES = 4
+CHOICES = 6
 #: Exponent of a piece's frequency; lower values give more varied segmentations.
 SHARPNESS = 1.0
 #: Words whose segmentations a Python worker keeps for later texts.
 KEPT_WORDS = 800_000
+#: Words of at most KEPT_LENGTH characters whose whole lattices are kept too.
+KEPT_LATTICES, KEPT_LENGTH = 20_000, 32
 TEXTS_PER_BATCH = 1_024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +52,7 @@ class Lattice:
         self.byte_ids = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, pieces))
         self.fallback = float(np.float32(-2.0 * SHARPNESS * np.log(len(ids) + 2)))
-        hashes = np.array([self._hash(np.frombuffer(p.encode("utf-32-le"), np.uint32)) for p in pieces], np.uint64)
+        hashes = self._hashes(pieces)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids, np.int32)[order]
         self.weights = (-SHARPNESS * np.log(rank[order] + 2.0)).astype(np.float32)
@@ -57,14 +62,18 @@ class Lattice:
         self._forget()
 
     @staticmethod
-    def _hash(codes: np.ndarray) -> np.uint64:
-        total = np.zeros(1, np.uint64)
-        for c in codes.tolist():
-            total = total * _STEP + np.uint64(c) + np.uint64(1)
-        return mix64(total)[0]
+    def _hashes(pieces: list[str]) -> np.ndarray:
+        sizes, total = np.array([len(p) for p in pieces]), np.zeros(len(pieces), np.uint64)
+        for size in np.unique(sizes).tolist():
+            same = np.flatnonzero(sizes == size)
+            codes = np.frombuffer("".join(pieces[i] for i in same.tolist()).encode("utf-32-le"), np.uint32).reshape(-1, size)
+            for place in range(size):
+                total[same] = total[same] * _STEP + codes[:, place] + np.uint64(1)
+        return mix64(total)
 
     def _forget(self) -> None:
         self.words: dict[str, int] = {}
+        self.lattices: dict[str, tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]] = {}
         self.shares = np.zeros((0, CHOICES + 1))  # log-probability of each listed segmentation of a word, and of all others
         self.first = np.zeros((0, CHOICES), np.int64)
         self.size = np.zeros((0, CHOICES), np.int32)
@@ -72,10 +81,13 @@ class Lattice:
 
     def index(self, words: list[str]) -> np.ndarray:
         """Rows of the words in the tables, after learning the new ones."""
-        new = list({w for w in words if w not in self.words})
-        if new and len(self.words) + len(new) > KEPT_WORDS:
+        found = np.fromiter(map(self.words.get, words, itertools.repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        unknown = [words[i] for i in missing.tolist()]
+        new = list(set(unknown))
+        if self.words and len(self.words) + len(new) > KEPT_WORDS:
             self._forget()
-            new = list(set(words))
+            return self.index(words)
         by_length: dict[int, list[str]] = {}
         for w in new:
             by_length.setdefault(len(w), []).append(w)
@@ -91,24 +103,26 @@ class Lattice:
             self.shares = np.concatenate([self.shares, *(p[1] for p in parts)])
             self.first, self.size = np.concatenate([self.first, *first]), np.concatenate([self.size, *(p[2] for p in parts)])
             self.pieces = np.concatenate([self.pieces, *(p[3] for p in parts)])
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        found[missing] = np.fromiter(map(self.words.__getitem__, unknown), np.int64, len(unknown))
+        return found
 
     def _segment(self, words: list[str], length: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """The best segmentations of words of one length: their log-shares, numbers of pieces, and pieces in a row."""
         n, reach = len(words), min(self.longest, length)
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length).astype(np.uint64) + np.uint64(1)
-        weight = np.full((reach + 1, n, length), -np.inf, np.float32)
-        piece = np.full((reach + 1, n, length), -1, np.int32)
-        rolling = np.zeros((n, length), np.uint64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length).T.astype(np.uint64, order="C") + np.uint64(1)
+        # By number of characters, place in the word, and word.
+        weight = np.full((reach + 1, length, n), -np.inf, np.float32)
+        piece = np.full((reach + 1, length, n), -1, np.int32)
+        rolling = np.zeros((length, n), np.uint64)
         for size in range(1, reach + 1):
-            rolling = rolling[:, :length - size + 1] * _STEP + codes[:, size - 1:]
+            rolling = rolling[:length - size + 1] * _STEP + codes[size - 1:]
             mixed = mix64(rolling)
-            row, at = np.nonzero(self.maybe[mixed >> np.uint64(42)])
-            mixed = mixed[row, at]
+            at, row = np.nonzero(self.maybe[mixed >> np.uint64(42)])
+            mixed = mixed[at, row]
             place = np.minimum(np.searchsorted(self.hashes, mixed), len(self.hashes) - 1)
             known = self.hashes[place] == mixed
-            weight[size, row[known], at[known]] = self.weights[place[known]]
-            piece[size, row[known], at[known]] = self.ids[place[known]]
+            weight[size, at[known], row[known]] = self.weights[place[known]]
+            piece[size, at[known], row[known]] = self.ids[place[known]]
         spelt = piece[1] < 0
         weight[1][spelt], piece[1][spelt] = self.fallback, -1 - codes[spelt].astype(np.int32)
         best = np.full((length + 1, n, CHOICES), -np.inf)
@@ -117,11 +131,11 @@ class Lattice:
         back = np.zeros((length + 1, n, CHOICES), np.int32)
         for end in range(1, length + 1):
             sizes = range(1, min(reach, end) + 1)
-            ways = np.concatenate([best[end - s] + weight[s, :, end - s, None] for s in sizes], axis=1)
+            ways = np.concatenate([best[end - s] + weight[s, end - s, :, None] for s in sizes], axis=1)
             # Earlier ways win ties.
             back[end] = np.argsort(np.arange(ways.shape[1], dtype=np.float32) * 1e-5 - ways, axis=1)[:, :CHOICES]
             best[end] = np.take_along_axis(ways, back[end], axis=1)
-            steps = np.stack([weight[s, :, end - s] for s in sizes])
+            steps = np.stack([weight[s, end - s] for s in sizes])
             before = every[end - len(sizes):end][::-1] + steps
             most = before.max(0)
             every[end] = most + np.log(np.exp(before - most).sum(0))
@@ -135,7 +149,7 @@ class Lattice:
             way = back[at, rows, rank]
             size = np.where(at > 0, way // CHOICES + 1, 0)
             start = at - size
-            found.append(np.where(size > 0, piece[size, rows, np.minimum(start, length - 1)], 0))
+            found.append(np.where(size > 0, piece[size, np.minimum(start, length - 1), rows], 0))
             at, rank = start, np.where(size > 0, way % CHOICES, rank)
         steps = np.stack(found[::-1], axis=2)
         used = steps != 0
@@ -159,8 +173,10 @@ class Lattice:
         with np.errstate(divide="ignore"):
             return words, np.column_stack((shares, np.log(others))), sizes, pieces.astype(np.int32)
 
-    def draw_other(self, word: str, listed: list[tuple[int, ...]], draw: np.random.Generator) -> tuple[tuple[int, ...], float, float]:
-        """A segmentation that isn't ``listed``, its log-probability, and that of all that are still left then."""
+    def _lattice(self, word: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
+        """The steps (from where, pieces, log-weight) to each place of a word, and the forward sums there; kept for later texts."""
+        if word in self.lattices:
+            return self.lattices[word]
         edges: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
         every = [0.0]
         for end in range(1, len(word) + 1):
@@ -168,9 +184,18 @@ class Lattice:
             if word[end - 1] not in self.known:
                 own.append((end - 1, tuple(self.byte_ids[b] for b in word[end - 1].encode("utf-8", "surrogatepass")), self.fallback))
             edges.append(own)
-            every.append(float(np.logaddexp.reduce([every[at] + weight for at, _, weight in own])))
+            every.append(log_sum([every[at] + weight for at, _, weight in own]))
+        if len(word) <= KEPT_LENGTH:
+            if len(self.lattices) >= KEPT_LATTICES:
+                self.lattices.clear()
+            self.lattices[word] = edges, every
+        return edges, every
+
+    def draw_other(self, word: str, listed: list[tuple[int, ...]], draw: np.random.Generator) -> tuple[tuple[int, ...], float, float]:
+        """A segmentation that isn't ``listed``, its log-probability, and that of all that are still left then."""
+        edges, every = self._lattice(word)
 
-        def leaving(listed: list[tuple[int, ...]]) -> tuple[list[tuple], np.ndarray]:
+        def leaving(listed: list[tuple[int, ...]]) -> tuple[list[tuple], list[float]]:
             """The steps by which paths from the end leave all listed ones, and the log-probability of going on from each."""
             # A node: place, log-weight and pieces (linked) so far, and the listed paths that end so, with their pieces left.
             nodes, left, logs = [(len(word), 0.0, None, [(path, len(path)) for path in listed])], [], []
@@ -184,23 +209,36 @@ class Lattice:
                     else:
                         left.append(step)
                         logs.append(log + weight + every[at] - every[-1])
-            return left, np.array(logs)
+            return left, logs
 
-        def pick(logs: np.ndarray) -> int:
-            return int(np.argmax(logs + draw.gumbel(size=len(logs))))
+        def pick(logs: list[float]) -> int:
+            if len(logs) == 1:
+                return 0
+            most = max(logs)
+            sums = list(itertools.accumulate(math.exp(x - most) for x in logs))
+            return min(bisect.bisect_right(sums, draw.random() * sums[-1]), len(logs) - 1)
 
         left, logs = leaving(listed)
         at, log, behind, _ = left[pick(logs)]
         while at:
-            start, ids, weight = edges[at][pick(np.array([every[a] + w for a, _, w in edges[at]]))]
+            start, ids, weight = edges[at][pick([every[a] + w for a, _, w in edges[at]])]
             at, log, behind = start, log + weight, (ids, behind)
         path: list[int] = []
         while behind:
             path += behind[0]
             behind = behind[1]
-        found = tuple(path)
-        rest = leaving([*listed, found])[1]
-        return found, log - every[-1], float(np.logaddexp.reduce(rest)) if len(rest) else -np.inf
+        found, log = tuple(path), log - every[-1]
+        before = log_sum(logs)
+        if log - before < -1e-6:
+            return found, log, before + math.log(-math.expm1(log - before))
+        # Next to nothing is left, or nothing: a difference would be all rounding.
+        return found, log, log_sum(leaving([*listed, found])[1])
+
+
+def log_sum(logs: list[float]) -> float:
+    """The logarithm of a sum of numbers given by their logarithms."""
+    most = max(logs, default=-math.inf)
+    return most + math.log(sum(math.exp(x - most) for x in logs)) if most > -math.inf else most
 
 
 def sample_paths(shares: np.ndarray, k: int, draw: np.random.Generator,
