@@ -11,6 +11,8 @@ Everything here is made of Spark's own column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ BESIDE = 48
 DISCLOSURE = 0.9
 #: ... where so many more occurrences elsewhere are assumed, as few sightings prove little.
 ELSEWHERE = 0.5
+#: Findings that are placed together, so that the work in a text doesn't grow with their square.
+BLOCK = 128
 
 # The possessive quantifiers and the look-behinds keep matching linear on long runs; they
 # don't change what is found.  \G lets a match start right where the last one ended.
@@ -36,20 +40,42 @@ _TERM = r"(?<!\p{L})\p{Lu}\p{Ll}++(?!\p{L})"
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array that isn't empty, cut into arrays of BLOCK items."""
+    last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))
+
+
+def _before(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number, all earlier ones joined, starting from 0; ``numbers`` isn't empty.
+
+    Each step copies what it has so far, so blocks are joined first, and then what lies before each.
+    """
+    def run(block: Column) -> Column:
+        return F.aggregate(block, F.array(F.lit(0)), lambda so_far, x: F.concat(so_far, F.array(join(F.element_at(so_far, -1), x))))
+
+    def shifted(parts: Column) -> Column:
+        offsets = F.slice(run(F.transform(parts, lambda p: F.element_at(p, -1))), F.lit(1), F.size(parts))
+        return F.flatten(F.zip_with(parts, offsets, lambda p, o: F.transform(F.slice(p, F.lit(1), F.size(p) - 1), lambda x: join(o, x))))
+
+    return _let(F.transform(_blocks(numbers), run), shifted)
+
+
 def matches(text: Column, pattern: Column, kind: str) -> Column:
     """Leftmost matches that don't overlap, as (kind, start, end, value); places count code points from 0."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-    def add(so_far: Column, piece: Column) -> Column:
-        begin = so_far["at"] + F.length(piece["gap"])
-        end = begin + F.length(piece["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).cast(_SPAN).alias("spans"))
+    def spans(m: Column) -> Column:
+        widths = F.zip_with(F.slice(m["between"], F.lit(1), F.size(m["found"])), m["found"], lambda gap, value: F.length(gap) + F.length(value))
+        ends = _let(widths, lambda w: F.zip_with(_before(w, lambda x, y: x + y), w, lambda x, y: x + y))
+        placed = F.zip_with(m["found"], ends, lambda value, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+        return F.when(F.size(m["found"]) > 0, placed.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
-    pieces = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
+    return _let(F.struct(F.split(text, pattern, -1).alias("between"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found")), spans)
 
 
 def _digits(value: Column) -> Column:
@@ -106,18 +132,25 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     found = stored(found.withColumn("findings", F.concat(*KINDS)).drop(*KINDS), "found")
     row, copy = F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("copy")
 
-    def beside(span: Column) -> Column:
+    def beside(text: Column, start: Column, end: Column) -> Column:
         """Whole terms within reach of a finding."""
-        first = F.greatest(F.lit(0), span["start"] - BESIDE)
-        before = F.substring(F.col("text"), first + 1, span["start"] - first)
-        after = F.substring(F.col("text"), span["end"] + 1, F.lit(BESIDE))
+        first = F.greatest(F.lit(0), start - BESIDE)
+        before = F.substring(text, first + 1, start - first)
+        after = F.substring(text, end + 1, F.lit(BESIDE))
         # A word that the reach cuts isn't a term.
-        before = F.when(F.substring(F.col("text"), first, F.lit(1)).rlike(r"\p{L}") & (first > 0), F.regexp_replace(before, r"\A\p{L}++", "")).otherwise(before)
-        after = F.when(F.substring(F.col("text"), span["end"] + BESIDE + 1, F.lit(1)).rlike(r"\p{L}"), F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
+        before = F.when(F.substring(text, first, F.lit(1)).rlike(r"\p{L}") & (first > 0), F.regexp_replace(before, r"\A\p{L}++", "")).otherwise(before)
+        after = F.when(F.substring(text, end + BESIDE + 1, F.lit(1)).rlike(r"\p{L}"), F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
         return F.concat(*(F.regexp_extract_all(side, F.lit(_TERM), F.lit(0)) for side in (before, after)))
 
+    def entities(block: Column) -> Column:
+        """The values of some findings with the terms beside them, looked up in the stretch of text around these findings."""
+        first = F.greatest(F.lit(0), F.array_min(F.transform(block, lambda s: s["start"])) - BESIDE - 1)
+        around = F.struct(first.alias("at"), F.substring(F.col("text"), first + 1, F.array_max(F.transform(block, lambda s: s["end"])) + BESIDE + 1 - first).alias("text"))
+        return _let(around, lambda a: F.transform(block, lambda s: F.struct(
+            F.lower(s["value"]).alias("entity"), F.array_distinct(beside(a["text"], s["start"] - a["at"], s["end"] - a["at"])).alias("near"))))
+
     values = stored(found.where(F.size("findings") > 0).select("text", "findings", copy).dropDuplicates(["copy"])
-                    .select(F.explode(F.transform("findings", lambda s: F.struct(F.lower(s["value"]).alias("entity"), F.array_distinct(beside(s)).alias("near")))).alias("v"))
+                    .select(F.explode(F.flatten(F.transform(_blocks(F.col("findings")), entities))).alias("v"))
                     .select("v.*"), "values")
     terms = stored(found.select(row, copy, F.regexp_extract_all(sanitised(F.col("text"), F.col("findings")), F.lit(_TERM), F.lit(0)).alias("terms"))
                    .where(F.size("terms") > 0), "terms")
@@ -130,7 +163,7 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     inside = (terms.select("row", F.explode(F.array_distinct("terms")).alias("term")).join(told, "term")
               .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("told")))
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("told"), F.lit(r")(?!\p{L})"))
-    apart = F.filter(matches(F.col("text"), pattern, "term"), lambda t: ~F.exists("findings", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    apart = matches(_hidden(F.col("text"), F.col("findings")), pattern, "term")
     return (found.withColumn("row", row).join(inside, "row", "left")
             .select("doc_id", "text", F.when(F.col("told").isNull(), F.col("findings")).otherwise(F.concat("findings", apart)).alias("findings")))
 
@@ -140,15 +173,35 @@ def written(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _replaced(text: Column, findings: Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` of each finding in its place, by start; ``at`` tells it where earlier findings end."""
+    by_place = F.array_sort(F.transform(findings, lambda s: F.struct(
+        s["start"].alias("start"), (-s["end"]).alias("down"), s["kind"].alias("kind"), s["value"].alias("value"))))
+
+    def pieces(block: Column) -> Column:
+        first = block[0]["at"]
+        stretch = F.struct(first.alias("at"), F.substring(text, first + 1, F.greatest(F.lit(0), F.element_at(block, -1)["start"] - first)).alias("text"))
+        return _let(stretch, lambda a: F.array_join(F.transform(block, lambda s: F.concat(
+            F.substring(a["text"], s["at"] - a["at"] + 1, F.greatest(F.lit(0), s["start"] - s["at"])), new(s))), ""))
+
+    def done(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: -s["down"])
+        placed = F.zip_with(spans, _let(ends, lambda e: _before(e, F.greatest)), lambda s, at: F.struct(
+            at.alias("at"), s["start"].alias("start"), (-s["down"]).alias("end"), s["kind"].alias("kind"), s["value"].alias("value")))
+        return F.concat(_let(placed, lambda p: F.array_join(F.transform(_blocks(p), pieces), "")), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return F.when(F.size(findings) > 0, _let(by_place, done)).otherwise(text)
+
+
 def sanitised(text: Column, findings: Column) -> Column:
     """``text`` with every finding replaced by its kind in angle brackets; findings that overlap become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    by_place = F.array_sort(F.transform(findings, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("down"), s["kind"].alias("kind"))))
+    return _replaced(text, findings, lambda s: F.when(s["start"] >= s["at"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise(""))
+
 
-    def add(so_far: Column, s: Column) -> Column:
-        new = F.array(F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"]), F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")))
-        pieces = F.when(s["start"] >= so_far["at"], F.concat(so_far["pieces"], new)).otherwise(so_far["pieces"])
-        return F.struct(F.greatest(so_far["at"], -s["down"]).alias("at"), pieces.alias("pieces"))
+def _hidden(text: Column, findings: Column) -> Column:
+    """``text`` with the findings blanked: no term is left in them, and all places and word boundaries stay."""
+    def blank(s: Column) -> Column:
+        letters = F.regexp_replace(s["value"], r"\p{L}", "\u00aa")
+        return F.right(F.regexp_replace(letters, "[^\u00aa]", " "), s["end"] - F.greatest(s["at"], s["start"]))
 
-    done = F.aggregate(by_place, start, add, lambda s: F.concat(F.array_join(s["pieces"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(findings) > 0, done).otherwise(text)
+    return _replaced(text, findings, blank)

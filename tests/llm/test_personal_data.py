@@ -69,3 +69,12 @@ def test_overlapping_findings_become_one(documents):
     got = {r[0]: r[1] for r in frame.select("doc_id", pd_.sanitised(frame.text, frame.findings)).collect()}
     assert got == {1: "call <PHONE> or <CARD>", 2: ""}
     assert pd_.find_personal_data(documents([])).count() == 0
+
+
+def test_a_text_full_of_findings_ends_soon(documents):
+    n = 100_000
+    text = " ".join(f"Ann u{i}@mail.example" for i in range(n))
+    frame = pd_.find_personal_data(documents([(1, text), (2, "nothing")])).where("doc_id = 1")
+    row = frame.select("findings", pd_.sanitised(frame.text, frame.findings).alias("clean")).first()
+    assert [(s.start, s.end) for s in row.findings if s.kind == "email"] == [m.span() for m in re.finditer(PATTERNS["email"], text)]
+    assert row.clean.count("<EMAIL>") == n and "@" not in row.clean
