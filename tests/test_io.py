@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+from pathlib import Path
 import re
 import zipfile
 
 from pyspark.sql import functions as F
 
 from facturo.sinks.deliver import deliver
-from facturo.sinks.tables import append_with_audit, merge_new_rows
+from facturo.sinks.tables import append_with_audit, merge_new_rows, replace_partitions
 from facturo.sinks.workbooks import write_sheet_workbooks
 from facturo.sources.tables import read_table
 from facturo.sources.workbooks import decode_workbook, read_workbooks
@@ -85,6 +86,14 @@ def test_merge_new_rows_skips_stored_keys(spark, scratch):
     assert spark.read.parquet(f"{scratch}/m").count() == 2
 
 
+def test_replaced_partitions_have_few_files(spark, scratch):
+    path = f"{scratch}/by_upload"
+    rows = spark.range(400).select(F.concat(F.lit("UP"), F.col("id") % 20).alias("upload_id"), "id").repartition(8)
+    replace_partitions(rows, path, ["upload_id"])
+    assert len(list(Path(path).rglob("*.parquet"))) == 20
+    assert sorted(r.id for r in spark.read.parquet(path).select("id").collect()) == list(range(400))
+
+
 def test_report_workbooks_split_at_sheet_size(spark, scratch):
     from facturo.sinks.workbooks import write_report_workbooks
     from facturo.sources.workbooks import decode_workbook
