@@ -5,10 +5,12 @@ All addresses, numbers and names here are made up for the test.
 
 from __future__ import annotations
 
+from pathlib import Path
 import random
 import re
 
 from facturo.llm import personal_data as pd_
+from facturo.session import checkpoint_root
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -78,3 +80,13 @@ def test_a_text_full_of_findings_ends_soon(documents):
     row = frame.select("findings", pd_.sanitised(frame.text, frame.findings).alias("clean")).first()
     assert [(s.start, s.end) for s in row.findings if s.kind == "email"] == [m.span() for m in re.finditer(PATTERNS["email"], text)]
     assert row.clean.count("<EMAIL>") == n and "@" not in row.clean
+
+
+def test_the_search_keeps_no_copy_of_the_texts(spark, documents):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for _ in range(50)]
+    before = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("personal-data-*"))
+    frame = pd_.find_personal_data(documents([*enumerate(texts), (50, "Write to someone@mail.example")]))
+    assert {r.doc_id: len(r.findings) for r in frame.collect()} == dict.fromkeys(range(50), 0) | {50: 1}
+    (folder,) = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("personal-data-*")) - before
+    assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < sum(map(len, texts)) / 10
