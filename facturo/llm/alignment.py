@@ -34,6 +34,8 @@ from facturo.session import run_folder
 
 #: Texts are handled together until a block holds this many characters; a longer text forms a block of its own.
 BLOCK_CHARACTERS = 1 << 21
+#: A block is one large row.  By default a writer buffers 100 of them, and a reader takes up all rows of a row group at once.
+ONE_BY_ONE = {"parquet.block.row.count.limit": 1}
 #: Distinct units that a Python worker keeps for later texts; it starts afresh beyond them.
 KEPT_UNITS = 300_000
 #: New units that are encoded as one text, and such texts in one call.
@@ -254,7 +256,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str, sh
 
     schema = ", ".join(["block long", *(f"{name} array<{_SQL_NAMES[kind]}>" for name, kind in _BLOCK.items())])
     path = f"{run_folder(spark, 'alignment')}/blocks"
-    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema).write.parquet(path)
+    documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema).write.options(**ONE_BY_ONE).parquet(path)
     blocks = spark.read.parquet(path)
     totals = (blocks.select(F.inline(F.arrays_zip("pairs", "pair_counts"))).groupBy("pairs").agg(F.sum("pair_counts").alias("total"))
               .withColumn("best", F.col("total") == F.max("total").over(Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF)))))

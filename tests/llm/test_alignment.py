@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 import os
+from pathlib import Path
 import random
 
+import pyarrow.parquet as pq
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from facturo.llm import alignment
+from facturo.session import checkpoint_root
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -65,3 +68,13 @@ def test_links_and_counts(documents, monkeypatch):
 def test_no_documents(documents):
     assert alignment.align_tokens(documents([]), BYTES, PIECES).collect() == []
     assert [tuple(r) for r in alignment.align_tokens(documents([(None, None)]), BYTES, PIECES).collect()] == [(None, 0, 0, 0, 0, "", 0, 0)]
+
+
+def test_large_blocks_are_stored_one_by_one(spark, documents):
+    known = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("alignment-*"))
+    texts = ["stone river " * 180_000] * 3
+    rows = alignment.align_tokens(documents(list(enumerate(texts))).coalesce(1), BYTES, PIECES).select("doc_id", "n_a").collect()
+    assert sorted(r.doc_id for r in rows) == [0, 1, 2] and len({r.n_a for r in rows}) == 1
+    (folder,) = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("alignment-*")) - known
+    stored = [pq.ParquetFile(f).metadata for f in folder.rglob("*.parquet")]
+    assert sum(m.num_rows for m in stored) == sum(m.num_row_groups for m in stored) == 3
