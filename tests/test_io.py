@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from facturo.sinks.deliver import deliver
 from facturo.sinks.tables import append_with_audit, merge_new_rows, replace_partitions
-from facturo.sinks.workbooks import write_sheet_workbooks
+from facturo.sinks.workbooks import workbook_bytes_to, write_sheet_workbooks
 from facturo.sources.tables import read_table
+from facturo.sources import workbooks
 from facturo.sources.workbooks import decode_workbook, read_workbooks
 
 
@@ -152,3 +153,14 @@ def test_date_cells_keep_their_time():
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="1"><c r="A1" s="1"><v>45292</v></c>'
                    '<c r="B1" s="1"><v>45292.604166666664</v></c><c r="C1"><v>45292.5</v></c></row></sheetData></worksheet>')
     assert decode_workbook(content.getvalue()) == [(1, ["2024-01-01", "2024-01-01 14:30:00", "45292.5"], "ddn")]
+
+
+def test_a_sheet_is_parsed_once_unless_it_is_long(scratch, monkeypatch):
+    workbook_bytes_to(f"{scratch}/sheet.xlsx", ["a"], [["1", None, "x & y"], [], ["é", "2"]])
+    content, first_sheet, parsed = Path(f"{scratch}/sheet.xlsx").read_bytes(), workbooks._first_sheet, []
+    monkeypatch.setattr(workbooks, "_first_sheet", lambda z: parsed.append(z) or first_sheet(z))
+    rows = decode_workbook(content)
+    assert rows == [(1, ["a", None, None], "s--"), (2, ["1", None, "x & y"], "s-s"), (3, [None] * 3, "---"), (4, ["é", "2", None], "ss-")]
+    assert len(parsed) == 1
+    monkeypatch.setattr(workbooks, "ROWS_KEPT", 2)
+    assert decode_workbook(content) == rows and len(parsed) == 3
