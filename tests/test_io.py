@@ -6,9 +6,11 @@ import datetime as dt
 import io
 from pathlib import Path
 import re
+import xml.etree.ElementTree as ET
 import zipfile
 
 from pyspark.sql import functions as F
+import pytest
 
 from facturo.sinks.deliver import deliver
 from facturo.sinks.tables import append_with_audit, merge_new_rows, replace_partitions
@@ -164,3 +166,38 @@ def test_a_sheet_is_parsed_once_unless_it_is_long(scratch, monkeypatch):
     assert len(parsed) == 1
     monkeypatch.setattr(workbooks, "ROWS_KEPT", 2)
     assert decode_workbook(content) == rows and len(parsed) == 3
+
+
+def _book(rows: str, head: str = "") -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\r\n<worksheet xmlns="{workbooks.MAIN_NS[1:-1]}" '
+                                               f'xmlns:x="urn:x">{head}<sheetData>{rows}</sheetData><pageMargins left="1"/></worksheet>')
+    return out.getvalue()
+
+
+def test_plain_sheets_are_read_by_pattern_and_others_by_the_parser():
+    # Made up for the test: rows as spreadsheet programs write them, then forms that only an XML parser understands.
+    plain = ('<row r="1" spans="1:3" x:dy="0.2"><c r="A1" t="inlineStr"><is><t>a &amp;lt; b</t></is></c><c r="C1"><v>7.50</v></c></row>\n<row r="2"/>'
+             '<row r="4"><c r="B4" s="1"/><c r="D4" t="str"><f>B4</f><v>x</v></c><c r="AA4" t="b"><v>1</v></c></row>')
+    others = ['<row r="5"><c r="A5"><!-- <v>1</v> --><v>2</v></c></row>', '<row r="5"><c t="str" r="A5"><v>&#65;</v></c></row>',
+              '<row r="5"><c r="A5" t="str"><v>1\r\n2</v></c></row>', '<!-- <row r="5"><c r="A5"><v>1</v></c></row> -->']
+
+    def read(content: bytes, how) -> list:
+        return list(how(zipfile.ZipFile(io.BytesIO(content)), [], set()))
+
+    expected = [(1, [(0, "a &lt; b", "s"), (2, "7.50", "n")]), (2, []), (4, [(3, "x", "s"), (26, "1", "s")])]
+    assert read(_book(plain), workbooks._plain_rows) == read(_book(plain), workbooks._filled_cells) == expected
+    for other in others:
+        with pytest.raises(workbooks.NotPlain):
+            read(_book(plain + other), workbooks._plain_rows)
+        assert [r[0] for r in decode_workbook(_book(plain + other))] == [r for r, _ in read(_book(plain + other), workbooks._filled_cells)]
+    for broken in ("</x>", "<x>"):
+        with pytest.raises(ET.ParseError):
+            decode_workbook(_book(plain, broken))
+
+
+def test_small_tables_of_many_partitions_are_written_by_several_tasks(spark, scratch):
+    replace_partitions(spark.range(200).selectExpr("id", "id as part"), f"{scratch}/table", ["part"])
+    files = list(Path(scratch).rglob("*.parquet"))
+    assert len(files) == 200 and len({f.name[:10] for f in files}) > 1
