@@ -120,7 +120,8 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
     counts as empty; repeated rows are searched each; columns other than doc_id and text are
     kept as they are; an empty table gives an empty result.
 
-    What is kept between the steps are findings and terms, never the texts.
+    What is kept between the steps are findings and terms, never the texts; they are moved only
+    if the caller uses them.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "personal-data")
@@ -153,28 +154,25 @@ def find_personal_data(documents: DataFrame, disclosure: float = DISCLOSURE) ->
              .withColumn("findings", F.concat(*KINDS)).drop(*KINDS))
     values = F.when(F.size("findings") > 0, F.flatten(F.transform(_blocks(F.col("findings")), entities)))
     terms = F.regexp_extract_all(sanitised(F.col("text"), F.col("findings")), F.lit(_TERM), F.lit(0))
-    found = stored(found.select("row", "copy", "findings", values.alias("values"), terms.alias("terms")), "found")
+    places = matches(_hidden(F.col("text"), F.col("findings")), F.lit(_TERM), "term")
+    found = stored(found.select("row", "copy", "findings", values.alias("values"), terms.alias("terms"), places.alias("places")), "found")
     values = stored(found.where(F.size("findings") > 0).select("copy", "values").dropDuplicates(["copy"])
                     .select(F.explode("values").alias("v")).select("v.*"), "values")
-    terms = found.where(F.size("terms") > 0).select("row", "copy", "terms")
-    everywhere = terms.dropDuplicates(["copy"]).select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    everywhere = found.where(F.size("terms") > 0).select("copy", "terms").dropDuplicates(["copy"]).select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     pairs = values.select("entity", F.explode("near").alias("term")).groupBy("term", "entity").agg(F.count("*").alias("together"))
     mentions = values.groupBy("entity").agg(F.count("*").alias("mentions"))
     rarity = F.log2(F.lit(float(values.count() + 1)) / F.col("mentions"))
     share = F.least(F.col("together"), F.col("n")) / (F.col("n") + ELSEWHERE)
     told = stored(pairs.join(mentions, "entity").join(everywhere, "term").where(1 + F.log2(share) / rarity >= disclosure).select("term").distinct(), "told")
-    inside = (terms.select("row", F.explode(F.array_distinct("terms")).alias("term")).join(told, "term")
-              .groupBy("row").agg(F.array_join(F.collect_set("term"), "|").alias("told")))
-    # Few rows have findings or such terms, so their size is known before the texts are joined.
-    marked = stored(found.select("row", "findings").dropDuplicates(["row"]).join(inside, "row", "left")
-                    .where((F.size("findings") > 0) | F.col("told").isNotNull())
-                    .select(F.col("row").alias("_row"), F.col("findings").alias("_found"), F.col("told").alias("_told")), "marked")
-    fixed = F.coalesce("_found", F.array().cast(_SPAN))
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("_told"), F.lit(r")(?!\p{L})"))
-    apart = matches(_hidden(F.col("text"), F.col("_found")), pattern, "term")
-    findings = F.when(F.col("_told").isNull(), fixed).otherwise(F.concat("_found", apart))
+    apart = (found.select("row", F.explode("places").alias("place")).withColumn("term", F.col("place.value")).join(told, "term")
+             .groupBy("row").agg(F.array_sort(F.collect_set("place")).alias("apart")))
+    # Few rows have findings or such terms, so their size is known before the documents are joined.
+    none = F.array().cast(_SPAN)
+    marked = stored(found.select("row", "findings").dropDuplicates(["row"]).join(apart, "row", "left")
+                    .where((F.size("findings") > 0) | F.col("apart").isNotNull())
+                    .select(F.col("row").alias("_row"), F.concat("findings", F.coalesce("apart", none)).alias("_found")), "marked")
     return (texts.withColumn("_row", row).join(marked, "_row", "left")
-            .withColumn("findings", findings).select(*(c for c in documents.columns if c != "findings"), "findings"))
+            .withColumn("findings", F.coalesce("_found", none)).select(*(c for c in documents.columns if c != "findings"), "findings"))
 
 
 def written(findings: Column) -> Column:

@@ -90,3 +90,12 @@ def test_the_search_keeps_no_copy_of_the_texts(spark, documents):
     assert {r.doc_id: len(r.findings) for r in frame.collect()} == dict.fromkeys(range(50), 0) | {50: 1}
     (folder,) = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("personal-data-*")) - before
     assert sum(f.stat().st_size for f in folder.rglob("*.parquet")) < sum(map(len, texts)) / 10
+
+
+def test_only_findings_are_moved_if_the_texts_are_not_used(documents):
+    found = pd_.find_personal_data(documents([(1, "Write to someone@mail.example"), (2, "nothing")])).select("doc_id", "findings")
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert "text#" not in node.children().apply(0).output().toString()
+    assert {r.doc_id: len(r.findings) for r in found.collect()} == {1: 1, 2: 0}
